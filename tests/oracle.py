@@ -1,0 +1,64 @@
+"""Compare a Spark result with SQL run by DuckDB over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import glob
+import math
+import os
+from collections import Counter
+
+import duckdb
+
+
+def duckdb_rows(sf_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    for path in glob.glob(os.path.join(sf_dir, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    cursor = con.execute(sql)
+    columns = [d[0] for d in cursor.description]
+    return columns, cursor.fetchall()
+
+
+def _norm(value):
+    if value is None:
+        return None
+    if isinstance(value, float):
+        if math.isnan(value):
+            return "nan"
+        return round(value, 6)
+    if isinstance(value, decimal.Decimal):
+        return round(float(value), 6) if value != value.to_integral_value() else int(value)
+    if isinstance(value, bool):
+        return value
+    if isinstance(value, int):
+        return value
+    if isinstance(value, dt.datetime):
+        return value.replace(tzinfo=None).isoformat(sep=" ")
+    if isinstance(value, dt.date):
+        return value.isoformat()
+    if isinstance(value, (list, tuple)):
+        return tuple(_norm(v) for v in value)
+    return value
+
+
+def normalized(rows) -> Counter:
+    return Counter(tuple(_norm(v) for v in row) for row in rows)
+
+
+def assert_matches_sql(df, sf_dir: str, sql: str, ordered: bool = False):
+    columns, expected = duckdb_rows(sf_dir, sql)
+    assert df.columns == columns, (df.columns, columns)
+    actual = [tuple(r) for r in df.collect()]
+    if ordered:
+        assert [tuple(_norm(v) for v in r) for r in actual] == \
+            [tuple(_norm(v) for v in r) for r in expected]
+    else:
+        a, e = normalized(actual), normalized(expected)
+        missing, extra = e - a, a - e
+        assert not missing and not extra, (
+            f"{len(actual)} vs {len(expected)} rows; missing {list(missing.items())[:3]}; "
+            f"extra {list(extra.items())[:3]}")
+    return len(actual)
