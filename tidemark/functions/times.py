@@ -56,7 +56,17 @@ def ntz(value: str | datetime | date | None) -> Column:
     return F.lit(ts_text(value)).cast("timestamp_ntz")
 
 
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from ``start`` to ``end``, computed without any time zone."""
+    return F.timestamp_diff("MICROSECOND", start, end)
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end``, rounded down."""
-    micros = F.unix_micros(end.cast("timestamp")) - F.unix_micros(start.cast("timestamp"))
-    return F.floor(micros / F.lit(1_000_000)).cast("bigint")
+    micros = micros_between(start, end)
+    return ((micros - F.pmod(micros, F.lit(1_000_000))) / F.lit(1_000_000)).cast("bigint")
+
+
+def epoch_micros(moment: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a zone-less time."""
+    return micros_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), moment)

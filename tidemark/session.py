@@ -17,6 +17,7 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -51,3 +52,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder below the shared folder."""
     return f"{shared_dir(spark)}/tidemark/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_by_value(module) -> None:
+    """Let Python functions of ``module`` run in executors that do not have the package.
+
+    Functions handed to ``applyInPandas`` or ``foreachPartition`` are then
+    serialised with their code instead of by import path.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
