@@ -66,3 +66,9 @@ def data_files(spark: SparkSession, path: str) -> list[FileInfo]:
     """Visible data files directly in ``path`` (names not starting with _ or .)."""
     return [f for f in list_dir(spark, path)
             if not f.is_dir and not f.path.rsplit("/", 1)[-1].startswith(("_", "."))]
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file (a marker), replacing any existing one."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.create(hpath, True).close()

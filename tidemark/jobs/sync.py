@@ -372,3 +372,21 @@ SELECT id, CASE WHEN created_at > TIMESTAMP '{T1}' THEN 'insert' ELSE 'update' E
 FROM tbl_policy
 WHERE created_at > TIMESTAMP '{T1}' OR updated_at > TIMESTAMP '{T1}'
 """
+
+
+def upsert_log_by_id(spark: SparkSession, root: str, t1: str = T1,
+                     work_root: str | None = None) -> DataFrame:
+    """Apply two overlapping payment-log deltas, the second twice, inserting only new ids."""
+    from datetime import timedelta
+
+    warehouse = Warehouse(spark, f"{work_root or new_work_dir(spark, 'upsert_log_by_id')}/warehouse")
+    log = table(spark, root, "tbl_payment_log")
+    first = scans.log_delta(log, "created_at", None, whole_seconds(t1) + timedelta(hours=6))
+    second = scans.scan_incremental(log, t1)
+    warehouse.insert_new_keys("tbl_payment_log", first, "a")
+    warehouse.insert_new_keys("tbl_payment_log", second, "b")
+    warehouse.insert_new_keys("tbl_payment_log", second, "b_again")
+    return warehouse.read("tbl_payment_log")
+
+
+PAYMENT_LOG_ONE_ROW_PER_ID_SQL = "SELECT DISTINCT * FROM tbl_payment_log"

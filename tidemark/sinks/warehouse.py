@@ -82,12 +82,13 @@ class Warehouse:
     def exists(self, table: str) -> bool:
         return self.kind(table) is not None
 
-    def read(self, table: str) -> DataFrame:
-        """The table's current rows."""
+    def read(self, table: str, exclude_batch: str | None = None) -> DataFrame:
+        """The table's current rows (optionally without one batch of an appended table)."""
         version = self.current_version(table)
         if version:
             return self.spark.read.parquet(version)
-        batches = self._batches(table)
+        batches = [b for b in self._batches(table)
+                   if exclude_batch is None or not b.rstrip("/").endswith(f"/batch_id={exclude_batch}")]
         if not batches:
             raise FileNotFoundError(f"warehouse table {table} does not exist")
         df = self.spark.read.option("basePath", self.table_dir(table)).parquet(*batches)
@@ -122,6 +123,21 @@ class Warehouse:
         df.write.mode("overwrite").parquet(path)
         return path
 
+    def insert_new_keys(self, table: str, df: DataFrame, batch_id: str, key: str = "id") -> str:
+        """Append only rows whose ``key`` the table lacks (one row per key).
+
+        Keys are compared with the table without this batch, so retrying the
+        same batch id gives the same result, and a delta applied again under
+        a new batch id adds nothing.
+        """
+        rows = df.dropDuplicates([key])
+        others = [b for b in self._batches(table)
+                  if not b.rstrip("/").endswith(f"/batch_id={batch_id}")]
+        if others:
+            existing = self.read(table, exclude_batch=batch_id).select(key)
+            rows = rows.join(existing, key, "left_anti").select(*df.columns)
+        return self.append(table, rows, batch_id)
+
     def has_batch(self, table: str, batch_id: str) -> bool:
         return fs.is_committed(self.spark, f"{self.table_dir(table)}/batch_id={batch_id}")
 

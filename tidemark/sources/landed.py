@@ -102,14 +102,53 @@ def read_snapshot_asof(spark: SparkSession, table_root: str, as_of) -> DataFrame
     return df if eligible else df.where(F.lit(False))
 
 
+def _footer_types(path: str) -> dict[str, str]:
+    """Column types recorded in one Parquet footer (metadata only, no data read)."""
+    import pyarrow.parquet as pq
+    from pyarrow import fs as pafs
+
+    uri = re.sub(r"^file:(//)?", "", path)
+    if uri.startswith("s3a://"):
+        uri = "s3://" + uri[len("s3a://"):]
+    if "://" in uri:
+        filesystem, local = pafs.FileSystem.from_uri(uri)
+    else:
+        filesystem, local = pafs.LocalFileSystem(), uri
+    schema = pq.read_schema(local, filesystem=filesystem)
+    return {f.name: str(f.type) for f in schema}
+
+
+def _convert_legacy(raw: DataFrame, types: dict[str, str], schema: T.StructType) -> DataFrame:
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    columns = []
+    for fld in schema.fields:
+        landed_type = types.get(fld.name)
+        if landed_type is None or landed_type == "null":
+            # pandas writes a column with no values at all as Arrow's null type.
+            value = F.lit(None)
+        elif isinstance(fld.dataType, (T.TimestampNTZType, T.TimestampType)) and isinstance(
+                raw.schema[fld.name].dataType, T.LongType):
+            micros = F.expr(f"(`{fld.name}` - pmod(`{fld.name}`, 1000)) div 1000")
+            value = F.timestamp_add("MICROSECOND", micros, epoch)
+        else:
+            value = F.col(f"`{fld.name}`")
+        columns.append(value.cast(fld.dataType).alias(fld.name))
+    folder_date = F.regexp_extract(F.col("_metadata.file_path"), r"/(\d{4}-\d{2}-\d{2})/[^/]+$", 1)
+    return raw.select(*columns, F.to_date(folder_date).alias("ingest_date"))
+
+
 def read_legacy_landing(spark: SparkSession, table_root: str, table: str,
                         schema: T.StructType) -> tuple[DataFrame, list[str]]:
     """Batches in the older dated-file layout, converted to ``schema``.
 
     Returns the rows, with ``ingest_date`` from the folder name, and the
-    folders skipped because their name is not a date.  Nanosecond times are
-    read as integers and turned into zone-less microsecond times; integer
-    columns stored as doubles are cast back (exact below 2^53).
+    folders skipped because their name is not a date.  The older writer
+    inferred types per batch, so files disagree: a column without values is
+    stored with no type, and integers with nulls as doubles.  Files are
+    therefore grouped by their footer schema (one metadata read per file,
+    one file per date) and each group is read natively and cast to
+    ``schema``.  Nanosecond times are read as integers and turned into
+    zone-less microsecond times.
     """
     # Spark refuses nanosecond Parquet times unless they are read as longs.
     spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
@@ -131,22 +170,16 @@ def read_legacy_landing(spark: SparkSession, table_root: str, table: str,
     if not paths:
         return spark.createDataFrame([], schema).withColumn(
             "ingest_date", F.lit(None).cast("date")), skipped
-    raw = spark.read.parquet(*paths)
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    columns = []
-    for fld in schema.fields:
-        src = F.col(f"`{fld.name}`")
-        landed_type = raw.schema[fld.name].dataType
-        if isinstance(fld.dataType, (T.TimestampNTZType, T.TimestampType)) and isinstance(
-                landed_type, T.LongType):
-            micros = F.expr(f"(`{fld.name}` - pmod(`{fld.name}`, 1000)) div 1000")
-            value = F.timestamp_add("MICROSECOND", micros, epoch)
-        else:
-            value = src
-        columns.append(value.cast(fld.dataType).alias(fld.name))
-    folder_date = F.regexp_extract(F.col("_metadata.file_path"), r"/(\d{4}-\d{2}-\d{2})/[^/]+$", 1)
-    df = raw.select(*columns, F.to_date(folder_date).alias("ingest_date"))
-    return df, skipped
+    groups: dict[tuple, list[str]] = {}
+    for path in paths:
+        types = _footer_types(path)
+        groups.setdefault(tuple(sorted(types.items())), []).append(path)
+    parts = [_convert_legacy(spark.read.parquet(*group), dict(signature), schema)
+             for signature, group in groups.items()]
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result, skipped
 
 
 def landing_path(root: str, table: str, run_ts, run_id: str | None = None) -> str:
