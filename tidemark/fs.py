@@ -42,6 +42,11 @@ def list_dir(spark: SparkSession, path: str) -> list[FileInfo]:
             for s in fs.listStatus(hpath)]
 
 
+def modification_time(spark: SparkSession, path: str) -> int:
+    fs, hpath = _fs_and_path(spark, path)
+    return int(fs.getFileStatus(hpath).getModificationTime())
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, hsrc = _fs_and_path(spark, src)
     _, hdst = _fs_and_path(spark, dst)

@@ -109,3 +109,8 @@ SELECT d.org AS organization_id, d.depth, d.root_id, coalesce(own.n, 0) AS own_c
        r.total_claims, r.total_claimed
 FROM depth d JOIN rolled r ON r.org = d.org LEFT JOIN own ON own.organization_id = d.org
 """
+
+
+def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median, 90th and 99th percentile claimed amounts per accident type."""
+    return ops.amount_quantiles(table(spark, root, "tbl_claim"))

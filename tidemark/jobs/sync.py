@@ -154,9 +154,9 @@ STORED_WATERMARKS_SQL = (
 
 def _log_deltas(spark: SparkSession, root: str, run_ts: str) -> DataFrame:
     """Row counts of each log's delta for a run at ``run_ts`` (one scan per log)."""
-    store = WatermarkStore(spark, f"{new_work_dir(spark, 'unused-state')}", table(
-        spark, root, "sync_watermarks"))
-    stored = store.marks(LOGS, as_of=run_ts)
+    versions = table(spark, root, "sync_watermarks")
+    stored = {row["table_name"]: {"raw": row["raw"]}
+              for row in latest_watermarks(versions, LOGS, run_ts).collect()}
     counts = []
     for log in LOGS:
         mark = WatermarkStore.mark_of(stored[log])

@@ -130,3 +130,19 @@ def hierarchy_rollup(organizations: DataFrame, claims: DataFrame) -> DataFrame:
             .select("organization_id", "depth", "root_id",
                     F.coalesce(F.col("_claims"), F.lit(0)).cast("bigint").alias("own_claims"),
                     "total_claims", "total_claimed"))
+
+
+def amount_quantiles(claims: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.9, 0.99),
+                     accuracy: int = 10_000) -> DataFrame:
+    """Claims and approximate claimed-amount quantiles per accident type.
+
+    ``percentile_approx`` keeps a bounded summary per group (rank error about
+    1 / ``accuracy`` of the group's rows) and merges partial summaries across
+    tasks, so a large group is never gathered in one place.
+    """
+    approx = F.percentile_approx(F.col("amount_claimed").cast("double"), list(quantiles), accuracy)
+    names = [f"p{round(q * 100)}" for q in quantiles]
+    return (claims.groupBy("accidenttype_id")
+            .agg(F.count(F.lit(1)).alias("claims"), approx.alias("_q"))
+            .select("accidenttype_id", "claims",
+                    *[F.col("_q")[i].alias(name) for i, name in enumerate(names)]))

@@ -61,9 +61,14 @@ def _delete_partition(rows):
     """Delete the listed files from inside a task, through Arrow's file systems."""
     from pyarrow import fs as pafs
 
+    import re
+
     for row in rows:
-        uri = row["path"].replace("s3a://", "s3://", 1)
-        filesystem, path = pafs.FileSystem.from_uri(uri)
+        uri = re.sub(r"^file:(//)?", "", row["path"]).replace("s3a://", "s3://", 1)
+        if "://" in uri:
+            filesystem, path = pafs.FileSystem.from_uri(uri)
+        else:
+            filesystem, path = pafs.LocalFileSystem(), uri
         info = filesystem.get_file_info(path)
         if info.type == pafs.FileType.File:
             filesystem.delete_file(path)

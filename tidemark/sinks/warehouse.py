@@ -95,7 +95,15 @@ class Warehouse:
         return df.drop("batch_id")
 
     def schema(self, table: str) -> T.StructType | None:
-        return self.read(table).schema if self.exists(table) else None
+        """The table's schema, read from one folder's footers (its newest version or batch)."""
+        version = self.current_version(table)
+        if version:
+            return self.spark.read.parquet(version).schema
+        batches = self._batches(table)
+        if not batches:
+            return None
+        newest = max(batches, key=lambda p: fs.modification_time(self.spark, p))
+        return self.spark.read.parquet(newest).schema
 
     def replace(self, table: str, df: DataFrame) -> str:
         """Make ``df`` the table's contents and schema; earlier versions stay readable."""
