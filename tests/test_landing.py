@@ -70,7 +70,7 @@ def test_legacy_files_with_nanos_doubles_and_untyped_columns(spark, work):
                            T.StructField("at", T.TimestampNTZType())])
     # Written the way the older pandas-based pipeline wrote them.
     day1 = pd.DataFrame({"id": [1, 2], "ref": [5.0, None], "note": ["x", None],
-                         "at": pd.to_datetime(["2024-01-01 10:00:00.123456", "2024-01-01 11:00"])})
+                         "at": pd.to_datetime(["2024-01-01 10:00:00.123456", "2024-01-01 11:00:00.000000"])})
     day2 = pd.DataFrame({"id": [3], "ref": [7], "note": [None],
                          "at": pd.to_datetime(["2024-01-02 00:00:00"])})
     for day, frame in (("2024-01-01", day1), ("2024-01-02", day2)):
@@ -108,8 +108,9 @@ def test_expiry_lists_and_deletes_only_old_raw_files(spark, work):
         stamp = (now - timedelta(days=age)).timestamp()
         os.utime(path, (stamp, stamp))
         made[name] = path
-    listing = list_files(spark, work)
-    listing = listing.withColumn("modificationTime", listing["modificationTime"])
+    # Keep the listing as it was before any deletion (a stored inventory).
+    listed = list_files(spark, work)
+    listing = spark.createDataFrame(listed.collect(), listed.schema)
     dry = sorted(r["path"].rsplit("/", 1)[-1] for r in expire(listing, now).collect())
     assert dry == ["b.parquet", "c.parquet"] and all(os.path.exists(p) for p in made.values())
     expire(listing, now, dry_run=False).collect()

@@ -1,6 +1,7 @@
 """Streaming jobs resume from saved progress and never count a row twice."""
 
 from datetime import datetime, timedelta
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ BASE = datetime(2024, 1, 1, 10, 0, 0)
 
 def rows(ids, hours=0):
     return [(i, i % 3, i % 4, "succeeded" if i % 2 else "failed", " kes" if i % 5 else "KES",
-             None if i % 7 == 0 else i, "view", BASE + timedelta(hours=hours, minutes=i))
+             None if i % 7 == 0 else Decimal(i), "view", BASE + timedelta(hours=hours, minutes=i))
             for i in ids]
 
 

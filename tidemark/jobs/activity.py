@@ -108,9 +108,9 @@ FROM s ORDER BY events DESC, entity_type, entity_id LIMIT 100
 """
 
 
-def approx_distinct_daily(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_daily(spark: SparkSession, root: str, lg_config_k: int = 16) -> DataFrame:
     """Daily rows with estimated distinct staff and entities."""
-    return ops.approx_distinct_daily(table(spark, root, _ACTIVITY), rsd)
+    return ops.approx_distinct_daily(table(spark, root, _ACTIVITY), lg_config_k)
 
 
 def approx_heavy_entities(spark: SparkSession, root: str, share: float = 0.005) -> DataFrame:

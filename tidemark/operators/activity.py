@@ -113,14 +113,27 @@ def hot_entities(activity: DataFrame, top: int = 100) -> DataFrame:
                        "entity_id", "events", "admins", "first_seen", "last_seen")
 
 
-def approx_distinct_daily(activity: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Rows and estimated distinct admins and entities per day (HyperLogLog++)."""
+def daily_distinct_sketches(activity: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Per day: rows and mergeable HyperLogLog sketches of admins and entities.
+
+    The sketches can be stored and unioned later (weeks, months) without
+    rereading the log.  Small sets are kept exactly by the sketch (list
+    mode), large ones with a relative error of about 1.04 / 2^(lg_config_k/2).
+    """
     rows = activity.where(F.col("created_at").isNotNull())
-    entity = F.when(F.col("entity_id").isNotNull(), F.struct("entity_type", "entity_id"))
+    entity = F.when(F.col("entity_id").isNotNull(),
+                    F.concat_ws(":", F.col("entity_type"), F.col("entity_id").cast("string")))
     return rows.groupBy(F.to_date("created_at").alias("day")).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("admin_id", rsd).alias("admins"),
-        F.approx_count_distinct(entity, rsd).alias("entities"))
+        F.hll_sketch_agg(F.col("admin_id"), lg_config_k).alias("admin_sketch"),
+        F.hll_sketch_agg(entity, lg_config_k).alias("entity_sketch"))
+
+
+def approx_distinct_daily(activity: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Rows and estimated distinct admins and entities per day."""
+    return daily_distinct_sketches(activity, lg_config_k).select(
+        "day", "rows", F.hll_sketch_estimate("admin_sketch").alias("admins"),
+        F.hll_sketch_estimate("entity_sketch").alias("entities"))
 
 
 def heavy_entities(activity: DataFrame, share: float = 0.005) -> DataFrame:
