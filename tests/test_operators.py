@@ -189,3 +189,19 @@ def test_approximations_stay_within_their_bounds(spark, data_dir):
             low = values[max(0, int(-(-(q - 0.01) * len(values) // 1)) - 1)]
             high = values[min(len(values) - 1, int(-(-(q + 0.01) * len(values) // 1)) - 1)]
             assert low <= row[name] <= high
+
+
+def test_failure_model_beats_chance_on_held_out_payments(spark, data_dir):
+    import os
+
+    from tidemark.operators.models import train_failure_model, volume_anomalies
+
+    folder = os.path.join(data_dir, "sf0.01")
+    payments = spark.read.parquet(f"{folder}/tbl_payments.parquet")
+    log = spark.read.parquet(f"{folder}/tbl_payment_log.parquet")
+    _, scored, auc = train_failure_model(payments, log)
+    assert scored.count() > 0 and auc > 0.5
+    volumes = volume_anomalies({"tbl_payment_log": log}).collect()
+    days = {r["day"] for r in volumes}
+    assert len(days) == len(volumes)
+    assert sum(r["anomaly"] is not None for r in volumes) <= 0.05 * len(volumes)

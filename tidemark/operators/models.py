@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import sys
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -118,12 +118,20 @@ def train_failure_model(payments: DataFrame, payment_log: DataFrame, test_share:
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50),
     ]
     model = Pipeline(stages=stages).fit(train)
-    predicted = model.transform(test)
-    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(predicted)
-    scored = predicted.select(
+    features = PipelineModel(stages=model.stages[:-1]).transform(test)
+    classifier = model.stages[-1]
+    # Score with the fitted coefficients as column expressions (JVM-side, no model object
+    # shipped to the executors).
+    weights = F.array(*[F.lit(float(w)) for w in classifier.coefficients.toArray()])
+    margin = F.aggregate(F.zip_with(vector_to_array(F.col("features")), weights,
+                                    lambda x, w: x * w),
+                         F.lit(float(classifier.intercept)), lambda acc, v: acc + v)
+    scored = features.select(
         "id", "method", "currency", "amount", "label",
-        vector_to_array(F.col("probability"))[1].alias("p_failed"),
-        "prediction")
+        (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).alias("p_failed")).withColumn(
+        "prediction", (F.col("p_failed") >= 0.5).cast("double"))
+    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="p_failed").evaluate(
+        scored)
     return model, scored, auc
 
 
