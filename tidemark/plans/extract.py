@@ -34,35 +34,61 @@ def read_by_policy(source: SourceDatabase, spec: TableSpec, mark=None, upper=Non
     return log_delta(table, spec.cursor, mark, upper)
 
 
+def extract_table(source: SourceDatabase, spec: TableSpec, landing_root: str, run,
+                  run_id: str, stored: dict[str, dict] | None = None, bounded: bool = True):
+    """Land one table by its policy; returns ``(batch, mark)``, or ``None`` for an empty delta.
+
+    An empty delta is detected from the row count observed while writing; the
+    folder just written for it is removed again, so it leaves no file behind.
+    """
+    from tidemark import fs
+
+    mark = None
+    if spec.incremental:
+        mark = parse_watermark_text((stored or {}).get(spec.name, {}).get("raw"))
+        df = read_by_policy(source, spec, mark, run if bounded else None)
+        batch = land_batch(df, landing_root, spec.name, run, run_id, sort_within=spec.cursor)
+        if batch.row_count == 0:
+            fs.delete(source.spark, batch.path, recursive=True)
+            return None
+        return batch, mark
+    return land_batch(read_by_policy(source, spec), landing_root, spec.name, run), mark
+
+
 def extract_tables(source: SourceDatabase, specs: list[TableSpec], landing_root: str,
                    run_ts, stored: dict[str, dict] | None = None, run_id: str | None = None,
-                   bounded: bool = True, on_landed=None) -> list[ManifestEntry]:
-    """Land every table of ``specs`` in order and return the run's manifest entries.
+                   bounded: bool = True, parallel: int = 4) -> list[ManifestEntry]:
+    """Land every table of ``specs`` and return the run's manifest entries, in spec order.
 
     ``stored`` maps each log to its stored watermark text (``raw``).  A log
     whose delta is empty lands nothing and gets no entry.  With ``bounded``
     a delta stops at ``run_ts``, so rows committed during the run are read
-    by the next run instead of twice.  The first failure stops the run.
+    by the next run instead of twice.  Up to ``parallel`` tables are landed
+    at once (small tables would otherwise leave the cluster idle); the first
+    failure cancels the tables not yet started and is raised, and no entry
+    of the run is returned, so nothing of it gets loaded.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     run = whole_seconds(run_ts)
     run_id = run_id or run_id_for(run)
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [pool.submit(extract_table, source, spec, landing_root, run, run_id, stored,
+                               bounded) for spec in specs]
+        try:
+            results = [future.result() for future in futures]
+        except BaseException:
+            for future in futures:
+                future.cancel()
+            raise
     entries: list[ManifestEntry] = []
-    for spec in specs:
-        mark = None
-        if spec.incremental:
-            mark = parse_watermark_text((stored or {}).get(spec.name, {}).get("raw"))
-            df = read_by_policy(source, spec, mark, run if bounded else None)
-            if df.isEmpty():
-                continue
-            batch = land_batch(df, landing_root, spec.name, run, run_id, sort_within=spec.cursor)
-        else:
-            batch = land_batch(read_by_policy(source, spec), landing_root, spec.name, run)
-        entry = ManifestEntry(
+    for spec, result in zip(specs, results):
+        if result is None:
+            continue
+        batch, mark = result
+        entries.append(ManifestEntry(
             run_id=run_id, run_ts=run, position=len(entries) + 1, table_name=spec.name,
             mode=spec.mode, path=batch.path, incremental=spec.incremental,
             batch_id=batch_id_for(mark) if spec.incremental else None, mark=mark,
-            row_count=batch.row_count)
-        entries.append(entry)
-        if on_landed is not None:
-            on_landed(entry)
+            row_count=batch.row_count))
     return entries

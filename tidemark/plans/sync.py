@@ -62,12 +62,16 @@ class SyncLayout:
 
 def sync_database(spark: SparkSession, source: SourceDatabase, specs: list[TableSpec],
                   layout: SyncLayout, run_ts, seed_watermarks: DataFrame | None = None,
-                  bounded: bool = True, fail_before_watermark: set[str] | None = None) -> DataFrame:
+                  bounded: bool = True, fail_before_watermark: set[str] | None = None,
+                  parallel: int = 4) -> DataFrame:
     """Sync every table of ``specs`` once and return the run's stored manifest.
 
-    ``fail_before_watermark`` names logs after whose load the run stops
-    before storing the watermark, the way a crash would; it exists to
-    exercise recovery.
+    Tables are landed (up to ``parallel`` at once), the manifest is stored,
+    targets are loaded one by one in manifest order (the first failure stops
+    the load, leaving later targets untouched), and finally the watermarks of
+    the loaded logs are recorded in one write.  ``fail_before_watermark``
+    names logs after whose load the run stops before any watermark is stored,
+    the way a crash would; it exists to exercise recovery.
     """
     run = whole_seconds(run_ts)
     run_id = run_id_for(run)
@@ -76,14 +80,18 @@ def sync_database(spark: SparkSession, source: SourceDatabase, specs: list[Table
     warehouse = layout.warehouse(spark)
     logs = [s.name for s in specs if s.incremental]
     stored = store.marks(logs, as_of=run) if logs else {}
-    entries = extract_tables(source, specs, layout.landing, run, stored, run_id, bounded)
+    entries = extract_tables(source, specs, layout.landing, run, stored, run_id, bounded,
+                             parallel)
     manifests.save(entries, run_id)
+    loaded_logs = []
     for entry in entries:
         load_entry(spark, entry, warehouse)
         if entry.incremental:
             if fail_before_watermark and entry.table_name in fail_before_watermark:
                 raise RuntimeError(f"run {run_id} stopped after loading {entry.table_name}")
-            store.advance([(entry.table_name, stored[entry.table_name]["seq"])], run)
+            loaded_logs.append((entry.table_name, stored[entry.table_name]["seq"]))
+    if loaded_logs:
+        store.advance(loaded_logs, run)
     return (manifests.run(run_id)
             .select("table_name", "mode", "row_count", "run_ts", "path"))
 
