@@ -21,11 +21,18 @@ def one_row_per_id(df: DataFrame, key: str = "id") -> DataFrame:
     return df.dropDuplicates([key])
 
 
-def range_buckets(df: DataFrame, key: str, buckets: int, out: str = "_bucket") -> DataFrame:
-    """Add a bucket number that rises with ``key`` (approximate equal-size ranges)."""
+def range_buckets(df: DataFrame, key: str, buckets: int, out: str = "_bucket",
+                  sample: DataFrame | None = None) -> DataFrame:
+    """Add a bucket number that rises with ``key`` (approximate equal-size ranges).
+
+    The cut points are approximate quantiles of ``key``, taken from
+    ``sample`` when given (e.g. the raw column before a de-duplication, which
+    has the same distribution and needs no shuffle to read).
+    """
     buckets = max(1, min(buckets, MAX_BUCKETS))
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = sorted(set(df.approxQuantile(key, probs, 0.001))) if probs else []
+    source = sample if sample is not None else df
+    cuts = sorted(set(source.approxQuantile(key, probs, 0.01))) if probs else []
     splits = [-float("inf")] + [float(c) for c in cuts] + [float("inf")]
     keyed = df.withColumn("_bucket_key", F.col(key).cast("double"))
     if len(splits) < 3:
@@ -36,7 +43,7 @@ def range_buckets(df: DataFrame, key: str, buckets: int, out: str = "_bucket") -
 
 
 def prior_max(df: DataFrame, order_key: str, value: str, out: str = "prior_max",
-              buckets: int | None = None) -> DataFrame:
+              buckets: int | None = None, sample: DataFrame | None = None) -> DataFrame:
     """For each row, the greatest ``value`` among rows with a smaller ``order_key``.
 
     ``order_key`` must be unique (one row per key).  Null values are ignored.
@@ -44,7 +51,7 @@ def prior_max(df: DataFrame, order_key: str, value: str, out: str = "prior_max",
     spark = df.sparkSession
     if buckets is None:
         buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-    bucketed = range_buckets(df, order_key, buckets)
+    bucketed = range_buckets(df, order_key, buckets, sample=sample)
     within = Window.partitionBy("_bucket").orderBy(order_key).rowsBetween(
         Window.unboundedPreceding, -1)
     local = bucketed.withColumn("_local_prior", F.max(value).over(within))
