@@ -136,13 +136,19 @@ class Warehouse:
 
         Keys are compared with the table without this batch, so retrying the
         same batch id gives the same result, and a delta applied again under
-        a new batch id adds nothing.
+        a new batch id adds nothing.  Log ids rise in insert order, so only
+        target rows at or above the delta's smallest key can match; that bound
+        is pushed into the target scan, where Parquet statistics skip the
+        older row groups instead of reading the whole history.
         """
         rows = df.dropDuplicates([key])
         others = [b for b in self._batches(table)
                   if not b.rstrip("/").endswith(f"/batch_id={batch_id}")]
         if others:
+            lowest = df.agg(F.min(key)).first()[0]
             existing = self.read(table, exclude_batch=batch_id).select(key)
+            if lowest is not None:
+                existing = existing.where(F.col(key) >= F.lit(lowest))
             rows = rows.join(existing, key, "left_anti").select(*df.columns)
         return self.append(table, rows, batch_id)
 
