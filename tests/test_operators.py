@@ -210,3 +210,10 @@ def test_failure_model_holds_up_on_held_out_payments(spark, data_dir):
     days = {r["day"] for r in volumes}
     assert len(days) == len(volumes)
     assert sum(r["anomaly"] is not None for r in volumes) <= 0.05 * len(volumes)
+
+
+def test_copies_differing_only_in_null_position_are_not_identical(spark):
+    df = spark.createDataFrame([(1, "x", None), (1, None, "x"), (2, None, None), (2, None, None)],
+                               "id bigint, a string, b string")
+    got = {r["id"]: r["identical"] for r in logs.duplicate_ids(df).collect()}
+    assert got == {1: False, 2: True}
