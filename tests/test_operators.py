@@ -217,3 +217,23 @@ def test_copies_differing_only_in_null_position_are_not_identical(spark):
                                "id bigint, a string, b string")
     got = {r["id"]: r["identical"] for r in logs.duplicate_ids(df).collect()}
     assert got == {1: False, 2: True}
+
+
+def test_status_history_spans_day_chunks_like_a_plain_window(spark):
+    rng = random.Random(5)
+    rows, t = [], BASE
+    for i in range(300):
+        t = t + timedelta(hours=rng.choice([0, 1, 7, 30]))
+        rows.append((i, 1 if rng.random() < 0.6 else rng.randint(2, 5), None, rng.randint(1, 8),
+                     None, None, t))
+    df = spark.createDataFrame(rows, "id bigint, claim_id bigint, from_status_id bigint, "
+                                     "to_status_id bigint, changed_by bigint, reason string, "
+                                     "created_at timestamp_ntz")
+    got = {(r["claim_id"], r["version"]): (r["status_id"], r["valid_from"], r["valid_to"])
+           for r in claims.status_history(df).collect()}
+    expected = {}
+    for claim in {r[1] for r in rows}:
+        mine = sorted((r for r in rows if r[1] == claim), key=lambda r: (r[6], r[0]))
+        for k, r in enumerate(mine):
+            expected[(claim, k + 1)] = (r[3], r[6], mine[k + 1][6] if k + 1 < len(mine) else None)
+    assert got == expected

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import ntz, seconds_between
-from tidemark.operators.ordering import latest_by, one_row_per_id
+from tidemark.operators.ordering import latest_by, next_and_position, one_row_per_id
 
 
 def _timed_rows(status_log: DataFrame) -> DataFrame:
@@ -16,17 +16,17 @@ def _timed_rows(status_log: DataFrame) -> DataFrame:
 def status_history(status_log: DataFrame) -> DataFrame:
     """Type-2 history: one row per status interval of each claim.
 
-    Intervals are ordered by time then id and touch without gaps; a claim's
-    rows share one window partition, which stays small (a few rows per claim).
+    Intervals are ordered by time then id and touch without gaps.  The
+    ordering runs per claim and day, so a claim with a very long log does not
+    end up in a single task.
     """
-    per_claim = Window.partitionBy("claim_id").orderBy("created_at", "id")
-    rows = _timed_rows(status_log)
+    rows = next_and_position(_timed_rows(status_log), "claim_id", "created_at", "id")
     return rows.select(
         "claim_id",
-        F.row_number().over(per_claim).cast("int").alias("version"),
+        F.col("_position").alias("version"),
         F.col("to_status_id").alias("status_id"),
         F.col("created_at").alias("valid_from"),
-        F.lead("created_at").over(per_claim).alias("valid_to"),
+        F.col("_next").alias("valid_to"),
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
@@ -66,8 +66,7 @@ def status_asof(status_log: DataFrame, statuses: DataFrame, as_of) -> DataFrame:
 
 def status_durations(status_log: DataFrame) -> DataFrame:
     """Closed intervals per status: count, total and mean whole seconds."""
-    per_claim = Window.partitionBy("claim_id").orderBy("created_at", "id")
-    rows = _timed_rows(status_log).withColumn("_next", F.lead("created_at").over(per_claim))
+    rows = next_and_position(_timed_rows(status_log), "claim_id", "created_at", "id")
     closed = rows.where(F.col("_next").isNotNull()).withColumn(
         "_secs", seconds_between(F.col("created_at"), F.col("_next")))
     return (closed.groupBy(F.col("to_status_id").alias("status_id"))

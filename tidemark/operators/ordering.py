@@ -67,3 +67,30 @@ def prior_max(df: DataFrame, order_key: str, value: str, out: str = "prior_max",
 def latest_by(ordering: list[str], value: Column) -> Column:
     """Aggregate: ``value`` of the row with the greatest ``ordering`` tuple (nulls skipped)."""
     return F.max_by(value, F.struct(*[F.col(c) for c in ordering]))
+
+
+def next_and_position(df: DataFrame, group: str, time: str, tiebreak: str,
+                      chunk: str = "1 day") -> DataFrame:
+    """Add ``_next`` (the next row's ``time`` in its group) and ``_position`` (1-based).
+
+    Rows are ordered by ``time`` then ``tiebreak`` within ``group``.  Windows
+    run per (group, time chunk), so one group holding a large share of the
+    rows is still spread over many tasks; the last row of a chunk takes its
+    successor, and every row its offset, from a per-(group, chunk) summary.
+    ``time`` must not be null.
+    """
+    chunked = df.withColumn("_chunk", F.window(F.col(time), chunk).start)
+    within = Window.partitionBy(group, "_chunk").orderBy(time, tiebreak)
+    local = (chunked.withColumn("_local_next", F.lead(time).over(within))
+             .withColumn("_local_pos", F.row_number().over(within)))
+    chunks = Window.partitionBy(group).orderBy("_chunk")
+    summary = (chunked.groupBy(group, "_chunk")
+               .agg(F.min(time).alias("_first"), F.count(F.lit(1)).alias("_n"))
+               .withColumn("_following", F.lead("_first").over(chunks))
+               .withColumn("_before", F.coalesce(
+                   F.sum("_n").over(chunks.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+               .select(group, "_chunk", "_following", "_before"))
+    return (local.join(summary, [group, "_chunk"])
+            .withColumn("_next", F.coalesce("_local_next", "_following"))
+            .withColumn("_position", (F.col("_local_pos") + F.col("_before")).cast("int"))
+            .drop("_chunk", "_local_next", "_local_pos", "_following", "_before"))
