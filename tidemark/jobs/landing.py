@@ -25,7 +25,7 @@ q AS (SELECT *, regexp_extract(tail, '/ingest_date=([0-9]{4}-[0-9]{2}-[0-9]{2})(
 SELECT table_name,
        try_cast(CASE WHEN pd <> '' THEN pd WHEN dd <> '' THEN dd END AS DATE) AS ingest_date,
        CASE WHEN pd <> '' THEN 'partitioned' WHEN dd <> '' THEN 'dated' ELSE 'other' END AS layout,
-       count(*) AS files, sum(length) AS bytes, max(modificationTime) AS newest
+       count(*) AS files, CAST(sum(length) AS BIGINT) AS bytes, max(modificationTime) AS newest
 FROM q GROUP BY 1, 2, 3
 """
 
