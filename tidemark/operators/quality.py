@@ -20,31 +20,25 @@ def orphan_references(checks: list[tuple[str, DataFrame, str, DataFrame, str]])
     """For each ``(name, referring, column, referred, key)``: checked, orphans, distinct orphans.
 
     Referring values are counted per value first, so a value repeated on many
-    rows crosses the shuffle once; the anti-join then finds values with no
-    matching key.
+    rows crosses the shuffle once; one outer join with the referred keys then
+    marks each value as found or not, and a single aggregate gives all three
+    counts.
     """
     parts = []
+    zero = F.lit(0).cast("bigint")
     for name, referring, column, referred, key in checks:
         values = (referring.where(F.col(column).isNotNull())
                   .groupBy(F.col(column).alias("_value")).agg(F.count(F.lit(1)).alias("_n")))
-        keys = referred.select(F.col(key).alias("_value")).distinct()
-        orphans = values.join(keys, "_value", "left_anti")
-        checked = values.agg(F.sum("_n").alias("checked"))
-        missing = orphans.agg(F.sum("_n").alias("orphans"),
-                              F.count(F.lit(1)).alias("distinct_orphans"))
-        parts.append(_union([
-            checked.select(F.lit(name).alias("reference"), F.col("checked").cast("bigint"),
-                           F.lit(None).cast("bigint").alias("orphans"),
-                           F.lit(None).cast("bigint").alias("distinct_orphans")),
-            missing.select(F.lit(name).alias("reference"),
-                           F.lit(None).cast("bigint").alias("checked"),
-                           F.col("orphans").cast("bigint"),
-                           F.col("distinct_orphans").cast("bigint"))]))
-    zero = F.lit(0).cast("bigint")
-    return (_union(parts).groupBy("reference")
-            .agg(F.coalesce(F.max("checked"), zero).alias("checked"),
-                 F.coalesce(F.max("orphans"), zero).alias("orphans"),
-                 F.coalesce(F.max("distinct_orphans"), zero).alias("distinct_orphans")))
+        keys = referred.select(F.col(key).alias("_value")).distinct().withColumn(
+            "_found", F.lit(True))
+        marked = values.join(keys, "_value", "left")
+        missing = F.col("_found").isNull()
+        parts.append(marked.agg(
+            F.coalesce(F.sum("_n"), zero).cast("bigint").alias("checked"),
+            F.coalesce(F.sum(F.when(missing, F.col("_n"))), zero).cast("bigint").alias("orphans"),
+            F.count(F.when(missing, F.lit(1))).cast("bigint").alias("distinct_orphans"),
+        ).select(F.lit(name).alias("reference"), "checked", "orphans", "distinct_orphans"))
+    return _union(parts)
 
 
 def reconcile(name: str, source: DataFrame, target: DataFrame) -> DataFrame:
