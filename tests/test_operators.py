@@ -237,3 +237,27 @@ def test_status_history_spans_day_chunks_like_a_plain_window(spark):
         for k, r in enumerate(mine):
             expected[(claim, k + 1)] = (r[3], r[6], mine[k + 1][6] if k + 1 < len(mine) else None)
     assert got == expected
+
+
+def test_fingerprint_ignores_order_and_sees_changes(spark):
+    schema = "id bigint, a string, b string"
+    rows = [(i, None if i % 3 else "x", None if i % 2 else "y") for i in range(50)]
+    df = spark.createDataFrame(rows, schema)
+    same = spark.createDataFrame(list(reversed(rows)), schema).repartition(7)
+    swapped = spark.createDataFrame([(0, None, "x")] + rows[1:], schema)
+    fingerprint = quality.table_fingerprint
+    value = fingerprint("t", df).first()["fingerprint"]
+    assert value == fingerprint("t", same).first()["fingerprint"]
+    assert value != fingerprint("t", swapped).first()["fingerprint"]
+
+
+def test_synced_target_has_the_source_fingerprint(spark, data_dir):
+    import os
+
+    from tidemark.jobs import sync
+
+    folder = os.path.join(data_dir, "odd")
+    target = sync.full_refresh_table(spark, folder)
+    source = spark.read.parquet(f"{folder}/tbl_claim.parquet")
+    assert quality.table_fingerprint("t", target).first() == \
+        quality.table_fingerprint("t", source).first()

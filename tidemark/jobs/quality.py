@@ -124,3 +124,21 @@ LANDING_ROUND_TRIP_SQL = "\nUNION ALL\n".join(
     for t, cols in FIDELITY_TYPES.items() for c, ty in cols)
 
 
+
+
+SYNCED_TABLES = ["tbl_customer", "tbl_policy", "tbl_claim", "tbl_payments", "tbl_organization",
+                 "tbl_claimstatus", STAFF_TABLE, "tbl_activity_log", "tbl_claim_status_log",
+                 "tbl_payment_log"]
+
+
+def table_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Row count and content fingerprint of every table as the sync publishes it.
+
+    Comparing these with the same fingerprints of the warehouse targets
+    verifies a sync without joining source and target rows.
+    """
+    parts = [ops.table_fingerprint(name, synced_view(spark, root, name)) for name in SYNCED_TABLES]
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result

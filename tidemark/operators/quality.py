@@ -156,3 +156,23 @@ def pii_scan(name: str, df: DataFrame) -> DataFrame:
                      for c in text_columns])
     return counts.select(F.explode(rows).alias("r")).select(
         F.lit(name).alias("table_name"), "r.*")
+
+
+def table_fingerprint(name: str, df: DataFrame) -> DataFrame:
+    """Row count and an order-independent content fingerprint of a table.
+
+    Each row is hashed (null positions included) and the hashes are summed
+    exactly as decimals, so the fingerprint is the same for any order or
+    partitioning, adds up across partitions without a shuffle of rows, and
+    two copies of a table (source and landed or loaded target) can be
+    compared without joining them.
+    """
+    parts = []
+    for c in df.columns:
+        parts += [F.col(f"`{c}`"), F.col(f"`{c}`").isNull()]
+    h1 = F.xxhash64(*parts).cast("decimal(38,0)")
+    h2 = F.xxhash64(F.lit(0x5EED), *parts).cast("decimal(38,0)")
+    return df.agg(F.count(F.lit(1)).alias("rows"), F.sum(h1).alias("_a"), F.sum(h2).alias("_b")) \
+        .select(F.lit(name).alias("table_name"), "rows",
+                F.concat_ws(":", F.coalesce(F.col("_a"), F.lit(0)).cast("string"),
+                            F.coalesce(F.col("_b"), F.lit(0)).cast("string")).alias("fingerprint"))
