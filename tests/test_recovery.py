@@ -77,3 +77,17 @@ def test_bounded_deltas_read_each_row_once(spark, cuts):
         mark = t
     expected = [i for i, c, _ in data if c is None or c <= times[-1]]
     assert sorted(seen) == sorted(expected)
+
+
+def test_unfinished_run_is_detected(spark, work):
+    from tidemark.plans.sync import unfinished_runs
+
+    source, _ = make_source(spark, work)
+    layout = SyncLayout(f"{work}/sync")
+    spec = [TableSpec("events", "incremental")]
+    sync_database(spark, source, spec, layout, BASE + timedelta(hours=10))
+    with pytest.raises(RuntimeError):
+        sync_database(spark, source, spec, layout, BASE + timedelta(hours=20),
+                      fail_before_watermark={"events"})
+    pending = unfinished_runs(spark, layout, ["events"]).collect()
+    assert [(r["table_name"], r["batch_id"]) for r in pending] == [("events", "from_20240101100000")]

@@ -15,12 +15,15 @@ batch instead of adding it twice.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark import fs
 from tidemark.functions.times import whole_seconds
+from tidemark.functions.watermarks import parse_watermark
 from tidemark.plans.extract import extract_tables, run_id_for
 from tidemark.plans.load import load_entry
 from tidemark.plans.policies import TableSpec
@@ -29,6 +32,8 @@ from tidemark.sources.database import SourceDatabase
 from tidemark.state.manifests import ManifestStore
 from tidemark.state.watermarks import WatermarkStore
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class SyncLayout:
@@ -80,6 +85,11 @@ def sync_database(spark: SparkSession, source: SourceDatabase, specs: list[Table
     warehouse = layout.warehouse(spark)
     logs = [s.name for s in specs if s.incremental]
     stored = store.marks(logs, as_of=run) if logs else {}
+    if logs and fs.exists(spark, layout.manifests):
+        for row in unfinished_runs(spark, layout, logs, store).collect():
+            log.warning("run %s loaded %s (batch %s) without recording its watermark; "
+                        "this run re-reads that delta and replaces the batch",
+                        row["run_id"], row["table_name"], row["batch_id"])
     entries = extract_tables(source, specs, layout.landing, run, stored, run_id, bounded,
                              parallel)
     manifests.save(entries, run_id)
@@ -111,15 +121,18 @@ def sync_log(spark: SparkSession, source: SourceDatabase, spec: TableSpec, layou
     return sync_database(spark, source, [spec], layout, run_ts, seed_watermarks)
 
 
-def unfinished_runs(spark: SparkSession, layout: SyncLayout) -> DataFrame:
+def unfinished_runs(spark: SparkSession, layout: SyncLayout, logs: list[str] | None = None,
+                    store: WatermarkStore | None = None) -> DataFrame:
     """Log batches whose run stored a manifest but never recorded the watermark.
 
     Such a batch was landed (and maybe appended) by an interrupted run; the
     next run re-reads it from the same watermark and replaces the batch.
     """
     manifest = layout.manifest_store(spark).read().where("incremental")
-    versions = layout.watermark_store(spark).versions()
+    if logs is not None:
+        manifest = manifest.where(F.col("table_name").isin(logs))
+    versions = (store or layout.watermark_store(spark)).versions()
     recorded = versions.select(
-        "table_name", F.to_timestamp_ntz(F.col("watermark")).alias("run_ts")).distinct()
+        "table_name", parse_watermark(F.col("watermark")).alias("run_ts")).distinct()
     return manifest.join(recorded, ["table_name", "run_ts"], "left_anti").select(
         "run_id", "run_ts", "table_name", "batch_id", "path")
