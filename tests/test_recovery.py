@@ -91,3 +91,14 @@ def test_unfinished_run_is_detected(spark, work):
                       fail_before_watermark={"events"})
     pending = unfinished_runs(spark, layout, ["events"]).collect()
     assert [(r["table_name"], r["batch_id"]) for r in pending] == [("events", "from_20240101100000")]
+
+
+def test_command_line_sync(spark, work):
+    from tidemark.__main__ import main
+
+    make_source(spark, work)
+    assert main(["sync", "--source", f"{work}/db", "--root", f"{work}/cli",
+                 "--run-ts", "2024-01-05 00:00:00", "--full", "things",
+                 "--incremental", "events"]) == 0
+    warehouse = SyncLayout(f"{work}/cli").warehouse(spark)
+    assert warehouse.count("things") == 30 and warehouse.count("events") == 205
