@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from oracle import assert_matches_sql
+from sql_results import assert_matches_sql
 from tidemark.jobs import activity, claims, customers, landing, logs, payments, quality, sync
 
 CASES = [
