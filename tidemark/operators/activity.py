@@ -140,12 +140,13 @@ def heavy_entities(activity: DataFrame, share: float = 0.005) -> DataFrame:
     """Entities receiving at least ``share`` of all logged actions with an entity.
 
     Counts are exact (per-entity partial aggregation in every task, so a hot
-    entity is reduced before the shuffle); the total comes from a scalar
-    subquery of the same plan.
+    entity is reduced before the shuffle); the total is the sum of those
+    counts, taken by a scalar subquery over the same aggregation, whose
+    shuffle Spark shares with the main query, so the log is read once.
     """
     rows = activity.where(F.col("entity_id").isNotNull())
-    total = rows.agg(F.count(F.lit(1)).alias("n"))
     counts = rows.groupBy("entity_type", "entity_id").agg(F.count(F.lit(1)).alias("events"))
+    total = counts.agg(F.sum("events").alias("n"))
     return counts.where(F.col("events") >= F.lit(share) * total.scalar())
 
 
