@@ -102,3 +102,21 @@ def test_command_line_sync(spark, work):
                  "--incremental", "events"]) == 0
     warehouse = SyncLayout(f"{work}/cli").warehouse(spark)
     assert warehouse.count("things") == 30 and warehouse.count("events") == 205
+
+
+def test_empty_delta_and_empty_table(spark, work):
+    from tidemark import fs
+
+    source, _ = make_source(spark, work)
+    spark.createDataFrame([], SCHEMA).write.parquet(f"{work}/db/nothing.parquet")
+    layout = SyncLayout(f"{work}/sync")
+    specs = [TableSpec("nothing"), TableSpec("events", "incremental")]
+    sync_database(spark, source, specs, layout, BASE + timedelta(days=5))
+    versions_before = layout.watermark_store(spark).versions().count()
+    manifest = sync_database(spark, source, specs, layout, BASE + timedelta(days=6)).collect()
+    # The empty table is still landed and loaded; the log had nothing new.
+    assert [(r["table_name"], r["row_count"]) for r in manifest] == [("nothing", 0)]
+    assert layout.watermark_store(spark).versions().count() == versions_before
+    assert fs.list_dir(spark, f"{layout.landing}/raw/events/ingest_date=2024-01-07") == []
+    target = layout.warehouse(spark).read("nothing")
+    assert target.count() == 0 and target.columns == ["id", "created_at", "note"]
