@@ -47,6 +47,13 @@ def modification_time(spark: SparkSession, path: str) -> int:
     return int(fs.getFileStatus(hpath).getModificationTime())
 
 
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a Hadoop glob pattern (one listing call, not one per path)."""
+    fs, hpath = _fs_and_path(spark, pattern)
+    found = fs.globStatus(hpath)
+    return [] if found is None else [str(s.getPath().toString()) for s in found]
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, hsrc = _fs_and_path(spark, src)
     _, hdst = _fs_and_path(spark, dst)

@@ -54,19 +54,26 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     # versions of replaced tables --------------------------------------
+    def _committed(self, table: str, prefix: str) -> set[str]:
+        """Names of sub-folders ``<prefix>...`` holding a ``_SUCCESS`` marker (one glob call)."""
+        markers = fs.glob(self.spark, f"{self.table_dir(table)}/{prefix}*/_SUCCESS")
+        return {m.rstrip("/").rsplit("/", 2)[-2] for m in markers}
+
     def _versions(self, table: str) -> list[tuple[int, str, bool]]:
+        committed = self._committed(table, "v=")
         found = []
         for entry in fs.list_dir(self.spark, self.table_dir(table)):
-            match = _VERSION.match(entry.path.rstrip("/").rsplit("/", 1)[-1])
+            name = entry.path.rstrip("/").rsplit("/", 1)[-1]
+            match = _VERSION.match(name)
             if entry.is_dir and match:
-                found.append((int(match.group(1)), entry.path,
-                              fs.is_committed(self.spark, entry.path)))
+                found.append((int(match.group(1)), entry.path, name in committed))
         return sorted(found)
 
     def _batches(self, table: str) -> list[str]:
+        committed = self._committed(table, "batch_id=")
         return [e.path for e in fs.list_dir(self.spark, self.table_dir(table))
                 if e.is_dir and _BATCH.match(e.path.rstrip("/").rsplit("/", 1)[-1])
-                and fs.is_committed(self.spark, e.path)]
+                and e.path.rstrip("/").rsplit("/", 1)[-1] in committed]
 
     def current_version(self, table: str) -> str | None:
         committed = [path for _, path, done in self._versions(table) if done]
