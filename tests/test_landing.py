@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import types as T
 
 from tidemark.operators.landing import expire, inventory, list_files
-from tidemark.sinks.landing import compact_folder, land_batch, stamp_run
+from tidemark.sinks.landing import compact_folder, land_batch, recover_compaction, stamp_run
 from tidemark.sources.landed import (read_landed, read_landed_range, read_legacy_landing,
                                      read_snapshot_asof)
 
@@ -118,3 +118,15 @@ def test_expiry_lists_and_deletes_only_old_raw_files(spark, work):
         ["a.parquet", "d.parquet", "w.parquet"]
     counts = {(r["table_name"], r["layout"]): r["files"] for r in inventory(listing).collect()}
     assert counts == {("t", "partitioned"): 3}
+
+
+def test_compaction_interrupted_between_moves_is_recovered(spark, work):
+    df = spark.range(100).selectExpr("id")
+    batch = land_batch(df.repartition(5), work, "t", "2024-01-15")
+    report = compact_folder(spark, batch.path, 1 << 30, remove_replaced=False)
+    # Simulate a stop after the old files were moved aside: the folder is gone.
+    os.rename(batch.path, batch.path + ".compacting-lost")
+    restored_from = recover_compaction(spark, batch.path)
+    assert restored_from.endswith(report["replaced"])
+    assert sorted(spark.read.parquet(batch.path).collect()) == sorted(df.collect())
+    assert recover_compaction(spark, batch.path) is None

@@ -87,9 +87,31 @@ def compact_folder(spark: SparkSession, folder: str, target_bytes: int,
     if written != expected:
         raise RuntimeError(f"compaction wrote {written} rows, expected {expected}")
     fs.rename(spark, folder, replaced)
-    fs.rename(spark, staging, folder)
+    try:
+        fs.rename(spark, staging, folder)
+    except Exception:
+        fs.rename(spark, replaced, folder)
+        raise
     if remove_replaced:
         fs.delete(spark, replaced, recursive=True)
     return {"folder": folder, "files_before": len(before),
             "files_after": len(fs.data_files(spark, folder)), "bytes_before": total,
             "rows": written, "replaced": None if remove_replaced else replaced}
+
+
+def recover_compaction(spark: SparkSession, folder: str) -> str | None:
+    """Put a folder back if a compaction stopped between its two moves.
+
+    A crash after the old files were moved aside but before the new ones
+    were moved in leaves ``<folder>.replaced-<token>`` and no ``<folder>``;
+    the old files are moved back (the compacted copy is left for a rerun).
+    Returns the folder restored from, or ``None`` when nothing was missing.
+    """
+    folder = folder.rstrip("/")
+    if fs.exists(spark, folder):
+        return None
+    leftovers = sorted(fs.glob(spark, f"{folder}.replaced-*"))
+    if not leftovers:
+        return None
+    fs.rename(spark, leftovers[-1], folder)
+    return leftovers[-1]
