@@ -65,6 +65,16 @@ def test_rebuild_refuses_a_gap(spark, work):
         recovery.batches_to_replay(layout_gap.manifest_store(spark), "events")
 
 
+def test_rebuild_finds_batches_given_a_qualified_root_with_a_space(spark, work):
+    source, log = make_source(spark, work)
+    layout = SyncLayout(f"file://{work}/sync root")
+    spec = [TableSpec("events", "incremental")]
+    for hours in (10, 30, 24 * 5):
+        sync_database(spark, source, spec, layout, BASE + timedelta(hours=hours))
+    rebuilt = recovery.rebuild_log_target(spark, layout, "events")
+    assert rows(rebuilt) == sorted(log)
+
+
 @settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.integers(min_value=0, max_value=60), min_size=1, max_size=4, unique=True))
 def test_bounded_deltas_read_each_row_once(spark, cuts):

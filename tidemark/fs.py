@@ -47,6 +47,17 @@ def modification_time(spark: SparkSession, path: str) -> int:
     return int(fs.getFileStatus(hpath).getModificationTime())
 
 
+def uri_path(spark: SparkSession, path: str) -> str:
+    """The URL-encoded path part of ``path`` once qualified, without scheme or host.
+
+    Spark reports the files it reads (``_metadata.file_path``) as encoded
+    URIs; comparing on this part matches them with folders given in any
+    form (relative, without scheme, or fully qualified).
+    """
+    fs, hpath = _fs_and_path(spark, path)
+    return str(fs.makeQualified(hpath).toUri().getRawPath()).rstrip("/")
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """Paths matching a Hadoop glob pattern (one listing call, not one per path)."""
     fs, hpath = _fs_and_path(spark, pattern)

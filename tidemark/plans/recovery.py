@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import fs
@@ -22,9 +24,9 @@ def batches_to_replay(manifests: ManifestStore, table: str) -> list[dict]:
     previous ended, otherwise rows would be missing.
     """
     entries = (manifests.read().where((F.col("table_name") == table) & F.col("incremental"))
-               .select("batch_id", "mark", "run_ts", "path"))
+               .select("batch_id", "mark", "run_ts", "path", "row_count"))
     latest = (entries.groupBy("batch_id")
-              .agg(F.max_by(F.struct("mark", "run_ts", "path"), "run_ts").alias("b"))
+              .agg(F.max_by(F.struct("mark", "run_ts", "path", "row_count"), "run_ts").alias("b"))
               .select("batch_id", "b.*"))
     rows = [r.asDict() for r in latest.orderBy(F.col("mark").asc_nulls_first())
             .limit(MAX_BATCHES + 1).collect()]
@@ -47,26 +49,37 @@ def rebuild_log_target(spark: SparkSession, layout: SyncLayout, table: str,
     """Rebuild a log's target from every delta kept in the landing area.
 
     Fails, rather than return a partial target, when a delta is missing (for
-    example because its files expired).  All batches are read in one scan and
-    written in one job, each under its batch id.
+    example because its files expired) or when the rows written differ from
+    the row counts the manifests recorded at landing.  All batches are read in
+    one scan and written in one job, each under its batch id; a batch is marked
+    committed only after the whole rebuild checked out.
     """
     warehouse = warehouse or layout.warehouse(spark)
     batches = batches_to_replay(layout.manifest_store(spark), table)
     for batch in batches:
         if not fs.is_committed(spark, batch["path"]):
             raise FileNotFoundError(f"delta {batch['batch_id']} of {table} is gone: {batch['path']}")
-    mapping = spark.createDataFrame([(b["path"].rstrip("/"), b["batch_id"]) for b in batches],
-                                    "_folder string, batch_id string")
+    mapping = spark.createDataFrame(
+        [(fs.uri_path(spark, b["path"]), b["batch_id"]) for b in batches],
+        "_folder string, batch_id string")
     data = spark.read.parquet(*[b["path"] for b in batches])
     columns = data.columns
-    folder = F.regexp_replace(F.col("_metadata.file_path"), r"/[^/]+$", "")
-    tagged = (data.withColumn("_folder", F.regexp_replace(folder, r"^file:(//)?", ""))
-              .join(F.broadcast(mapping.withColumn(
-                  "_folder", F.regexp_replace("_folder", r"^file:(//)?", ""))), "_folder")
+    # The folder of each file, as the path part of its URI (no scheme or host).
+    folder = F.regexp_replace(
+        F.regexp_replace(F.col("_metadata.file_path"), r"/[^/]+$", ""),
+        r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    tagged = (data.withColumn("_folder", folder)
+              .join(F.broadcast(mapping), "_folder")
               .select(*columns, "batch_id"))
+    expected = sum(int(b["row_count"]) for b in batches)
+    observation = Observation(f"rebuild_{uuid.uuid4().hex[:8]}")
     target = warehouse.table_dir(table)
-    (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (tagged.observe(observation, F.count(F.lit(1)).alias("rows"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(target))
+    written = int(observation.get.get("rows", 0))
+    if written != expected:
+        raise RuntimeError(f"rebuilding {table} wrote {written} rows; its deltas hold {expected}")
     for batch in batches:
         fs.touch(spark, f"{target}/batch_id={batch['batch_id']}/_SUCCESS")
     return warehouse.read(table)
