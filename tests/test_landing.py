@@ -9,7 +9,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import types as T
 
+from tidemark import fs
+from tidemark.jobs.landing import landing_inventory_live
 from tidemark.operators.landing import expire, inventory, list_files
+from tidemark.plans.sync import SyncLayout
 from tidemark.sinks.landing import compact_folder, land_batch, recover_compaction, stamp_run
 from tidemark.sources.landed import (read_landed, read_landed_range, read_legacy_landing,
                                      read_snapshot_asof)
@@ -130,3 +133,15 @@ def test_compaction_interrupted_between_moves_is_recovered(spark, work):
     assert restored_from.endswith(report["replaced"])
     assert sorted(spark.read.parquet(batch.path).collect()) == sorted(df.collect())
     assert recover_compaction(spark, batch.path) is None
+
+
+def test_live_inventory_counts_what_the_syncs_landed(spark, data_dir, work):
+    root = os.path.join(data_dir, "sf0.001")
+    found = landing_inventory_live(spark, root, work_root=f"{work}/sync").collect()
+    expected = {}
+    for entry in SyncLayout(f"{work}/sync").manifest_store(spark).read().collect():
+        files = fs.data_files(spark, entry["path"])
+        expected[(entry["table_name"], entry["run_ts"].date())] = (
+            len(files), sum(f.length for f in files))
+    assert {(r["table_name"], r["ingest_date"]): (r["files"], r["bytes"]) for r in found} == expected
+    assert {r["layout"] for r in found} == {"partitioned"}

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.jobs.common import table
+from tidemark.jobs.common import LOGS, T1, T2, source, table
 from tidemark.operators import landing as ops
+from tidemark.plans.policies import TableSpec
+from tidemark.plans.sync import SyncLayout, sync_database
+from tidemark.session import new_work_dir
 
 EXPIRY_NOW = "2024-10-01 00:00:00"
 
@@ -30,6 +33,21 @@ FROM q GROUP BY 1, 2, 3
 """
 
 
+def landing_inventory_live(spark: SparkSession, root: str, runs: tuple[str, ...] = (T1, T2),
+                           work_root: str | None = None) -> DataFrame:
+    """Sync the claims and the logs at each run time, then take the inventory of a live listing.
+
+    The listing comes from the landing folder itself (file metadata only, no
+    contents read), so it shows what the syncs actually wrote: one dated
+    folder per table and run, with the files and bytes of each.
+    """
+    layout = SyncLayout(work_root or new_work_dir(spark, "landing_inventory_live"))
+    specs = [TableSpec("tbl_claim")] + [TableSpec(log, "incremental") for log in LOGS]
+    for run in runs:
+        sync_database(spark, source(spark, root), specs, layout, run)
+    return ops.inventory(ops.list_files(spark, f"{layout.landing}/raw"))
+
+
 def expire_landed_files(spark: SparkSession, root: str, now: str = EXPIRY_NOW,
                         dry_run: bool = True) -> DataFrame:
     """Raw files 90 days old or older at ``now``; deleted only when ``dry_run`` is off."""
