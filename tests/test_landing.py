@@ -104,7 +104,7 @@ def test_expiry_lists_and_deletes_only_old_raw_files(spark, work):
                       ("raw/t/ingest_date=2024-01-01/b.parquet", 90),
                       ("raw/t/ingest_date=2024-01-01/c.parquet", 91),
                       ("state/watermarks/w.parquet", 91), ("warehouse/t/v=1/d.parquet", 91)):
-        path = f"{work}/{name}"
+        path = f"{work}/lake root/{name}"
         os.makedirs(os.path.dirname(path), exist_ok=True)
         with open(path, "wb") as handle:
             handle.write(b"x")
@@ -112,7 +112,7 @@ def test_expiry_lists_and_deletes_only_old_raw_files(spark, work):
         os.utime(path, (stamp, stamp))
         made[name] = path
     # Keep the listing as it was before any deletion (a stored inventory).
-    listed = list_files(spark, work)
+    listed = list_files(spark, f"{work}/lake root")
     listing = spark.createDataFrame(listed.collect(), listed.schema)
     dry = sorted(r["path"].rsplit("/", 1)[-1] for r in expire(listing, now).collect())
     assert dry == ["b.parquet", "c.parquet"] and all(os.path.exists(p) for p in made.values())

@@ -58,17 +58,24 @@ def expiring(listing: DataFrame, now, days: int = RETENTION_DAYS) -> DataFrame:
 
 
 def _delete_partition(rows):
-    """Delete the listed files from inside a task, through Arrow's file systems."""
-    from pyarrow import fs as pafs
+    """Delete the listed files from inside a task, through Arrow's file systems.
+
+    Paths with a scheme are URIs (percent-encoded, as Spark lists them) and
+    are decoded; paths without one are taken as plain local paths.
+    """
+    from urllib.parse import unquote, urlsplit
 
-    import re
+    from pyarrow import fs as pafs
 
     for row in rows:
-        uri = re.sub(r"^file:(//)?", "", row["path"]).replace("s3a://", "s3://", 1)
-        if "://" in uri:
-            filesystem, path = pafs.FileSystem.from_uri(uri)
+        parts = urlsplit(row["path"])
+        if not parts.scheme:
+            filesystem, path = pafs.LocalFileSystem(), row["path"]
+        elif parts.scheme == "file":
+            filesystem, path = pafs.LocalFileSystem(), unquote(parts.path)
         else:
-            filesystem, path = pafs.LocalFileSystem(), uri
+            scheme = "s3" if parts.scheme == "s3a" else parts.scheme
+            filesystem, path = pafs.FileSystem.from_uri(f"{scheme}://{parts.netloc}{parts.path}")
         info = filesystem.get_file_info(path)
         if info.type == pafs.FileType.File:
             filesystem.delete_file(path)
