@@ -145,3 +145,17 @@ def test_live_inventory_counts_what_the_syncs_landed(spark, data_dir, work):
             len(files), sum(f.length for f in files))
     assert {(r["table_name"], r["ingest_date"]): (r["files"], r["bytes"]) for r in found} == expected
     assert {r["layout"] for r in found} == {"partitioned"}
+
+
+def test_expiry_over_a_live_listing_reports_what_it_deleted(spark, work):
+    now = datetime(2024, 4, 14)
+    for name, age in (("keep.parquet", 10), ("old.parquet", 120)):
+        path = f"{work}/raw/t/ingest_date=2024-01-01/{name}"
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as handle:
+            handle.write(b"x")
+        stamp = (now - timedelta(days=age)).timestamp()
+        os.utime(path, (stamp, stamp))
+    report = expire(list_files(spark, work), now, dry_run=False)
+    assert [r["path"].rsplit("/", 1)[-1] for r in report.collect()] == ["old.parquet"]
+    assert sorted(os.listdir(f"{work}/raw/t/ingest_date=2024-01-01")) == ["keep.parquet"]

@@ -85,10 +85,14 @@ def expire(listing: DataFrame, now, dry_run: bool = True, days: int = RETENTION_
     """The files that expire at ``now``; unless ``dry_run``, delete exactly those files.
 
     Deletion runs in the executors, partition by partition, so the list of
-    files never passes through the driver.
+    files never passes through the driver.  Before deleting, the chosen files
+    are checkpointed to the shared checkpoint folder: the deletion and the
+    returned report then use the same list, even when ``listing`` is a live
+    listing that would no longer show the deleted files.
     """
     doomed = expiring(listing, now, days)
     if not dry_run:
+        doomed = doomed.checkpoint(eager=True)
         doomed.select("path").foreachPartition(_delete_partition)
     return doomed
 
