@@ -14,8 +14,8 @@ from tidemark.jobs.landing import landing_inventory_live
 from tidemark.operators.landing import expire, inventory, list_files
 from tidemark.plans.sync import SyncLayout
 from tidemark.sinks.landing import compact_folder, land_batch, recover_compaction, stamp_run
-from tidemark.sources.landed import (read_landed, read_landed_range, read_legacy_landing,
-                                     read_snapshot_asof)
+from tidemark.sources.landed import (_group_by_footer, read_landed, read_landed_range,
+                                     read_legacy_landing, read_snapshot_asof)
 
 SCHEMA = "id bigint, big bigint, amount decimal(12,2), empty string, at timestamp_ntz"
 ROWS = [(1, 9007199254740993, Decimal("100.10"), None, datetime(2024, 1, 1, 0, 0, 0, 123456)),
@@ -89,6 +89,27 @@ def test_legacy_files_with_nanos_doubles_and_untyped_columns(spark, work):
     assert len(skipped) == 1 and skipped[0].endswith("scratch")
 
 
+def test_footer_grouping_matches_each_file_read_alone(spark, work):
+    # Forty dates whose files differ in how the older writer typed them.
+    variants = [pd.DataFrame({"id": [1], "ref": [2.0], "note": ["a"]}),
+                pd.DataFrame({"id": [1], "ref": [2], "note": [None]}),
+                pd.DataFrame({"id": [1], "ref": [None], "note": ["b"]})]
+    paths = []
+    for n in range(40):
+        folder = f"{work}/raw/t/{(datetime(2024, 1, 1) + timedelta(days=n)):%Y-%m-%d}"
+        os.makedirs(folder)
+        path = f"{folder}/t.parquet"
+        pq.write_table(pa.Table.from_pandas(variants[(n * 7) % 3], preserve_index=False), path)
+        paths.append(path)
+    expected: dict[tuple, list[str]] = {}
+    for path in paths:
+        key = tuple(sorted((f.name, str(f.type)) for f in pq.read_schema(path)))
+        expected.setdefault(key, []).append(path)
+    got = _group_by_footer(spark, paths)
+    assert got == {key: sorted(group) for key, group in expected.items()}
+    assert len(got) == 3 and sum(len(g) for g in got.values()) == 40
+
+
 def test_compaction_keeps_rows_and_limits_files(spark, work):
     df = spark.range(5000).selectExpr("id", "cast(id * 1.5 as decimal(12,2)) as amount")
     batch = land_batch(df.repartition(50), work, "t", "2024-01-15")

@@ -118,6 +118,36 @@ def _footer_types(path: str) -> dict[str, str]:
     return {f.name: str(f.type) for f in schema}
 
 
+def _footer_signatures(batches):
+    """Per file path, its footer column types as sorted JSON (runs in executors)."""
+    import json
+
+    for batch in batches:
+        signatures = [json.dumps(sorted(_footer_types(path).items()))
+                      for path in batch["path"]]
+        yield batch.assign(signature=signatures)
+
+
+def _group_by_footer(spark: SparkSession, paths: list[str]) -> dict[tuple, list[str]]:
+    """Files grouped by their footer schema.
+
+    The footers are read in executors, a slice of the files per task, so a
+    long history of dates is not read one file at a time on the driver; only
+    one short signature per file comes back.
+    """
+    import json
+
+    slices = max(1, min(len(paths), spark.sparkContext.defaultParallelism * 4))
+    listed = spark.createDataFrame([(p,) for p in paths], "path string").repartition(slices)
+    groups: dict[tuple, list[str]] = {}
+    for row in listed.mapInPandas(_footer_signatures, "path string, signature string").collect():
+        key = tuple((name, kind) for name, kind in json.loads(row.signature))
+        groups.setdefault(key, []).append(row.path)
+    for group in groups.values():
+        group.sort()
+    return groups
+
+
 def _convert_legacy(raw: DataFrame, types: dict[str, str], schema: T.StructType) -> DataFrame:
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     columns = []
@@ -146,9 +176,9 @@ def read_legacy_landing(spark: SparkSession, table_root: str, table: str,
     inferred types per batch, so files disagree: a column without values is
     stored with no type, and integers with nulls as doubles.  Files are
     therefore grouped by their footer schema (one metadata read per file,
-    one file per date) and each group is read natively and cast to
-    ``schema``.  Nanosecond times are read as integers and turned into
-    zone-less microsecond times.
+    one file per date, spread over executors) and each group is read
+    natively and cast to ``schema``.  Nanosecond times are read as integers
+    and turned into zone-less microsecond times.
     """
     # Spark refuses nanosecond Parquet times unless they are read as longs.
     spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
@@ -170,10 +200,7 @@ def read_legacy_landing(spark: SparkSession, table_root: str, table: str,
     if not paths:
         return spark.createDataFrame([], schema).withColumn(
             "ingest_date", F.lit(None).cast("date")), skipped
-    groups: dict[tuple, list[str]] = {}
-    for path in paths:
-        types = _footer_types(path)
-        groups.setdefault(tuple(sorted(types.items())), []).append(path)
+    groups = _group_by_footer(spark, paths)
     parts = [_convert_legacy(spark.read.parquet(*group), dict(signature), schema)
              for signature, group in groups.items()]
     result = parts[0]
