@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .jaccard_join import similar_documents
 from .line_rules import quality_rules
 
 
@@ -15,3 +16,8 @@ def read(spark: SparkSession, root: str, table: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     return quality_rules(read(spark, root, "documents")).drop("key")
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Documents grouped by links of a Jaccard similarity of at least 0.9 over three-word shingles."""
+    return similar_documents(read(spark, root, "documents"), size=3, similarity=0.9)
