@@ -28,7 +28,9 @@ from .words import WHITE_SPACE, SegmentHash, Words, byte_values, map_texts, mix,
 #: The most frequent shingles, which come last in the global order.  Others come first, by hash.
 #: The list steers the cost alone: every order gives the same links.
 FREQUENT = 1 << 18
-#: Estimated candidates from which a prefix is lengthened by one, two, three shingles.
+#: A prefix is lengthened by a shingle for every so many that it has, as each may meet others by chance,
+CHANCE = 8
+#: and by one, two or three when its frequent shingles stand in so many texts together.
 COSTS = np.array([100, 1000, 10_000])
 
 
@@ -40,7 +42,7 @@ class ShingleSets:
         self.values = byte_values(WHITE_SPACE, lower=True)
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Shingle hashes and the number of the text of each, in the order of the texts."""
+        """Shingle hashes, in no order, and the number of the text of each."""
         words = Words(data, offsets, self.values, self.hasher)
         found, at = shingles(words, self.size)
         text = words.text[at]
@@ -52,9 +54,7 @@ class ShingleSets:
                 whole[there] = mix(whole[there] + words.hashes[words.bounds[short[there]] + k])
             found, text = np.concatenate([found, mix(whole + np.uint64(1))]), np.concatenate([text, short])
         new = ~pd.Series(mix(found + mix(text.astype(np.uint64)))).duplicated().to_numpy()
-        found, text = found[new], text[new]
-        order = np.argsort(text, kind="stable")
-        return found[order], text[order]
+        return found[new], text[new]
 
 
 def frequent_shingles(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -88,23 +88,26 @@ def prefixes(texts: DataFrame, size: int, similarity: float) -> DataFrame:
         def measure(data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
             found, text = sets(data, offsets)
             count = len(offsets) - 1
+            frequency = np.zeros(len(found), np.int64)
+            if len(known):
+                at = np.minimum(np.searchsorted(known, found), len(known) - 1)
+                frequency = np.where(known[at] == found, times[at], 0)
+            # Text, magnitude of the frequency and hash in one number, which sorts fastest.
+            scale = np.log2(frequency + 1).astype(np.uint64)
+            order = np.argsort((text.astype(np.uint64) << np.uint64(48)) | (scale << np.uint64(42))
+                               | (found >> np.uint64(22)))
+            found, frequency, text = found[order], frequency[order], text[order]
             n = np.bincount(text, minlength=count)
             whole = np.zeros(count, np.uint64)
             full = n > 0
             first = np.concatenate([[0], np.cumsum(n)])
             if full.any():
                 whole[full] = mix(np.add.reduceat(mix(found + np.uint64(7)), first[:-1][full]) + n[full].astype(np.uint64))
-            frequency = np.zeros(len(found), np.int64)
-            if len(known):
-                at = np.minimum(np.searchsorted(known, found), len(known) - 1)
-                frequency = np.where(known[at] == found, times[at], 0)
-            order = np.lexsort((found, frequency, text))
-            found, frequency = found[order], frequency[order]
             position = np.arange(len(found)) - first[text]
             least = np.ceil(similarity * n - 1e-9).astype(np.int64)
             spare = n - least
             cost = np.bincount(text, frequency * (position <= spare[text]), count)
-            matches = np.clip(1 + np.searchsorted(COSTS, cost, "right"), 1, np.maximum(least, 1))
+            matches = np.clip(1 + spare // CHANCE + np.searchsorted(COSTS, cost, "right"), 1, np.maximum(least, 1))
             chosen = position < (spare + matches)[text]
             ends = np.searchsorted(text[chosen], np.arange(count + 1)).astype(np.int32)
             prefix = pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(
@@ -156,14 +159,17 @@ def similar_documents(documents: DataFrame, id: str = "doc_id", text: str = "tex
     sets = (rows.filter("n > 0").groupBy("set_id")
             .agg(F.first("n").alias("n"), F.first("matches").alias("matches"), F.first("prefix").alias("prefix"),
                  F.min("digest").alias("digest")))
-    postings = sets.select("set_id", "n", "matches", "digest", F.inline("prefix"))
+    postings = sets.select("set_id", F.inline("prefix"))
     shared = postings.groupBy("shingle").agg(F.count("*").alias("sets")).filter("sets > 1").select("shingle")
-    met = postings.join(shared, "shingle")
-    # Shingles before the first shared one are in no other set.
-    most = met.groupBy("set_id").agg((F.first("n") - F.min("position")).alias("most"))
-    met = staged(met.join(most, "set_id"), "shared-shingles")
-
-    wanted = met.select("set_id", "digest").distinct()
+    # Shingles before the first shared one are in no other set.  A similar set is at least ``similarity``
+    # times as large, so it asks for no fewer matches than the filter does.
+    met = staged(postings.join(shared, "shingle").groupBy("set_id").agg(
+        F.collect_list(F.struct("shingle", "position")).alias("met"), F.min("position").alias("start"))
+        .join(sets.select("set_id", "n", "matches", "digest"), "set_id")
+        .withColumn("most", F.col("n") - F.col("start"))
+        .filter(F.size("met") >= F.floor(spare("n", similarity) * similarity / CHANCE)), "shared-shingles")
+    wanted = met.select("set_id", "digest")
+    met = met.select("set_id", "n", "matches", "most", F.inline("met"))
     bodies = staged(texts.select("digest", "text").join(wanted, "digest")
                     .groupBy("set_id").agg(F.first("text").alias("text")), "candidate-texts")
 
@@ -175,11 +181,12 @@ def similar_documents(documents: DataFrame, id: str = "doc_id", text: str = "tex
                       F.col("leader.most").alias("other_most"))
               .filter(close).groupBy("set_id", "b").agg(F.count("*").alias("votes"))
               .groupBy("set_id").agg(F.max_by("b", F.struct("votes", "b")).alias("b")))
-    links = staged(linked(starts.withColumnRenamed("set_id", "a"), bodies, size, similarity), "links")
+    starts = staged(starts.select(F.col("set_id").alias("a"), "b"), "first-pairs")
+    links = staged(linked(starts, bodies, size, similarity), "links")
 
     rest = separate_pairs(met, connected_components(links), close, similarity)
-    more = staged(linked(rest.join(starts.select(F.least("set_id", "b").alias("a"), F.greatest("set_id", "b").alias("b")),
-                                   ["a", "b"], "left_anti"), bodies, size, similarity), "more-links")
+    done = starts.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    more = staged(linked(rest.join(done, ["a", "b"], "left_anti"), bodies, size, similarity), "more-links")
     labels = connected_components(links.union(more)).withColumnRenamed("node", "set_id")
     placed = rows.select("id", "n", "set_id").join(labels, "set_id", "left").withColumn(
         "label", F.coalesce("label", "set_id"))

@@ -79,11 +79,15 @@ class SegmentHash:
 
 
 def runs(batch: pa.RecordBatch, column: str, size: int = RUN_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows of about ``size`` bytes of text; a longer text is a run of its own."""
+    """Cut a batch into runs of about ``size`` bytes of text, and under 65,536 rows.
+
+    A longer text is a run of its own.
+    """
     _, offsets = text_bytes(batch.column(column))
     first = 0
     while first < batch.num_rows:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
+        last = min(last, first + (1 << 16) - 1)
         yield batch.slice(first, last - first)
         first = last
 
