@@ -18,10 +18,10 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .staging import staged
+from .staging import content_key, staged
 from .words import WHITE_SPACE, SegmentHash, Words, byte_values, count_in, map_texts, mix, shingles
 
 SYMBOLS = b"#*$%&|<>"
@@ -50,11 +50,6 @@ class LineLimits:
     max_repeated: float = 0.5
 
 
-def content_key(*columns: str) -> Column:
-    """A hash of a row's content; equal rows share it and so get equal results."""
-    return F.xxhash64(*columns, *(F.isnull(c) for c in columns))
-
-
 def line_measures():
     """Word, symbol, line and repetition counts of each text, its gist and its hashed lines."""
     hasher = SegmentHash()

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from .jaccard_join import similar_documents
 from .line_rules import quality_rules
+from .mixing import mix_sources
+from .positional_index import benchmark_hits
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -21,3 +23,17 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Documents grouped by links of a Jaccard similarity of at least 0.9 over three-word shingles."""
     return similar_documents(read(spark, root, "documents"), size=3, similarity=0.9)
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that stand in ten-word windows of benchmark items."""
+    found = benchmark_hits(read(spark, root, "documents"), read(spark, root, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", F.size("hits").cast("bigint").alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"),
+        F.size("near").cast("bigint").alias("n_near_items"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document go into a mix of 1.5 times the corpus, sources weighted 5, 2, 1."""
+    return mix_sources(read(spark, root, "documents")).select("doc_id", "size", "source_size", "target", "taken")
