@@ -67,8 +67,9 @@ def mix_sources(documents: DataFrame, id: str = "doc_id", source: str = "source"
               .withColumn("part", F.struct(F.floor(4 * F.log2(F.col("size") + 1)).alias("magnitude"),
                                            F.pmod(F.xxhash64("key", F.lit(seed)), "parts").alias("slice"))))
     before = Window.partitionBy("place").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = placed.groupBy("place", "part").agg(F.count("*").alias("rows")).select(
-        "place", "part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("before"))
+    # Written, so that the rows are then dealt by part and not by source alone.
+    parts = staged(placed.groupBy("place", "part").agg(F.count("*").alias("rows")).select(
+        "place", "part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("before")), "parts")
     order = Window.partitionBy("place", "part").orderBy("size", F.xxhash64("key", F.lit(seed)), "key")
     upto = (F.col("before") + F.row_number().over(order)) * F.col("rate") + F.pmod(
         F.xxhash64("place", F.lit(seed)), F.lit(UNIT))

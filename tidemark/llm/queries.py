@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .chunk_dedup import repeated_passages
 from .jaccard_join import similar_documents
 from .line_rules import quality_rules
 from .mixing import mix_sources
 from .positional_index import benchmark_hits
+from .secret_scan import find_secrets
+from .spans import counted, listed, of_kinds
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -37,3 +40,16 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document go into a mix of 1.5 times the corpus, sources weighted 5, 2, 1."""
     return mix_sources(read(spark, root, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials in every document: how many of each kind and where."""
+    base = ("assign", "access", "hex")
+    return find_secrets(read(spark, root, "documents")).select(
+        "doc_id", *(counted(F.col("_found"), kind).alias(f"n_{kind}") for kind in base),
+        F.sha2(listed(of_kinds(F.col("_found"), base)), 256).alias("base_sha256"), listed(F.col("_found")).alias("spans"))
+
+
+def shared_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages that documents have in common, with the document that keeps each."""
+    return repeated_passages(read(spark, root, "documents"))
