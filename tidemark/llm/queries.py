@@ -10,8 +10,10 @@ from .jaccard_join import similar_documents
 from .line_rules import quality_rules
 from .mixing import mix_sources
 from .positional_index import benchmark_hits
+from .quality_model import score_quality
 from .secret_scan import find_secrets
 from .spans import counted, listed, of_kinds
+from .warc_zip import archive_pages, read_packages
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -53,3 +55,21 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 def shared_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages that documents have in common, with the document that keeps each."""
     return repeated_passages(read(spark, root, "documents"))
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, learned from the labels of two thirds of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    scores = score_quality(read(spark, root, "documents"), read(spark, root, "labels"), ~held_out)
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page as read back from freshly written archives."""
+    payload = F.col("type") == "response"
+    return read_packages(archive_pages(read(spark, root, "pages"))).select(
+        F.col("id").cast("bigint").alias("page_id"),
+        F.when(payload, F.octet_length("payload")).otherwise(F.col("payload_bytes")).cast("bigint").alias("payload_bytes"),
+        F.when(payload, F.sha2("payload", 256)).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        F.col("type").alias("record_type"), F.col("refers_to").cast("bigint").alias("refers_to"))

@@ -148,7 +148,7 @@ def count_in(positions: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(np.searchsorted(positions, offsets))
 
 
-def map_texts(frame: DataFrame, measure: Callable[[], Callable], fields: str) -> DataFrame:
+def map_texts(frame: DataFrame, measure: Callable[[], Callable], fields: str, size: int = RUN_BYTES) -> DataFrame:
     """Replace the column ``text`` by columns that are computed from it, a run of texts at a time.
 
     ``measure()`` is called once per task and returns a function of (bytes, offsets) that gives one
@@ -160,7 +160,7 @@ def map_texts(frame: DataFrame, measure: Callable[[], Callable], fields: str) ->
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = measure()
         for batch in batches:
-            for run in runs(batch, "text"):
+            for run in runs(batch, "text", size):
                 arrays = function(*text_bytes(run.column("text")))
                 yield pa.RecordBatch.from_arrays([*(run.column(c) for c in kept), *arrays], names)
 
