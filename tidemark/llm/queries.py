@@ -9,6 +9,8 @@ from .chunk_dedup import repeated_passages
 from .jaccard_join import similar_documents
 from .line_rules import quality_rules
 from .mixing import mix_sources
+from .page_text import extract_text
+from .personal_data import find_personal_data
 from .positional_index import benchmark_hits
 from .quality_model import score_quality
 from .secret_scan import find_secrets
@@ -73,3 +75,16 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
         F.when(payload, F.octet_length("payload")).otherwise(F.col("payload_bytes")).cast("bigint").alias("payload_bytes"),
         F.when(payload, F.sha2("payload", 256)).otherwise(F.col("payload_digest")).alias("payload_digest"),
         F.col("type").alias("record_type"), F.col("refers_to").cast("bigint").alias("refers_to"))
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: how much of each kind and where."""
+    base = ("email", "ip", "card", "phone")
+    return find_personal_data(read(spark, root, "documents")).select(
+        "doc_id", *(counted(F.col("_found"), kind).alias(f"n_{kind}") for kind in base),
+        F.sha2(listed(of_kinds(F.col("_found"), base)), 256).alias("base_sha256"), listed(F.col("_found")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_text(read(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
