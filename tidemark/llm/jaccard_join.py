@@ -6,9 +6,9 @@ they then share a shingle within the first ``n - t * n + 1`` of each set, and ``
 prefixes are longer by ``l - 1``.  A document whose prefix holds frequent shingles would meet many
 candidates, so its prefix is lengthened and more shared shingles are asked for.
 
-Groups of near copies are not expanded into all pairs.  Documents with equal sets are joined first.
-Then each set is compared with the most original one among those it shares prefix shingles with,
-and only pairs that are still in different components are compared after that.
+Groups of near copies are not expanded into pairs.  Documents with equal sets are joined first.  Sets
+that share prefix shingles are gathered in groups, large groups are cut into blocks, and every two
+blocks are compared in one step that returns only as many links as connect their sets.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ FREQUENT = 1 << 18
 CHANCE = 8
 #: and by one, two or three when its frequent shingles stand in so many texts together.
 COSTS = np.array([100, 1000, 10_000])
+#: Sets of a group that are compared with one another, or with as many others, in one step.
+BLOCK = 512
 
 
 class ShingleSets:
@@ -122,27 +124,71 @@ def prefixes(texts: DataFrame, size: int, similarity: float) -> DataFrame:
                                       "prefix array<struct<shingle: bigint, position: int>>")
 
 
-def linked(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
-    """The ``pairs`` (a, b) of sets whose similarity reaches the limit, by comparing them in full."""
-    first = texts.select(F.col("set_id").alias("a"), F.col("text").alias("text_a"))
-    second = texts.select(F.col("set_id").alias("b"), F.col("text").alias("text_b"))
+def linked_in_cells(rows: DataFrame, size: int, similarity: float) -> DataFrame:
+    """Links (a, b) that connect, within each ``cell``, all sets (``set_id``, ``text``) that similar pairs connect.
+
+    All sets of a cell are compared in full with matrix products; a cell gives fewer links than it has sets.
+    """
     percent = round(similarity * 100)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets = ShingleSets(size)
+    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        """Whole cells, some at a time; the rows come sorted by cell."""
+        held = None
         for batch in batches:
-            for part in runs(batch, "text_a"):
-                for run in runs(part, "text_b"):
-                    x, of_x = sets(*text_bytes(run.column("text_a")))
-                    y, of_y = sets(*text_bytes(run.column("text_b")))
-                    of = np.concatenate([of_x, of_y])
-                    both = pd.Series(mix(np.concatenate([x, y]) + mix(of.astype(np.uint64)))).duplicated().to_numpy()
-                    shared = np.bincount(of[both], minlength=run.num_rows)
-                    union = np.bincount(of, minlength=run.num_rows) - shared
-                    yield run.select(["a", "b"]).filter(pa.array(100 * shared >= percent * union))
+            held = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
+            cell = held["cell"].to_numpy()
+            last = int(np.searchsorted(cell, cell[-1])) if len(cell) else 0
+            if last:
+                yield held.slice(0, last)
+                held = held.slice(last)
+        if held is not None and held.num_rows:
+            yield held
 
-    return (pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b")
-            .mapInArrow(compare, "a bigint, b bigint"))
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets = ShingleSets(size)
+        for table in cells(batches):
+            ids, cell = table["set_id"].to_numpy(), table["cell"].to_numpy()
+            found, of, before = [], [], 0
+            for run in runs(table.combine_chunks().to_batches()[0], "text"):
+                shingle, text = sets(*text_bytes(run.column("text")))
+                order = np.argsort(text, kind="stable")
+                found.append(shingle[order])
+                of.append(text[order] + before)
+                before += run.num_rows
+            found, of = np.concatenate(found), np.concatenate(of)
+            n = np.bincount(of, minlength=len(ids))
+            first = np.concatenate([[0], np.cumsum(n)])
+            starts = np.flatnonzero(np.diff(cell, prepend=cell[0] - 1))
+            links: list[tuple[np.ndarray, np.ndarray]] = []
+            for begin, end in zip(starts, [*starts[1:], len(ids)]):
+                label = components(found[first[begin]:first[end]], of[first[begin]:first[end]] - begin, n[begin:end], percent)
+                moved = np.flatnonzero(label != np.arange(end - begin))
+                links.append((ids[begin + moved], ids[begin + label[moved]]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*links)], ["a", "b"])
+
+    return rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "a bigint, b bigint")
+
+
+def components(shingle: np.ndarray, of: np.ndarray, n: np.ndarray, percent: int) -> np.ndarray:
+    """For each set, the first one that similar pairs connect it with."""
+    codes, known = pd.factorize(shingle)
+    often = np.bincount(codes, minlength=len(known)) > 1
+    column = (np.cumsum(often) - 1)[codes]
+    both, shared = often[codes], np.zeros((len(n), len(n)), np.float32)
+    for begin in range(0, int(often.sum()), 4096):
+        part = both & (column >= begin) & (column < begin + 4096)
+        held = np.zeros((len(n), 4096), np.float32)
+        held[of[part], column[part] - begin] = 1
+        shared += held @ held.T
+    similar = 100 * shared >= percent * (n[:, None] + n - shared)
+    np.fill_diagonal(similar, True)
+    label = np.arange(len(n))
+    while True:
+        new = np.where(similar, label, len(n)).min(axis=1)
+        new = new[new]
+        if (new == label).all():
+            return label
+        label = new
 
 
 def similar_documents(documents: DataFrame, id: str = "doc_id", text: str = "text", size: int = 5,
@@ -173,21 +219,24 @@ def similar_documents(documents: DataFrame, id: str = "doc_id", text: str = "tex
     bodies = staged(texts.select("digest", "text").join(wanted, "digest")
                     .groupBy("set_id").agg(F.first("text").alias("text")), "candidate-texts")
 
-    original = F.struct((F.col("most") / F.col("n")).alias("share"), F.col("set_id"), F.col("n"), F.col("most"))
-    leaders = met.groupBy("shingle").agg(F.max(original).alias("leader"))
-    close = f"least(most, other_most) * {1 + similarity!r} >= {similarity!r} * (n + other_n) - 1e-6"
-    starts = (met.join(leaders, "shingle").filter("set_id != leader.set_id")
-              .select("set_id", "n", "most", F.col("leader.set_id").alias("b"), F.col("leader.n").alias("other_n"),
-                      F.col("leader.most").alias("other_most"))
-              .filter(close).groupBy("set_id", "b").agg(F.count("*").alias("votes"))
-              .groupBy("set_id").agg(F.max_by("b", F.struct("votes", "b")).alias("b")))
-    starts = staged(starts.select(F.col("set_id").alias("a"), "b"), "first-pairs")
-    links = staged(linked(starts, bodies, size, similarity), "links")
-
-    rest = separate_pairs(met, connected_components(links), close, similarity)
-    done = starts.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = staged(linked(rest.join(done, ["a", "b"], "left_anti"), bodies, size, similarity), "more-links")
-    labels = connected_components(links.union(more)).withColumnRenamed("node", "set_id")
+    # Sets that share a shingle have its leader in common, the most original of all sets with it.  Two similar
+    # sets share enough shingles that one leader has its part of them, so groups with fewer are left.
+    original = F.struct((F.col("most") / F.col("n")).alias("share"), F.col("set_id"))
+    leaders = met.groupBy("shingle").agg(F.max(original)["set_id"].alias("leader"))
+    asked = F.greatest(F.lit(1), F.floor(spare("n", similarity) * similarity / CHANCE))
+    groups = (met.join(leaders, "shingle").groupBy("set_id", "leader").agg(F.count("*").alias("votes"), F.first(asked).alias("asked"))
+              .groupBy("set_id").agg(F.collect_list(F.struct("leader", "votes", "asked")).alias("groups"))
+              .select("set_id", F.explode(F.filter("groups", lambda g: g["votes"] * F.size("groups") >= g["asked"])).alias("group"))
+              .select("set_id", "group.leader"))
+    groups = staged(groups, "groups")
+    blocks = groups.groupBy("leader").agg(F.count("*").alias("sets")).filter("sets > 1").select(
+        "leader", F.ceil(F.col("sets") / BLOCK).cast("int").alias("blocks"))
+    # Every two blocks of a group meet in one cell.
+    cells = (groups.join(blocks, "leader").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("set_id", F.xxhash64("leader", F.least("block", "other"), F.greatest("block", "other")).alias("cell")))
+    links = staged(linked_in_cells(cells.join(bodies, "set_id"), size, similarity), "links")
+    labels = connected_components(links).withColumnRenamed("node", "set_id")
     placed = rows.select("id", "n", "set_id").join(labels, "set_id", "left").withColumn(
         "label", F.coalesce("label", "set_id"))
     least = placed.filter("n > 0").groupBy("label").agg(F.min("id").alias("least"))
@@ -195,33 +244,6 @@ def similar_documents(documents: DataFrame, id: str = "doc_id", text: str = "tex
         F.col("id").alias(id), F.col("n").alias("n_shingles"), F.coalesce("least", "id").alias("component_id"))
 
 
-def separate_pairs(met: DataFrame, labels: DataFrame, close: str, similarity: float) -> DataFrame:
-    """Pairs (a < b) of sets in different components with enough shared prefix shingles.
-
-    Within a shingle, the sets of the largest component meet only the others, never one another.
-    """
-    placed = (met.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
-              .withColumn("label", F.coalesce("label", "set_id")))
-    groups = placed.groupBy("shingle", "label").agg(F.count("*").alias("sets"))
-    mixed = (groups.groupBy("shingle").agg(F.count("*").alias("labels"), F.max_by("label", "sets").alias("main"))
-             .filter("labels > 1").select("shingle", "main"))
-    sides = staged(placed.join(mixed, "shingle").select(
-        "shingle", "set_id", "label", "n", "most", "position", "matches", (F.col("label") == F.col("main")).alias("is_main")),
-        "sides")
-    other = sides.filter("NOT is_main").select(
-        "shingle", *(F.col(c).alias(f"other_{c}") for c in ("set_id", "label", "n", "most", "position", "matches")))
-    # A prefix that asks for k matches is k - 1 longer than the shortest one; of two documents the
-    # smaller k holds, and only shingles count that both have within the prefix of that length.
-    asked = F.least("matches", "other_matches")
-    within = ((F.col("position") - spare("n", similarity) < asked)
-              & (F.col("other_position") - spare("other_n", similarity) < asked))
-    return (sides.join(other, "shingle")
-            .filter("label != other_label AND (is_main OR set_id < other_set_id)").filter(close).filter(within)
-            .groupBy(F.least("set_id", "other_set_id").alias("a"), F.greatest("set_id", "other_set_id").alias("b"))
-            .agg(F.count("*").alias("found"), F.first(asked).alias("asked"))
-            .filter("found >= asked").select("a", "b"))
-
-
 def spare(n: str, similarity: float) -> Column:
     """How many of n shingles a similar document may lack."""
     return F.col(n) - F.ceil(similarity * F.col(n) - 1e-9)
