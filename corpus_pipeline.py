@@ -17,9 +17,14 @@ from tidemark.llm.secret_scan import redact_secrets
 from tidemark.llm.staging import staged
 
 
+def measured(docs: DataFrame) -> DataFrame:
+    """Bring the length of changed texts up to date."""
+    return docs.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that many documents of a source share, and documents that fail the quality rules."""
-    return apply_quality_rules(docs)
+    return measured(apply_quality_rules(docs))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +41,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by a mark; every document stays."""
-    return redact_secrets(docs)
+    return measured(redact_secrets(docs))
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
