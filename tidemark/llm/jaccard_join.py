@@ -29,7 +29,7 @@ from .words import WHITE_SPACE, SegmentHash, Words, byte_values, map_texts, mix,
 #: The list steers the cost alone: every order gives the same links.
 FREQUENT = 1 << 18
 #: A prefix is lengthened by a shingle for every so many that it has, as each may meet others by chance,
-CHANCE = 8
+CHANCE = 4
 #: and by one, two or three when its frequent shingles stand in so many texts together.
 COSTS = np.array([100, 1000, 10_000])
 #: Sets of a group that are compared with one another, or with as many others, in one step.
@@ -219,14 +219,20 @@ def similar_documents(documents: DataFrame, id: str = "doc_id", text: str = "tex
     bodies = staged(texts.select("digest", "text").join(wanted, "digest")
                     .groupBy("set_id").agg(F.first("text").alias("text")), "candidate-texts")
 
-    # Sets that share a shingle have its leader in common, the most original of all sets with it.  Two similar
-    # sets share enough shingles that one leader has its part of them, so groups with fewer are left.
+    # Sets that share a shingle have its leader in common, the most original of all sets with it.  A set leaves its
+    # smallest groups while they hold less than half of the shingles that a similar set shares with it: what
+    # two similar sets leave is then less than they share, and at least one group keeps both.
     original = F.struct((F.col("most") / F.col("n")).alias("share"), F.col("set_id"))
     leaders = met.groupBy("shingle").agg(F.max(original)["set_id"].alias("leader"))
     asked = F.greatest(F.lit(1), F.floor(spare("n", similarity) * similarity / CHANCE))
+
+    def upto(i: Column) -> Column:
+        return F.aggregate(F.slice("groups", 1, i + 1), F.lit(0).cast("bigint"), lambda s, g: s + g["votes"])
+
     groups = (met.join(leaders, "shingle").groupBy("set_id", "leader").agg(F.count("*").alias("votes"), F.first(asked).alias("asked"))
-              .groupBy("set_id").agg(F.collect_list(F.struct("leader", "votes", "asked")).alias("groups"))
-              .select("set_id", F.explode(F.filter("groups", lambda g: g["votes"] * F.size("groups") >= g["asked"])).alias("group"))
+              .groupBy("set_id").agg(F.collect_list(F.struct("votes", "leader", "asked")).alias("groups"))
+              .select("set_id", F.array_sort("groups").alias("groups"))
+              .select("set_id", F.explode(F.filter("groups", lambda g, i: 2 * upto(i) >= g["asked"])).alias("group"))
               .select("set_id", "group.leader"))
     groups = staged(groups, "groups")
     blocks = groups.groupBy("leader").agg(F.count("*").alias("sets")).filter("sets > 1").select(
