@@ -36,7 +36,7 @@ def _parse(argv: list[str]) -> argparse.Namespace:
     sync.add_argument("--allowlist", nargs="*", default=[],
                       help="table=col1,col2,... tables copied with approved columns only")
     sync.add_argument("--splits", type=int, default=None, help="JDBC key-range splits per table")
-    sync.add_argument("--parallel", type=int, default=4, help="tables landed at once")
+    sync.add_argument("--parallel", type=int, default=1, help="tables landed at once; 1 stops at the first failure")
     return parser.parse_args(argv)
 
 

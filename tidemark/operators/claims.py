@@ -81,34 +81,32 @@ def transition_counts(status_log: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("transitions"), F.count_distinct("claim_id").alias("claims"))
 
 
-def organization_closure(organizations: DataFrame, max_depth: int = 64) -> DataFrame:
+def organization_closure(organizations: DataFrame) -> DataFrame:
     """``(organization_id, ancestor_id, distance)`` for every organisation and ancestor.
 
-    Built by repeated joins, one level per step, until no path grows; a path
-    longer than ``max_depth`` (or than the number of organisations) means the
-    hierarchy has a cycle, which is an error.  A parent id that names no
+    Each step doubles the distance covered: known ancestors are extended by
+    the ancestor twice as far up as in the step before, so a hierarchy of any
+    depth takes few steps.  A path longer than the number of organisations
+    runs in a cycle, which is an error.  A parent id that names no
     organisation makes the organisation a root.
     """
-    orgs = organizations.select(F.col("id").alias("organization_id"), "parent_id")
+    orgs = organizations.select(F.col("id").alias("organization_id"), "parent_id").dropDuplicates(["organization_id"])
     known = orgs.select(F.col("organization_id").alias("parent_id"))
-    edges = (orgs.join(known, "parent_id", "left_semi")
-             .select(F.col("organization_id").alias("_via"), F.col("parent_id").alias("_up")))
+    jump = (orgs.join(known, "parent_id", "left_semi")
+            .select(F.col("organization_id").alias("_from"), F.col("parent_id").alias("_to"))).checkpoint()
     closure = orgs.select("organization_id", F.col("organization_id").alias("ancestor_id"),
                           F.lit(0).alias("distance"))
-    frontier = closure
-    total = orgs.count()
-    limit = min(max_depth, max(total, 1))
-    for step in range(1, limit + 2):
-        frontier = (frontier.join(edges, F.col("ancestor_id") == F.col("_via"))
-                    .select("organization_id", F.col("_up").alias("ancestor_id"),
-                            F.lit(step).alias("distance")))
-        frontier = frontier.checkpoint() if step % 8 == 0 else frontier
-        if frontier.isEmpty():
-            return closure
-        if step > limit:
+    total, reach = orgs.count(), 1
+    while not jump.isEmpty():
+        if reach > total:
             raise ValueError("the organisation hierarchy has a cycle")
-        closure = closure.unionByName(frontier)
-    raise ValueError("the organisation hierarchy has a cycle")
+        further = closure.join(jump, F.col("ancestor_id") == F.col("_from")).select(
+            "organization_id", F.col("_to").alias("ancestor_id"), (F.col("distance") + reach).alias("distance"))
+        closure = closure.unionByName(further).checkpoint()
+        again = jump.select(F.col("_from").alias("_to"), F.col("_to").alias("_end"))
+        jump = jump.join(again, "_to").select("_from", F.col("_end").alias("_to")).checkpoint()
+        reach *= 2
+    return closure
 
 
 def hierarchy_rollup(organizations: DataFrame, claims: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import normalize_email, normalize_phone
+from tidemark.operators.components import connected_components
 
 
 def duplicate_customers(customers: DataFrame) -> DataFrame:
@@ -47,33 +48,17 @@ def identity_links(customers: DataFrame) -> DataFrame:
             .where(F.col("token").isNotNull()))
 
 
-def identity_clusters(customers: DataFrame, max_rounds: int = 50) -> DataFrame:
+def identity_clusters(customers: DataFrame) -> DataFrame:
     """Connected groups of customers sharing an e-mail or a phone, labelled by the smallest id.
 
-    Min-label propagation over the customer-token graph: every round, each
-    token takes the smallest label among its customers and each customer the
-    smallest label among its tokens.  Both steps are aggregations, so a token
-    shared by very many customers is reduced map-side instead of fanning out
-    pairs.  Labels are checkpointed each round to keep the plan short.
+    Each customer is linked to the smallest id with the same e-mail or phone, so a
+    token shared by very many customers gives one link each instead of all
+    pairs; chains of any length are followed.
     """
-    links = identity_links(customers).cache()
-    labels = customers.select("id", F.col("id").alias("label"))
-    for _ in range(max_rounds):
-        token_min = (links.join(labels, "id").groupBy("token")
-                     .agg(F.min("label").alias("_token_label")))
-        proposed = (links.join(token_min, "token").groupBy("id")
-                    .agg(F.min("_token_label").alias("_proposed")))
-        updated = (labels.join(proposed, "id", "left")
-                   .select("id", F.least("label", F.coalesce("_proposed", "label")).alias("label"),
-                           (F.col("_proposed") < F.col("label")).alias("_moved")))
-        updated = updated.checkpoint()
-        settled = updated.where("_moved").isEmpty()
-        labels = updated.select("id", "label")
-        if settled:
-            break
-    else:
-        raise RuntimeError("identity clusters did not converge")
-    links.unpersist()
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select("id", F.col("label").alias("cluster_id"),
-                                              "cluster_size")
+    links = identity_links(customers)
+    first = links.groupBy("token").agg(F.min("id").alias("b"))
+    nodes = connected_components(links.join(first, "token").select(F.col("id").alias("a"), "b"))
+    labels = (customers.select("id").join(nodes, F.col("id") == F.col("node"), "left")
+              .select("id", F.coalesce("label", "id").alias("label")))
+    sizes = labels.groupBy("label").agg(F.min("id").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "label").select("id", "cluster_id", "cluster_size")

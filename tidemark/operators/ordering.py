@@ -13,7 +13,6 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_BUCKETS = 10_000
 
 
 def one_row_per_id(df: DataFrame, key: str = "id") -> DataFrame:
@@ -29,10 +28,10 @@ def range_buckets(df: DataFrame, key: str, buckets: int, out: str = "_bucket",
     ``sample`` when given (e.g. the raw column before a de-duplication, which
     has the same distribution and needs no shuffle to read).
     """
-    buckets = max(1, min(buckets, MAX_BUCKETS))
+    buckets = max(1, buckets)
     probs = [i / buckets for i in range(1, buckets)]
     source = sample if sample is not None else df
-    cuts = sorted(set(source.approxQuantile(key, probs, 0.01))) if probs else []
+    cuts = sorted(set(source.approxQuantile(key, probs, 0.25 / buckets))) if probs else []
     splits = [-float("inf")] + [float(c) for c in cuts] + [float("inf")]
     keyed = df.withColumn("_bucket_key", F.col(key).cast("double"))
     if len(splits) < 3:

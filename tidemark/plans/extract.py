@@ -57,16 +57,17 @@ def extract_table(source: SourceDatabase, spec: TableSpec, landing_root: str, ru
 
 def extract_tables(source: SourceDatabase, specs: list[TableSpec], landing_root: str,
                    run_ts, stored: dict[str, dict] | None = None, run_id: str | None = None,
-                   bounded: bool = True, parallel: int = 4) -> list[ManifestEntry]:
+                   bounded: bool = True, parallel: int = 1) -> list[ManifestEntry]:
     """Land every table of ``specs`` and return the run's manifest entries, in spec order.
 
     ``stored`` maps each log to its stored watermark text (``raw``).  A log
     whose delta is empty lands nothing and gets no entry.  With ``bounded``
     a delta stops at ``run_ts``, so rows committed during the run are read
-    by the next run instead of twice.  Up to ``parallel`` tables are landed
-    at once (small tables would otherwise leave the cluster idle); the first
-    failure cancels the tables not yet started and is raised, and no entry
-    of the run is returned, so nothing of it gets loaded.
+    by the next run instead of twice.  Tables are landed in order and the
+    first failure stops the run, leaving later tables untouched.  ``parallel``
+    lands several at once where that guarantee isn't needed; a failure then
+    cancels the tables not yet started.  No entry of a failed run is returned,
+    so nothing of it gets loaded.
     """
     from concurrent.futures import ThreadPoolExecutor
 

@@ -12,8 +12,6 @@ from tidemark.plans.sync import SyncLayout
 from tidemark.sinks.warehouse import Warehouse
 from tidemark.state.manifests import ManifestStore
 
-MAX_BATCHES = 100_000
-
 
 def batches_to_replay(manifests: ManifestStore, table: str) -> list[dict]:
     """The deltas that make up a log target, one per batch id, in order.
@@ -28,10 +26,7 @@ def batches_to_replay(manifests: ManifestStore, table: str) -> list[dict]:
     latest = (entries.groupBy("batch_id")
               .agg(F.max_by(F.struct("mark", "run_ts", "path", "row_count"), "run_ts").alias("b"))
               .select("batch_id", "b.*"))
-    rows = [r.asDict() for r in latest.orderBy(F.col("mark").asc_nulls_first())
-            .limit(MAX_BATCHES + 1).collect()]
-    if len(rows) > MAX_BATCHES:
-        raise ValueError("too many batches to replay at once")
+    rows = [r.asDict() for r in latest.orderBy(F.col("mark").asc_nulls_first()).collect()]
     if not rows:
         raise FileNotFoundError(f"no landed deltas of {table} are recorded")
     previous_end = None

@@ -68,10 +68,10 @@ class SyncLayout:
 def sync_database(spark: SparkSession, source: SourceDatabase, specs: list[TableSpec],
                   layout: SyncLayout, run_ts, seed_watermarks: DataFrame | None = None,
                   bounded: bool = True, fail_before_watermark: set[str] | None = None,
-                  parallel: int = 4) -> DataFrame:
+                  parallel: int = 1) -> DataFrame:
     """Sync every table of ``specs`` once and return the run's stored manifest.
 
-    Tables are landed (up to ``parallel`` at once), the manifest is stored,
+    Tables are landed in order (or up to ``parallel`` at once), the manifest is stored,
     targets are loaded one by one in manifest order (the first failure stops
     the load, leaving later targets untouched), and finally the watermarks of
     the loaded logs are recorded in one write.  ``fail_before_watermark``
@@ -132,7 +132,9 @@ def unfinished_runs(spark: SparkSession, layout: SyncLayout, logs: list[str] | N
     if logs is not None:
         manifest = manifest.where(F.col("table_name").isin(logs))
     versions = (store or layout.watermark_store(spark)).versions()
-    recorded = versions.select(
-        "table_name", parse_watermark(F.col("watermark")).alias("run_ts")).distinct()
-    return manifest.join(recorded, ["table_name", "run_ts"], "left_anti").select(
+    recorded = versions.groupBy("table_name").agg(
+        F.max(parse_watermark(F.col("watermark"))).alias("_recorded"))
+    # A later watermark covers the batch as well: the run was resumed.
+    return manifest.join(recorded, "table_name", "left").where(
+        F.col("_recorded").isNull() | (F.col("_recorded") < F.col("run_ts"))).select(
         "run_id", "run_ts", "table_name", "batch_id", "path")

@@ -8,10 +8,6 @@ from pyspark.sql import types as T
 
 from tidemark import fs
 
-# Log rows may commit up to three days behind the newest row; state for
-# duplicate detection is kept a day longer than that.
-LATE_ROW_ALLOWANCE = "4 days"
-
 
 def _read(spark: SparkSession, source_dir: str, schema: T.StructType,
           max_files_per_trigger: int | None) -> DataFrame:
@@ -68,17 +64,14 @@ def read_partials(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def _partial_sums(spark, source_dir, schema, output_dir, checkpoint_dir, prepare, keys, aggs,
                   max_files_per_trigger, available_now):
-    """De-duplicate by id within the late-row allowance, then write per-epoch partial sums.
+    """De-duplicate by id, then write per-epoch partial sums.
 
-    Copies of a row share its cursor, so they meet in the de-duplication
-    state however far apart they arrive; rows later than the allowance are
-    dropped.  Each epoch's sums are written under the epoch id, so a replay
+    Every id ever seen is kept in the state store, so files may arrive in any
+    order and copies at any distance: no row is late.  Each epoch's sums are written under the epoch id, so a replay
     after a failure replaces them; the result is the sum over epochs.
     """
     stream = prepare(_read(spark, source_dir, schema, max_files_per_trigger))
-    deduped = (stream.withColumn("_event_time", F.col("created_at").cast("timestamp"))
-               .withWatermark("_event_time", LATE_ROW_ALLOWANCE)
-               .dropDuplicatesWithinWatermark(["id"]))
+    deduped = stream.dropDuplicates(["id"])
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         partial = batch.groupBy(*keys).agg(*aggs)
