@@ -64,7 +64,7 @@ def repeated_passages(documents: DataFrame, id: str = "doc_id", text: str = "tex
     """Passages of at least ``least_words`` words that stand in documents with different ids.
 
     One row per document and passage: ``id``, ``start`` and ``end`` (code points, end exclusive; up to a chunk
-    short at both ends), ``n_words``, ``first_id`` (the smallest id with its first chunk) and ``removable``
+    short at both ends), ``n_words``, ``first_id`` (the smallest id with a part of it) and ``removable``
     (the passage also stands in a document with a smaller id).  Documents without repeats give no row, nor do
     null and empty texts.  Rows with one id count as one document.  Chunks are told apart by 64-bit digests.
     """
@@ -78,7 +78,7 @@ def repeated_passages(documents: DataFrame, id: str = "doc_id", text: str = "tex
     runs = found.select("id", F.posexplode("found").alias("place", "chunk")).groupBy(
         "id", (F.col("chunk.number") - F.col("place")).alias("run"))
     return (runs.agg(F.min("chunk.start").alias("start"), F.max("chunk.end").alias("end"),
-                     F.sum("chunk.words").alias("n_words"), F.min_by("chunk.first_id", "chunk.number").alias("first_id"))
+                     F.sum("chunk.words").alias("n_words"), F.min("chunk.first_id").alias("first_id"))
             .filter(F.col("n_words") >= least_words)
             .select(F.col("id").alias(id), "start", "end", "n_words", "first_id",
                     (F.col("first_id") < F.col("id")).alias("removable")))

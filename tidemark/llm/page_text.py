@@ -22,6 +22,8 @@ from .layouts import MAIN, made_up_pages
 from .words import NOT_ALPHANUMERIC, SegmentHash, Words, byte_values
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][A-Za-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+#: The slash of an element that closes itself, not the end of an attribute without quotes.
+CLOSED = re.compile(r"(?:^|[\s\"'])/$")
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
@@ -57,7 +59,7 @@ def page_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         if not name:
             continue
         if name in SKIPPED and not ends:
-            skip = None if rest.endswith("/") else name
+            skip = None if CLOSED.search(rest) else name
             continue
         if name not in INLINE:
             close()
@@ -68,7 +70,7 @@ def page_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
                 if path[k][0] == name:
                     del path[k:]
                     break
-        elif name not in VOID and not rest.endswith("/"):
+        elif name not in VOID and not CLOSED.search(rest):
             if name in ("p", "li", "tr", "td", "th", "dt", "dd", "option"):  # a new one ends an open one
                 for k in range(len(path) - 1, -1, -1):
                     if path[k][0] == name:
