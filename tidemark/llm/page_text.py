@@ -111,11 +111,11 @@ class BlockVectors:
         place = (words.hashes % np.uint64(WORD_DIMS)).astype(np.int64)
         sign = 1.0 - 2.0 * (words.hashes >> np.uint64(63))
         hashed = np.bincount(words.text * WORD_DIMS + place, sign, len(blocks) * WORD_DIMS).reshape(-1, WORD_DIMS)
-        n = np.maximum(words.counts, 1)
+        hashed /= np.maximum(2 * np.linalg.norm(hashed, axis=1, keepdims=True), 1)
         size = np.maximum(np.diff(offsets), 1)
-        counts = np.stack([np.log1p(words.counts) / 4, np.minimum(1, [b[2] for b in blocks] / size), words.counts / size * 4,
+        counts = np.stack([np.log1p(np.minimum(words.counts, 300)) / 4, np.minimum(1, [b[2] for b in blocks] / size), words.counts / size * 4,
                            np.ones(len(blocks))], 1)
-        return np.concatenate([[self.path(b[0]) for b in blocks], hashed / n[:, None] ** 0.5 / 4, counts], 1).astype(np.float32)
+        return np.concatenate([[self.path(b[0]) for b in blocks], hashed, counts], 1).astype(np.float32)
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
