@@ -81,7 +81,7 @@ def frequent_shingles(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarr
 
 def prefixes(texts: DataFrame, size: int, similarity: float) -> DataFrame:
     """For each text: ``n`` shingles, ``set_id`` (a hash of the set; null if empty), ``matches`` (shared
-    shingles to ask for) and the ``prefix``: shingles with their positions in the global order."""
+    shingles to ask for) and the ``prefix``: its first shingles in the global order."""
     known, times = frequent_shingles(texts, size)
 
     def measures():
@@ -112,16 +112,13 @@ def prefixes(texts: DataFrame, size: int, similarity: float) -> DataFrame:
             matches = np.clip(1 + spare // CHANCE + np.searchsorted(COSTS, cost, "right"), 1, np.maximum(least, 1))
             chosen = position < (spare + matches)[text]
             ends = np.searchsorted(text[chosen], np.arange(count + 1)).astype(np.int32)
-            prefix = pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(
-                [pa.array(found[chosen].view(np.int64)), pa.array(position[chosen].astype(np.int32))],
-                ["shingle", "position"]))
+            prefix = pa.ListArray.from_arrays(pa.array(ends), pa.array(found[chosen].view(np.int64)))
             return [pa.array(n.astype(np.int64)), pa.array(whole.view(np.int64), mask=~full),
                     pa.array(matches.astype(np.int32)), prefix]
 
         return measure
 
-    return map_texts(texts, measures, "n bigint, set_id bigint, matches int, "
-                                      "prefix array<struct<shingle: bigint, position: int>>")
+    return map_texts(texts, measures, "n bigint, set_id bigint, matches int, prefix array<bigint>")
 
 
 def linked_in_cells(rows: DataFrame, size: int, similarity: float) -> DataFrame:
@@ -200,24 +197,27 @@ def similar_documents(documents: DataFrame, id: str = "doc_id", text: str = "tex
     (null, empty, blank) is linked with nothing.  Rows with equal texts are in one component.
     Sets are told apart by 64-bit hashes.
     """
-    texts = documents.select(F.col(id).alias("id"), F.xxhash64(text).alias("digest"), F.col(text).alias("text"))
+    texts = documents.select(F.col(id).alias("id"), F.xxhash64(id, text).alias("row"), F.col(text).alias("text"))
     rows = staged(prefixes(texts, size, similarity), "prefixes")
     sets = (rows.filter("n > 0").groupBy("set_id")
             .agg(F.first("n").alias("n"), F.first("matches").alias("matches"), F.first("prefix").alias("prefix"),
-                 F.min("digest").alias("digest")))
-    postings = sets.select("set_id", F.inline("prefix"))
-    shared = postings.groupBy("shingle").agg(F.count("*").alias("sets")).filter("sets > 1").select("shingle")
+                 F.min("row").alias("row")))
+    postings = sets.select("set_id", F.posexplode("prefix").alias("position", "shingle"))
+    # Counted over all texts: partial results merge copies without a shuffle of whole prefixes.
+    shared = (rows.select("set_id", F.explode("prefix").alias("shingle")).groupBy("shingle")
+              .agg(F.min("set_id").alias("one"), F.max("set_id").alias("other")).filter("one < other").select("shingle"))
     # Shingles before the first shared one are in no other set.  A similar set is at least ``similarity``
     # times as large, so it asks for no fewer matches than the filter does.
     met = staged(postings.join(shared, "shingle").groupBy("set_id").agg(
         F.collect_list(F.struct("shingle", "position")).alias("met"), F.min("position").alias("start"))
-        .join(sets.select("set_id", "n", "matches", "digest"), "set_id")
+        .join(sets.select("set_id", "n", "matches", "row"), "set_id")
         .withColumn("most", F.col("n") - F.col("start"))
         .filter(F.size("met") >= F.floor(spare("n", similarity) * similarity / CHANCE)), "shared-shingles")
-    wanted = met.select("set_id", "digest")
+    wanted = met.select("set_id", "row")
     met = met.select("set_id", "n", "matches", "most", F.inline("met"))
-    bodies = staged(texts.select("digest", "text").join(wanted, "digest")
-                    .groupBy("set_id").agg(F.first("text").alias("text")), "candidate-texts")
+    # One text of each set.  Grouping by the key of the join as well spares a second shuffle of the texts.
+    bodies = staged(texts.select("row", "text").join(wanted, "row").groupBy("row", "set_id")
+                    .agg(F.first("text").alias("text")).select("set_id", "text"), "candidate-texts")
 
     # Sets that share a shingle have its leader in common, the most original of all sets with it.  A set leaves its
     # smallest groups while they hold less than half of the shingles that a similar set shares with it: what
