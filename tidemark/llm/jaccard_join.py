@@ -13,6 +13,7 @@ blocks are compared in one step that returns only as many links as connect their
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -121,8 +122,19 @@ def prefixes(texts: DataFrame, size: int, similarity: float) -> DataFrame:
     return map_texts(texts, measures, "n bigint, set_id bigint, matches int, prefix array<bigint>")
 
 
+def packed(texts: DataFrame) -> DataFrame:
+    """Compress the column ``text``: whole texts are most of what the join shuffles."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bodies = pa.array([zlib.compress(text.as_buffer(), 1) for text in batch.column("text")], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("row"), bodies], ["row", "text"])
+
+    return texts.filter("text IS NOT NULL").select("row", "text").mapInArrow(pack, "row bigint, text binary")
+
+
 def linked_in_cells(rows: DataFrame, size: int, similarity: float) -> DataFrame:
-    """Links (a, b) that connect, within each ``cell``, all sets (``set_id``, ``text``) that similar pairs connect.
+    """Links (a, b) that connect, within each ``cell``, all sets (``set_id``, packed ``text``) that similar pairs connect.
 
     All sets of a cell are compared in full with matrix products; a cell gives fewer links than it has sets.
     """
@@ -147,7 +159,8 @@ def linked_in_cells(rows: DataFrame, size: int, similarity: float) -> DataFrame:
             ids, cell = table["set_id"].to_numpy(), table["cell"].to_numpy()
             found, of, before = [], [], 0
             for run in runs(table.combine_chunks().to_batches()[0], "text"):
-                shingle, text = sets(*text_bytes(run.column("text")))
+                texts = pa.array([zlib.decompress(text.as_buffer()) for text in run.column("text")], pa.binary())
+                shingle, text = sets(*text_bytes(texts))
                 order = np.argsort(text, kind="stable")
                 found.append(shingle[order])
                 of.append(text[order] + before)
@@ -216,7 +229,7 @@ def similar_documents(documents: DataFrame, id: str = "doc_id", text: str = "tex
     wanted = met.select("set_id", "row")
     met = met.select("set_id", "n", "matches", "most", F.inline("met"))
     # One text of each set.  Grouping by the key of the join as well spares a second shuffle of the texts.
-    bodies = staged(texts.select("row", "text").join(wanted, "row").groupBy("row", "set_id")
+    bodies = staged(packed(texts).join(wanted, "row").groupBy("row", "set_id")
                     .agg(F.first("text").alias("text")).select("set_id", "text"), "candidate-texts")
 
     # Sets that share a shingle have its leader in common, the most original of all sets with it.  A set leaves its
