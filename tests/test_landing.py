@@ -7,6 +7,8 @@ from decimal import Decimal
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark import fs
@@ -36,6 +38,16 @@ def test_same_day_landing_replaces_and_types_survive(spark, work):
     assert everything.count() == 3
 
 
+def test_failed_second_landing_keeps_the_first(spark, work):
+    df = spark.createDataFrame(ROWS, SCHEMA)
+    first = land_batch(df, work, "t", "2024-01-15 01:00:00")
+    failing = df.withColumn("id", F.when(F.col("id") == 2, F.raise_error("source went away")).otherwise(F.col("id")).cast("bigint"))
+    with pytest.raises(Exception, match="source went away"):
+        land_batch(failing, work, "t", "2024-01-15 02:00:00")
+    assert spark.read.parquet(first.path).count() == 2
+    assert read_snapshot_asof(spark, f"{work}/raw/t", "2024-01-15").count() == 2
+
+
 def test_empty_batch_still_lands_its_schema(spark, work):
     batch = land_batch(spark.createDataFrame([], SCHEMA), work, "t", "2024-01-15")
     assert batch.row_count == 0
@@ -148,8 +160,11 @@ def test_compaction_interrupted_between_moves_is_recovered(spark, work):
     df = spark.range(100).selectExpr("id")
     batch = land_batch(df.repartition(5), work, "t", "2024-01-15")
     report = compact_folder(spark, batch.path, 1 << 30, remove_replaced=False)
+    # Working folders beside the date folder are no dates and no rows of the table.
+    whole = spark.read.parquet(f"{work}/raw/t")
+    assert whole.count() == 100 and dict(whole.dtypes)["ingest_date"] == "date"
     # Simulate a stop after the old files were moved aside: the folder is gone.
-    os.rename(batch.path, batch.path + ".compacting-lost")
+    os.rename(batch.path, f"{work}/raw/t/_compacting-lost")
     restored_from = recover_compaction(spark, batch.path)
     assert restored_from.endswith(report["replaced"])
     assert sorted(spark.read.parquet(batch.path).collect()) == sorted(df.collect())

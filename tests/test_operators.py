@@ -261,3 +261,18 @@ def test_synced_target_has_the_source_fingerprint(spark, data_dir):
     source = spark.read.parquet(f"{folder}/tbl_claim.parquet")
     assert quality.table_fingerprint("t", target).first() == \
         quality.table_fingerprint("t", source).first()
+
+
+def test_a_value_swapped_between_rows_counts_as_two_changes(spark):
+    schema = "id bigint, amount decimal(12,2), note string"
+    source = spark.createDataFrame([(1, Decimal("1.10"), "a"), (2, Decimal("2.20"), None), (2, Decimal("2.20"), None),
+                                    (3, Decimal("3.30"), "c")], schema)
+    swapped = spark.createDataFrame([(1, Decimal("3.30"), "a"), (2, Decimal("2.20"), None), (2, Decimal("2.20"), None),
+                                     (3, Decimal("1.10"), "c")], schema)
+
+    def changed(landed):
+        return {r["column_name"]: r["changed"] for r in quality.type_fidelity("t", source, landed).collect()}
+
+    assert changed(source) == {"id": 0, "amount": 0, "note": 0}
+    assert changed(swapped) == {"id": 0, "amount": 2, "note": 0}
+    assert changed(source.filter("id < 3")) == {"id": 1, "amount": 1, "note": 1}

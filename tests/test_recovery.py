@@ -37,7 +37,7 @@ def test_failed_load_then_rerun(spark, work, monkeypatch):
     specs = [TableSpec("things"), TableSpec("events", "incremental")]
     original_append = warehouse_module.Warehouse.append
 
-    def broken_append(self, table, df, batch_id):
+    def broken_append(*args):
         raise OSError("storage unavailable")
 
     monkeypatch.setattr(warehouse_module.Warehouse, "append", broken_append)

@@ -1,11 +1,15 @@
 """Replace, append and keyed inserts into warehouse tables."""
 
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark.plans.load import load_manifest
+from tidemark.sinks.landing import land_batch
 from tidemark.sinks.warehouse import SchemaMismatch, Warehouse
+from tidemark.state.manifests import ManifestEntry
 
 SCHEMA = "id bigint, customer_id bigint, amount decimal(12,2), status string, note string"
 SNAPSHOT_A = [(1, 9007199254740993, Decimal("100.10"), "open", None),
@@ -66,6 +70,33 @@ def test_append_keeps_duplicates_and_a_retry_replaces_its_batch(spark, work):
     assert warehouse.count("log") == 5
 
 
+def test_failed_reload_keeps_the_batch(spark, work):
+    warehouse = Warehouse(spark, work)
+    rows = spark.createDataFrame(SNAPSHOT_B, SCHEMA)
+    warehouse.append("log", rows, "a")
+    failing = rows.withColumn("note", F.when(F.col("id") == 3, F.raise_error("source went away").cast("string"))
+                              .otherwise(F.col("note")))
+    with pytest.raises(Exception, match="source went away"):
+        warehouse.append("log", failing, "a")
+    assert warehouse.count("log") == 3
+    warehouse.append("log", rows.limit(1), "a")
+    assert warehouse.count("log") == 1
+
+
+def test_loading_a_manifest_again_writes_nothing(spark, work):
+    rows, run = spark.createDataFrame(SNAPSHOT_B, SCHEMA), datetime(2024, 1, 15)
+    warehouse = Warehouse(spark, f"{work}/warehouse")
+    entries = []
+    for position, (name, batch_id) in enumerate([("t", None), ("log", "from_start")]):
+        landed = land_batch(rows, work, name, run, "r1" if batch_id else None)
+        entries.append(ManifestEntry(run_id="r1", run_ts=run, position=position, table_name=name,
+                                     mode="incremental" if batch_id else "full", path=landed.path,
+                                     incremental=batch_id is not None, batch_id=batch_id, mark=None, row_count=3))
+    assert all(load_manifest(spark, entries, warehouse))
+    assert load_manifest(spark, entries, warehouse) == [None, None]
+    assert warehouse.count("t") == warehouse.count("log") == 3
+
+
 def test_insert_new_keys_is_idempotent(spark, work):
     warehouse = Warehouse(spark, work)
     first = spark.createDataFrame(SNAPSHOT_A, SCHEMA)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,28 +88,36 @@ def _typed_text(column: str, data_type: T.DataType):
     return F.concat(F.lit(data_type.simpleString() + ":"), value.cast("string"))
 
 
-def type_fidelity(name: str, source: DataFrame, landed: DataFrame) -> DataFrame:
-    """Per column: source and landed types, values that changed, and bigints above 2^53.
+def _numbered_hashes(df: DataFrame, key: str, columns: list[str], side: str) -> DataFrame:
+    """One 64-bit hash per value; rows with an equal key are told apart by a number.
 
-    Each column's values are compared as multisets of typed text, one shuffle
-    per table: a value changes when it is missing from the landed column (or
-    its type changed), so a correct round trip gives zero everywhere.
+    They are numbered in the order of their hashes, so identical copies meet their counterparts.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    hashes = [F.when(F.col(f"`{c}`").isNotNull(), F.xxhash64(_typed_text(c, types[c]))).alias(f"{side}{i}")
+              if c in types else F.lit(None).cast("bigint").alias(f"{side}{i}") for i, c in enumerate(columns)]
+    order = [f"{side}{i}" for i in range(len(columns))]
+    return (df.select(F.col(f"`{key}`").alias("_key"), *hashes)
+            .withColumn("_copy", F.row_number().over(Window.partitionBy("_key").orderBy(*order)))
+            .withColumn(f"{side}_there", F.lit(True)))
+
+
+def type_fidelity(name: str, source: DataFrame, landed: DataFrame, key: str = "id") -> DataFrame:
+    """Per column: source and landed types, rows whose value changed, and bigints above 2^53.
+
+    Rows are matched on ``key``, so a value that moved to another row counts as changed.  Only hashes of
+    the values (tagged with their types) are shuffled.  A row that one side lacks counts in every column.
     """
     landed_types = {f.name: f.dataType for f in landed.schema.fields}
-    entries = []
-    for fld in source.schema.fields:
-        entries.append(F.struct(F.lit(fld.name).alias("c"),
-                                _typed_text(fld.name, fld.dataType).alias("v"),
-                                F.lit(1).alias("s")))
-    src = source.select(F.explode(F.array(*entries)).alias("e"))
-    tentries = [F.struct(F.lit(f.name).alias("c"), _typed_text(f.name, f.dataType).alias("v"),
-                         F.lit(-1).alias("s")) for f in landed.schema.fields]
-    lnd = landed.select(F.explode(F.array(*tentries)).alias("e"))
-    counted = (src.unionByName(lnd).groupBy(F.col("e.c").alias("column_name"),
-                                            F.col("e.v").alias("_v"))
-               .agg(F.sum("e.s").alias("_diff"))
-               .groupBy("column_name")
-               .agg(F.sum(F.greatest(F.col("_diff"), F.lit(0))).alias("changed")))
+    columns = source.columns
+    both = _numbered_hashes(source, key, columns, "s").join(
+        _numbered_hashes(landed, key, columns, "l"), ["_key", "_copy"], "full")
+    lacking = F.col("s_there").isNull() | F.col("l_there").isNull()
+    changed = both.agg(*[F.count_if(lacking | ~F.col(f"s{i}").eqNullSafe(F.col(f"l{i}"))).alias(f"c{i}")
+                         for i in range(len(columns))])
+    counted = changed.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").alias("changed")) for i, c in enumerate(columns)]))
+        .alias("c")).select("c.*")
     limit = 1 << 53
     big = source.agg(*[
         F.sum((F.abs(F.col(f"`{f.name}`").cast("decimal(20,0)")) > limit).cast("long"))

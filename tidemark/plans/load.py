@@ -4,24 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from tidemark import fs
 from tidemark.sinks.warehouse import Warehouse
 from tidemark.state.manifests import ManifestEntry
 
 
-def load_entry(spark: SparkSession, entry: ManifestEntry, warehouse: Warehouse) -> str:
-    """Replace a snapshot's target, or append a delta under its batch id."""
+def load_entry(spark: SparkSession, entry: ManifestEntry, warehouse: Warehouse) -> str | None:
+    """Replace a snapshot's target, or append a delta under its batch id.
+
+    Returns the folder written, or ``None`` when the target already holds this landing of the batch.
+    """
+    landed_ms = fs.modification_time(spark, f"{entry.path}/_SUCCESS")
+    load_id = f"{entry.run_id}-{landed_ms}"
+    if warehouse.loaded(entry.table_name, load_id, entry.batch_id if entry.incremental else None):
+        return None
     df = spark.read.parquet(entry.path)
     if entry.incremental:
-        return warehouse.append(entry.table_name, df, entry.batch_id)
-    return warehouse.replace(entry.table_name, df)
+        return warehouse.append(entry.table_name, df, entry.batch_id, load_id)
+    return warehouse.replace(entry.table_name, df, load_id)
 
 
 def load_manifest(spark: SparkSession, entries: list[ManifestEntry], warehouse: Warehouse,
-                  after_each=None) -> list[str]:
+                  after_each=None) -> list[str | None]:
     """Load entries in manifest order; the first failure stops the load.
 
-    Appends are keyed by the entry's batch id, so loading the same manifest
-    twice leaves the targets as after the first load.
+    Loading the same manifest twice writes nothing the second time.
     """
     loaded = []
     for entry in sorted(entries, key=lambda e: (e.run_ts, e.position)):

@@ -36,17 +36,41 @@ def land_batch(df: DataFrame, root: str, table: str, run_ts, run_id: str | None
 
     The row count is observed while the files are written, so it is exactly
     what landed, without a second query of the source.  An empty batch
-    still writes a readable file carrying the schema.
+    still writes a readable file carrying the schema.  A batch landed before
+    in the same folder stays until the new one is complete.
     """
     path = landing_path(root, table, run_ts, run_id)
     if sort_within:
         df = df.sortWithinPartitions(F.col(sort_within).asc_nulls_first())
     observation = Observation(f"land_{uuid.uuid4().hex[:8]}")
-    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    spark, token = df.sparkSession, uuid.uuid4().hex[:12]
+    again = fs.exists(spark, path)
+    written = _beside(path, "landing", token) if again else path
+    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(written)
     rows = int(observation.get.get("rows", 0))
+    if again:
+        fs.delete(spark, _swap(spark, written, path, token), recursive=True)
     return LandedBatch(table, path, rows, date_text(run_ts), run_id)
 
 
+def _beside(folder: str, use: str, token: str) -> str:
+    """A working folder next to ``folder``; Spark's readers skip names that start with ``_``."""
+    parent, name = folder.rstrip("/").rsplit("/", 1)
+    return f"{parent}/_{use}-{name.replace('=', '-')}-{token}"
+
+
+def _swap(spark: SparkSession, new: str, folder: str, token: str) -> str:
+    """Move ``new`` into the place of ``folder``; returns where the old files are now."""
+    replaced = _beside(folder, "replaced", token)
+    fs.rename(spark, folder, replaced)
+    try:
+        fs.rename(spark, new, folder)
+    except Exception:
+        fs.rename(spark, replaced, folder)
+        raise
+    return replaced
+
+
 def stamp_run(df: DataFrame, run_ts, table: str, landing_root: str) -> DataFrame:
     """Add lineage columns: run time in whole seconds, UTC landing date, table, path."""
     run = whole_seconds(run_ts)
@@ -76,8 +100,7 @@ def compact_folder(spark: SparkSession, folder: str, target_bytes: int,
     total = sum(f.length for f in before)
     files = max(1, math.ceil(total / max(1, target_bytes)))
     token = uuid.uuid4().hex[:12]
-    staging = f"{folder}.compacting-{token}"
-    replaced = f"{folder}.replaced-{token}"
+    staging = _beside(folder, "compacting", token)
     original = spark.read.parquet(folder)
     expected = original.count()
     observation = Observation(f"compact_{token}")
@@ -86,12 +109,7 @@ def compact_folder(spark: SparkSession, folder: str, target_bytes: int,
     written = int(observation.get.get("rows", 0))
     if written != expected:
         raise RuntimeError(f"compaction wrote {written} rows, expected {expected}")
-    fs.rename(spark, folder, replaced)
-    try:
-        fs.rename(spark, staging, folder)
-    except Exception:
-        fs.rename(spark, replaced, folder)
-        raise
+    replaced = _swap(spark, staging, folder, token)
     if remove_replaced:
         fs.delete(spark, replaced, recursive=True)
     return {"folder": folder, "files_before": len(before),
@@ -100,17 +118,17 @@ def compact_folder(spark: SparkSession, folder: str, target_bytes: int,
 
 
 def recover_compaction(spark: SparkSession, folder: str) -> str | None:
-    """Put a folder back if a compaction stopped between its two moves.
+    """Put a folder back if a compaction or a second landing stopped between its two moves.
 
     A crash after the old files were moved aside but before the new ones
-    were moved in leaves ``<folder>.replaced-<token>`` and no ``<folder>``;
+    were moved in leaves ``_replaced-<folder>-<token>`` and no ``<folder>``;
     the old files are moved back (the compacted copy is left for a rerun).
     Returns the folder restored from, or ``None`` when nothing was missing.
     """
     folder = folder.rstrip("/")
     if fs.exists(spark, folder):
         return None
-    leftovers = sorted(fs.glob(spark, f"{folder}.replaced-*"))
+    leftovers = sorted(fs.glob(spark, _beside(folder, "replaced", "*")))
     if not leftovers:
         return None
     fs.rename(spark, leftovers[-1], folder)

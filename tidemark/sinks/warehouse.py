@@ -5,15 +5,17 @@
   Spark has committed it (its ``_SUCCESS`` marker exists), so a load that
   fails midway leaves the previous contents in place, and readers never see a
   mix.  The version also carries the new schema.
-* An appended table is a set of batches, ``<root>/<table>/batch_id=<b>/``.
-  A batch is written whole under its id; writing the same id again (a
-  retried load) replaces that batch instead of adding it twice.  Appends are
-  refused when the batch's columns or types differ from the table's.
+* An appended table is a set of batches, ``<root>/<table>/batch_id=<b>@<n>/``.
+  Writing the same id again (a retried load) writes folder ``n + 1`` beside
+  the current one, which stays current until Spark has committed the new one.
+  Appends are refused when the batch's columns or types differ from the table's.
+* Either name may end in ``@<load id>``, which tells what was loaded.
 """
 
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +23,18 @@ from pyspark.sql import types as T
 
 from tidemark import fs
 
-_VERSION = re.compile(r"^v=(\d+)$")
-_BATCH = re.compile(r"^batch_id=(.+)$")
+_VERSION = re.compile(r"^v=(\d+)(?:@.+)?$")
+_BATCH = re.compile(r"^batch_id=([^@]+)(?:@(\d+)(?:@.+)?)?$")
+_SAFE_ID = re.compile(r"^[A-Za-z0-9_.:-]+$")
+
+
+@dataclass(frozen=True)
+class BatchFolder:
+    batch_id: str
+    number: int
+    path: str
+    committed: bool
+    modified_ms: int
 
 
 class SchemaMismatch(ValueError):
@@ -45,6 +57,14 @@ def schema_changes(target: T.StructType | None, batch: T.StructType) -> list[tup
     return rows
 
 
+def _suffix(load_id: str | None) -> str:
+    if load_id is None:
+        return ""
+    if not _SAFE_ID.match(load_id):
+        raise ValueError(f"unsafe load id {load_id!r}")
+    return f"@{load_id}"
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -69,11 +89,22 @@ class Warehouse:
                 found.append((int(match.group(1)), entry.path, name in committed))
         return sorted(found)
 
-    def _batches(self, table: str) -> list[str]:
+    def _batch_folders(self, table: str) -> list[BatchFolder]:
+        """Every folder of every batch, unfinished ones included."""
         committed = self._committed(table, "batch_id=")
-        return [e.path for e in fs.list_dir(self.spark, self.table_dir(table))
-                if e.is_dir and _BATCH.match(e.path.rstrip("/").rsplit("/", 1)[-1])
-                and e.path.rstrip("/").rsplit("/", 1)[-1] in committed]
+        found = []
+        for entry in fs.list_dir(self.spark, self.table_dir(table)):
+            name = entry.path.rstrip("/").rsplit("/", 1)[-1]
+            match = _BATCH.match(name)
+            if entry.is_dir and match:
+                found.append(BatchFolder(match.group(1), int(match.group(2) or 0), entry.path,
+                                         name in committed, entry.modification_time_ms))
+        return found
+
+    def _batches(self, table: str) -> dict[str, BatchFolder]:
+        """The current folder of each batch: the newest that Spark has committed."""
+        done = [f for f in self._batch_folders(table) if f.committed]
+        return {f.batch_id: f for f in sorted(done, key=lambda f: f.number)}
 
     def current_version(self, table: str) -> str | None:
         committed = [path for _, path, done in self._versions(table) if done]
@@ -94,12 +125,10 @@ class Warehouse:
         version = self.current_version(table)
         if version:
             return self.spark.read.parquet(version)
-        batches = [b for b in self._batches(table)
-                   if exclude_batch is None or not b.rstrip("/").endswith(f"/batch_id={exclude_batch}")]
+        batches = [b.path for b in self._batches(table).values() if b.batch_id != exclude_batch]
         if not batches:
             raise FileNotFoundError(f"warehouse table {table} does not exist")
-        df = self.spark.read.option("basePath", self.table_dir(table)).parquet(*batches)
-        return df.drop("batch_id")
+        return self.spark.read.parquet(*batches)
 
     def schema(self, table: str) -> T.StructType | None:
         """The table's schema, read from one folder's footers (its newest version or batch)."""
@@ -109,20 +138,20 @@ class Warehouse:
         batches = self._batches(table)
         if not batches:
             return None
-        newest = max(batches, key=lambda p: fs.modification_time(self.spark, p))
-        return self.spark.read.parquet(newest).schema
+        newest = max(batches.values(), key=lambda b: b.modified_ms)
+        return self.spark.read.parquet(newest.path).schema
 
-    def replace(self, table: str, df: DataFrame) -> str:
+    def replace(self, table: str, df: DataFrame, load_id: str | None = None) -> str:
         """Make ``df`` the table's contents and schema; earlier versions stay readable."""
         if self._batches(table):
             raise ValueError(f"{table} is an appended table; it cannot be replaced")
         versions = self._versions(table)
         number = versions[-1][0] + 1 if versions else 1
-        path = f"{self.table_dir(table)}/v={number:08d}"
+        path = f"{self.table_dir(table)}/v={number:08d}{_suffix(load_id)}"
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def append(self, table: str, df: DataFrame, batch_id: str) -> str:
+    def append(self, table: str, df: DataFrame, batch_id: str, load_id: str | None = None) -> str:
         """Add ``df`` as batch ``batch_id`` after checking it has the table's schema."""
         if self.current_version(table):
             raise ValueError(f"{table} is a replaced table; it cannot be appended to")
@@ -132,10 +161,11 @@ class Warehouse:
             order_differs = [f.name for f in target.fields] != [f.name for f in df.schema.fields]
             if differences or order_differs:
                 raise SchemaMismatch(f"append to {table} refused: {differences or 'column order'}")
-        if not re.match(r"^[A-Za-z0-9_.:-]+$", batch_id):
+        if not _SAFE_ID.match(batch_id):
             raise ValueError(f"unsafe batch id {batch_id!r}")
-        path = f"{self.table_dir(table)}/batch_id={batch_id}"
-        df.write.mode("overwrite").parquet(path)
+        number = 1 + max((f.number for f in self._batch_folders(table) if f.batch_id == batch_id), default=0)
+        path = f"{self.table_dir(table)}/batch_id={batch_id}@{number:08d}{_suffix(load_id)}"
+        df.write.mode("errorifexists").parquet(path)
         return path
 
     def insert_new_keys(self, table: str, df: DataFrame, batch_id: str, key: str = "id") -> str:
@@ -149,9 +179,7 @@ class Warehouse:
         older row groups instead of reading the whole history.
         """
         rows = df.dropDuplicates([key])
-        others = [b for b in self._batches(table)
-                  if not b.rstrip("/").endswith(f"/batch_id={batch_id}")]
-        if others:
+        if set(self._batches(table)) - {batch_id}:
             lowest = df.agg(F.min(key)).first()[0]
             existing = self.read(table, exclude_batch=batch_id).select(key)
             if lowest is not None:
@@ -159,17 +187,14 @@ class Warehouse:
             rows = rows.join(existing, key, "left_anti").select(*df.columns)
         return self.append(table, rows, batch_id)
 
-    def has_batch(self, table: str, batch_id: str) -> bool:
-        return fs.is_committed(self.spark, f"{self.table_dir(table)}/batch_id={batch_id}")
+    def loaded(self, table: str, load_id: str, batch_id: str | None = None) -> bool:
+        """True when the table's current contents, or those of one batch, were written under ``load_id``."""
+        if batch_id is None:
+            path = self.current_version(table)
+        else:
+            batch = self._batches(table).get(batch_id)
+            path = batch.path if batch else None
+        return path is not None and path.rstrip("/").endswith(f"@{load_id}")
 
     def count(self, table: str) -> int:
         return self.read(table).count()
-
-
-def literal_batch_id(*parts: str) -> str:
-    """A batch id built from run identifiers, safe as a folder name."""
-    return "_".join(re.sub(r"[^A-Za-z0-9]", "", p) for p in parts if p)
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema).where(F.lit(False))

@@ -89,10 +89,11 @@ def read_landed_range(spark: SparkSession, table_root: str, first_day, last_day,
 def read_snapshot_asof(spark: SparkSession, table_root: str, as_of) -> DataFrame:
     """The latest snapshot landed on or before ``as_of``, with its ``ingest_date``.
 
-    Snapshots of different dates are never mixed; before the first snapshot
+    Snapshots of different dates are never mixed and unfinished ones are passed over; before the first snapshot
     the result is empty (with the table's schema).
     """
-    dates = landed_dates(spark, table_root)
+    complete = {path.rsplit("/", 2)[-2] for path in fs.glob(spark, f"{table_root.rstrip('/')}/ingest_date=*/_SUCCESS")}
+    dates = [d for d in landed_dates(spark, table_root) if f"ingest_date={d.isoformat()}" in complete]
     if not dates:
         raise FileNotFoundError(f"nothing landed under {table_root}")
     cutoff = as_utc_naive(as_of).date()
