@@ -76,6 +76,17 @@ def test_shared_lines_are_removed_and_copies_keep_theirs(spark):
     assert all(texts[r[0]] == r[1] for r in rows if r[2] == "b")
 
 
+def test_lines_of_many_documents_are_removed_beside_many_near_copies(spark):
+    """However many documents share a line, few different words and a crowd of copies don't hide it."""
+    same = prose(1, 200)
+    rows = [(k, f"{prose(k + 100, 80)}\nShared line of this host", "a", 0, "") for k in range(600)]
+    rows += [(1000 + k, f"{same} changed{k}\nLine of one text\nShared line of this host", "a", 0, "") for k in range(1500)]
+    texts = {r.doc_id: r.text for r in apply_quality_rules(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert len(texts) == len(rows)
+    assert not any("Shared line" in t for t in texts.values())
+    assert all("Line of one text" in texts[1000 + k] for k in range(1500))
+
+
 @pytest.mark.parametrize("size, percent", [(3, 90), (5, 80)])
 def test_similar_documents(documents, rows, size, percent):
     def shingles(text):

@@ -6,9 +6,9 @@ documents that hold each are counted per host, lines above the limits are
 removed, and a document that keeps too little of itself is rejected.
 
 Copies of one document must not make its own lines look like boilerplate.
-Each document therefore carries a gist, the smallest hash of its words, which
-nearly all copies of a text share.  A line counts as shared when its documents
-have many different gists, and not much fewer gists than different texts.
+Near copies therefore count as one document.  Each text carries a few sketches,
+each made of several min-hashes of its three-word windows: near copies have at
+least one sketch in common, while texts that share only some lines have none.
 """
 
 from __future__ import annotations
@@ -25,16 +25,18 @@ from .staging import content_key, staged
 from .words import WHITE_SPACE, SegmentHash, Words, byte_values, count_in, map_texts, mix, shingles
 
 SYMBOLS = b"#*$%&|<>"
+#: Sketches of each text, and min-hashes in each: texts that share 95% of their windows differ in all
+#: sketches once in 6,000 cases, texts that share half of them agree in one once in 30.
+SKETCHES, MIN_HASHES = 8, 8
 MEASURES = """n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint,
-    n_repeat_words bigint, gist bigint, lines array<struct<line: bigint, number: int, words: int>>"""
+    n_repeat_words bigint, sketches array<bigint>, lines array<struct<line: bigint, number: int, words: int>>"""
 
 
 @dataclass(frozen=True)
 class LineLimits:
     """When a line is boilerplate and when a document is rejected.
 
-    ``documents``: distinct documents of one host that may share a line.
-    ``spread``: least share of different gists among the different texts with the line.
+    ``documents``: distinct documents of one host that may share a line; near copies are one document.
     ``line_words``: shorter lines are never removed.
     ``share_left``, ``words_left``: a document that keeps less is depleted.
     ``min_words``, ``max_repeated``: least words of a document, and the largest share of its words
@@ -42,7 +44,6 @@ class LineLimits:
     """
 
     documents: int = 10
-    spread: float = 0.5
     line_words: int = 3
     share_left: float = 0.3
     words_left: int = 20
@@ -77,10 +78,8 @@ def line_measures():
             covered[again + k] = True
 
         known = hasher(data, words.starts, folded)
-        gist = np.zeros(n, np.uint64)
-        some = words.counts > 0
-        if some.any():
-            gist[some] = np.minimum.reduceat(mix(known), words.bounds[:-1][some])
+        words.hashes = known
+        sketched = sketches(*shingles(words, 3), words)
         # A line is hashed by its words, so white space and case don't matter.
         normal = hasher(known, first[filled])
         breaks = np.flatnonzero(data == 0x0A)
@@ -92,29 +91,50 @@ def line_measures():
                  pa.array(in_line[filled].astype(np.int32))], ["line", "number", "words"]))
         counts = [words.counts, letters, count_in(np.flatnonzero(is_symbol[data]), offsets),
                   np.bincount(text[seen], minlength=n), np.bincount(words.text[covered], minlength=n)]
-        return [*(pa.array(x.astype(np.int64)) for x in counts), pa.array(gist.view(np.int64)), listed]
+        return [*(pa.array(x.astype(np.int64)) for x in counts), sketched, listed]
 
     return measure
 
 
+def sketches(windows: np.ndarray, at: np.ndarray, words: Words) -> pa.Array:
+    """The sketches of each text; none for a text without windows."""
+    bounds = np.searchsorted(at, words.bounds)
+    some = np.diff(bounds) > 0
+    found = np.zeros((int(some.sum()), SKETCHES), np.uint64)
+    if len(found):
+        factors = mix(np.arange(1, SKETCHES * MIN_HASHES + 1, dtype=np.uint64)) | np.uint64(1)
+        for k, factor in enumerate(factors):
+            sketch = found[:, k % SKETCHES]
+            sketch[:] = mix(sketch + np.minimum.reduceat(windows * factor, bounds[:-1][some]) + np.uint64(k))
+    ends = np.concatenate([[0], np.cumsum(some) * SKETCHES]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(found.reshape(-1).view(np.int64)))
+
+
 def repeated(hashes: np.ndarray, text: np.ndarray, keep) -> np.ndarray:
     """Which hashes occur again in the same text (``keep`` as in pandas' ``duplicated``)."""
     return pd.Series(mix(hashes + mix(text.astype(np.uint64)))).duplicated(keep=keep).to_numpy()
 
 
+def near_copies(measured: DataFrame) -> DataFrame:
+    """For each text (``digest``) that shares a sketch with another one: the ``original`` it counts as."""
+    texts = measured.select("digest", F.explode("sketches").alias("sketch"))
+    firsts = (texts.groupBy("sketch").agg(F.min("digest").alias("first"), F.max("digest").alias("last"))
+              .filter("first != last").select("sketch", "first"))
+    return texts.join(firsts, "sketch").groupBy("digest").agg(F.min("first").alias("original"))
+
+
 def shared_lines(measured: DataFrame, limits: LineLimits) -> DataFrame:
     """Slots (hashes of host and line) of the lines above the limits."""
-    texts = (line_rows(measured).filter(F.col("words") >= limits.line_words)
-             .select("slot", "gist", "digest").distinct())
-    return (texts.groupBy("slot", "gist").agg(F.count("*").alias("texts"))
-            .groupBy("slot").agg(F.count("*").alias("gists"), F.sum("texts").alias("texts"))
-            .filter((F.col("gists") > limits.documents) & (F.col("gists") >= limits.spread * F.col("texts")))
+    counted = measured.join(near_copies(measured), "digest", "left").withColumn(
+        "digest", F.coalesce("original", "digest"))
+    return (line_rows(counted).filter(F.col("words") >= limits.line_words).select("slot", "digest").distinct()
+            .groupBy("slot").agg(F.count("*").alias("documents")).filter(F.col("documents") > limits.documents)
             .select("slot"))
 
 
 def line_rows(measured: DataFrame) -> DataFrame:
-    return (measured.select("key", "host", "gist", "digest", F.inline("lines"))
-            .select("key", "gist", "digest", "number", "words", F.xxhash64("host", "line").alias("slot")))
+    return (measured.select("key", "host", "digest", F.inline("lines"))
+            .select("key", "digest", "number", "words", F.xxhash64("host", "line").alias("slot")))
 
 
 def quality_rules(documents: DataFrame, id: str = "doc_id", host: str = "source", text: str = "text",
