@@ -129,6 +129,12 @@ def test_page_text(spark):
     assert got[1] == "News & more\n\nFirst part goes on.\n\nSecond." and got[2] == got[3] == ""
 
 
+def test_scripts_end_at_their_own_end_tag():
+    page = ("<p>One</p><script>for(var i=0;i<n;i++){f('<!--');}</script><p>Two</p><STYLE>a<b{}</Style >"
+            "<p>Three</p><script>if(a<b)g();</scripts></script><p>Four</p><script>x<y")
+    assert [text for _, text, _ in page_blocks(page)] == ["One", "Two", "Three", "Four"]
+
+
 def test_secrets(spark):
     assert required_words(RULES[0].pattern) == {"password", "passwd", "secret", "token", "apikey", "api_key"}
     assert required_words(r"(?:ab)?[0-9]+x") == set()

@@ -30,13 +30,25 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements without text of the page: everything up to their end tag is skipped.
 SKIPPED = frozenset("script style noscript template title textarea select svg iframe object".split())
+END_TAGS = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.I) for name in SKIPPED}
 PATH_DIMS, WORD_DIMS, COUNTS, HIDDEN = 48, 16, 4, 16
 SIZE = PATH_DIMS + WORD_DIMS + COUNTS
 
 
+def tags(page: str) -> Iterator[tuple[re.Match, int]]:
+    """Each tag or comment, and where the page goes on: after a skipped element, whose content isn't read as tags."""
+    at = 0
+    while tag := TOKEN.search(page, at):
+        at, name = tag.end(), (tag[2] or "").lower()
+        if name in SKIPPED and not tag[1] and not CLOSED.search(tag[3]):
+            end = END_TAGS[name].search(page, at)
+            at = end.end() if end else len(page)
+        yield tag, at
+
+
 def page_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
     """(tag path, text, characters inside links) of each block with text, in page order."""
-    blocks, path, pieces, links, at, skip = [], [], [], 0, 0, None
+    blocks, path, pieces, links, at = [], [], [], 0, 0
 
     def close() -> None:
         nonlocal links
@@ -46,20 +58,14 @@ def page_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         pieces.clear()
         links = 0
 
-    for tag in TOKEN.finditer(page):
-        if skip is None and tag.start() > at:
+    for tag, after in tags(page):
+        if tag.start() > at:
             piece = page[at:tag.start()]
             pieces.append(html.unescape(piece) if "&" in piece else piece)
             links += len(piece) if any(names[0] == "a" for names in path[-4:]) else 0
-        at = tag.end()
+        at = after
         ends, name, rest = tag[1], (tag[2] or "").lower(), tag[3]
-        if skip is not None:
-            skip = None if ends and name == skip else skip
-            continue
-        if not name:
-            continue
-        if name in SKIPPED and not ends:
-            skip = None if CLOSED.search(rest) else name
+        if not name or (name in SKIPPED and not ends):
             continue
         if name not in INLINE:
             close()
@@ -80,7 +86,7 @@ def page_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
                         break
             found = " ".join(filter(None, (x for m in NAMES.finditer(rest) for x in m.groups()))) if "=" in rest else ""
             path.append((name, *re.findall(r"[a-z]+|\*main", found.lower())))
-    if skip is None and at < len(page):
+    if at < len(page):
         pieces.append(html.unescape(page[at:]))
     close()
     return blocks
