@@ -200,7 +200,9 @@ def test_failure_model_holds_up_on_held_out_payments(spark, data_dir):
     payments = spark.read.parquet(f"{folder}/tbl_payments.parquet")
     log = spark.read.parquet(f"{folder}/tbl_payment_log.parquet")
     _, scored, auc = train_failure_model(payments, log)
-    rows = scored.select("label", "prediction", "p_failed").collect()
+    assert scored.count() == payments.join(log, payments["id"] == log["payment_id"], "left_semi").count()
+    rows = scored.where("held_out AND label IS NOT NULL").select("label", "prediction", "p_failed").collect()
+    assert 0.15 < len(rows) / scored.count() < 0.25
     accuracy = sum(r["label"] == r["prediction"] for r in rows) / len(rows)
     base_rate = sum(r["label"] for r in rows) / len(rows)
     # These payments carry little signal; the model must at least match the majority class.

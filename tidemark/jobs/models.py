@@ -18,7 +18,7 @@ def volume_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payment_failure_model(spark: SparkSession, root: str) -> DataFrame:
-    """Held-out payments scored by a classifier of "ends failed"; the AUC is logged."""
+    """Every payment with a gateway event scored by a classifier of "ends failed"; the held-out AUC is logged."""
     _, scored, auc = ops.train_failure_model(table(spark, root, "tbl_payments"),
                                              table(spark, root, "tbl_payment_log"))
     log.info("payment failure model: held-out AUC %.3f", auc)

@@ -78,9 +78,9 @@ def volume_anomalies(logs: dict[str, DataFrame]) -> DataFrame:
 
 
 def payment_features(payments: DataFrame, payment_log: DataFrame) -> DataFrame:
-    """One row per payment with a gateway event: features and ``label`` (ends failed)."""
+    """One row per payment: features and ``label`` (ends failed; null without a dated gateway event)."""
     last = latest_event(payment_log).select("payment_id", "event")
-    return (payments.join(last, payments["id"] == last["payment_id"])
+    return (payments.join(last, payments["id"] == last["payment_id"], "left")
             .select("id",
                     F.coalesce(F.col("method"), F.lit("unknown")).alias("method"),
                     F.col("amount").cast("double").alias("amount"),
@@ -96,18 +96,19 @@ def _currency_by_payment(payment_log: DataFrame) -> DataFrame:
 
 def train_failure_model(payments: DataFrame, payment_log: DataFrame, test_share: float = 0.2,
                         seed: int = 7):
-    """Fit a logistic regression for "ends failed"; returns (model, held-out predictions, AUC).
+    """Fit a logistic regression for "ends failed"; returns (model, predictions, AUC).
 
     Payments are split into training and held-out sets by a hash of their id,
-    so the split is repeatable and independent of partitioning.
+    so the split is repeatable and independent of partitioning.  Every payment with a
+    gateway event is scored; ``held_out`` marks those the model has not seen, and the AUC is theirs.
     """
     data = (payment_features(payments, payment_log)
-            .join(_currency_by_payment(payment_log), F.col("id") == F.col("payment_id"), "left")
+            .join(_currency_by_payment(payment_log), F.col("id") == F.col("payment_id"))
             .drop("payment_id")
             .withColumn("currency", F.coalesce("currency", F.lit("unknown"))))
     bucket = F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(1000)) / 1000.0
-    train = data.where(bucket >= test_share)
-    test = data.where(bucket < test_share)
+    data = data.withColumn("held_out", bucket < test_share)
+    train = data.where(~F.col("held_out") & F.col("label").isNotNull())
     stages = [
         StringIndexer(inputCols=["method", "currency"], outputCols=["method_i", "currency_i"],
                       handleInvalid="keep"),
@@ -118,7 +119,7 @@ def train_failure_model(payments: DataFrame, payment_log: DataFrame, test_share:
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50),
     ]
     model = Pipeline(stages=stages).fit(train)
-    features = PipelineModel(stages=model.stages[:-1]).transform(test)
+    features = PipelineModel(stages=model.stages[:-1]).transform(data)
     classifier = model.stages[-1]
     # Score with the fitted coefficients as column expressions (JVM-side, no model object
     # shipped to the executors).
@@ -127,11 +128,11 @@ def train_failure_model(payments: DataFrame, payment_log: DataFrame, test_share:
                                     lambda x, w: x * w),
                          F.lit(float(classifier.intercept)), lambda acc, v: acc + v)
     scored = features.select(
-        "id", "method", "currency", "amount", "label",
+        "id", "method", "currency", "amount", "label", "held_out",
         (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).alias("p_failed")).withColumn(
         "prediction", (F.col("p_failed") >= 0.5).cast("double"))
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="p_failed").evaluate(
-        scored)
+        scored.where("held_out AND label IS NOT NULL"))
     return model, scored, auc
 
 
