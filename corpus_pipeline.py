@@ -14,7 +14,7 @@ from tidemark.llm.line_rules import apply_quality_rules
 from tidemark.llm.mixing import mixed_documents
 from tidemark.llm.positional_index import benchmark_hits
 from tidemark.llm.secret_scan import redact_secrets
-from tidemark.llm.staging import staged
+from tidemark.llm.staging import content_key, staged
 
 
 def measured(docs: DataFrame) -> DataFrame:
@@ -28,15 +28,23 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near copies."""
-    firsts = similar_documents(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep one document, that with the smallest id, of each group of near copies.
+
+    Different documents with one id, or without an id, are judged each by itself; a document without an id
+    is kept only if none of its near copies has one.  Rows that are equal in all columns are one document.
+    """
+    keyed = docs.withColumn("_key", content_key(*docs.columns))
+    ranked = keyed.select(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "_key").alias("_rank"), "text")
+    firsts = (similar_documents(ranked, id="_rank").filter("_rank._key = component_id._key")
+              .select("_rank._key").distinct())
+    return keyed.join(firsts, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold passages of the benchmark."""
-    found = benchmark_hits(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.filter(F.size("hits") > 0).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that hold passages of the benchmark, whatever their ids."""
+    keyed = docs.withColumn("_key", content_key(*docs.columns))
+    found = benchmark_hits(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id="_key")
+    return keyed.join(found.filter(F.size("hits") > 0).select("_key"), "_key", "left_anti").select(*docs.columns)
 
 
 def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidemark.llm.chunk_dedup import repeated_passages
 from tidemark.llm.jaccard_join import similar_documents
 from tidemark.llm.layouts import MAIN, made_up_pages
@@ -225,6 +226,20 @@ def test_repeated_passages(spark):
     assert all(dict(rows[:8])[r.doc_id][r.start:r.end] in f" {passage} " and r.first_id == 0 and r.removable == (r.doc_id > 0) for r in got)
 
 
+def test_pipeline_stages_with_null_and_repeated_ids(spark, work):
+    copy, leak = prose(1, 120), prose(2, 40)
+    rows = [(None, prose(10, 120)), (None, prose(11, 120)), (5, prose(12, 120)), (5, prose(13, 120)),
+            (7, copy), (3, copy), (None, copy), (None, f"{prose(14, 120)} {leak}"), (5, f"{prose(15, 120)} {leak}"), (None, None)]
+    docs = spark.createDataFrame([(k, t, "s", 0, "k") for k, t in rows], SCHEMA)
+    kept = corpus_pipeline.near_duplicates(spark, docs, work)
+    want = [row for row in rows if row not in [(7, copy), (None, copy)]]
+    assert collections.Counter((r.doc_id, r.text) for r in kept.collect()) == collections.Counter(want)
+    spark.createDataFrame([("a", leak)], "item_id string, text string").write.parquet(f"{work}/benchmark.parquet")
+    clean = corpus_pipeline.decontamination(spark, kept, work).collect()
+    assert collections.Counter((r.doc_id, r.text) for r in clean) == collections.Counter(
+        row for row in want if leak not in (row[1] or ""))
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     for result in (quality_rules(empty), similar_documents(empty), find_secrets(empty), mix_sources(empty), repeated_passages(empty),
