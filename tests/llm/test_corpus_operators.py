@@ -226,6 +226,23 @@ def test_repeated_passages(spark):
     assert all(dict(rows[:8])[r.doc_id][r.start:r.end] in f" {passage} " and r.first_id == 0 and r.removable == (r.doc_id > 0) for r in got)
 
 
+def test_the_first_copy_of_a_passage_stays(spark):
+    licence, text, unnamed = prose(1, 12), f"{prose(2, 80)} ", prose(5, 90)
+    copy = f"{text}{licence} {prose(3, 80)}"
+    rng = random.Random(0)
+    chinese = "".join(chr(rng.randint(0x4E00, 0x9FFF)) for _ in range(200))
+    rows = [(1, f"{prose(4, 50)} {licence} {prose(6, 50)}"), (5, copy), (9, copy), (20, chinese), (21, f"{prose(7, 30)} {chinese}"),
+            (None, unnamed), (None, unnamed), (None, copy)]
+    got = repeated_passages(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    removable = collections.Counter()
+    for r in got:
+        removable[r.doc_id, r.removable] += r.n_words
+    assert removable[5, True] == 0 and removable[5, False] > 120
+    assert removable[9, True] == len(copy.split()) and removable[9, False] == 0
+    assert removable[20, False] > 140 and removable[21, True] > 140
+    assert removable[None, True] == len(copy.split()) + 90 and removable[None, False] == 90
+
+
 def test_pipeline_stages_with_null_and_repeated_ids(spark, work):
     copy, leak = prose(1, 120), prose(2, 40)
     rows = [(None, prose(10, 120)), (None, prose(11, 120)), (5, prose(12, 120)), (5, prose(13, 120)),
