@@ -113,6 +113,16 @@ def test_personal_data(spark):
                    5: "card:0:19", 6: "", 7: ""}
 
 
+def test_numbers_beside_other_numbers(spark):
+    # Made-up numbers; the account number is the usual specimen.
+    texts = ["call 555-123-4567 3pm", "call 555-123-4567 555-987-6543", "ssn 123-45-6789 12", "account DE89 3704 0044 0532 0130 00 now",
+             "tel 01 23 45 67 89 12", "order 12345678 87654321"]
+    found = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+    got = dict(found.select("doc_id", F.col("_found.found")).collect())
+    assert got == {0: ["555-123-4567"], 1: ["555-123-4567", "555-987-6543"], 2: ["123-45-6789"], 3: ["DE89 3704 0044 0532 0130 00"],
+                   4: ["01 23 45 67 89"], 5: []}
+
+
 def test_block_labels_on_unseen_pages():
     vectors, pages, labels = BlockVectors(), [], []
     for page in made_up_pages(150, seed=5):
