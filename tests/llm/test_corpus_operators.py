@@ -253,6 +253,19 @@ def test_the_first_copy_of_a_passage_stays(spark):
     assert removable[None, True] == len(copy.split()) + 90 and removable[None, False] == 90
 
 
+def test_passages_of_texts_with_one_id_stay_apart(spark):
+    first, second = prose(1, 60), prose(4, 60)
+    rows = [(0, f"{first} {second}")]
+    for k in range(40, 80):
+        rows += [(k, f"{first} {k} {prose(200 + k, 90)}"), (k, f"{prose(100 + k, k)} {k} {second}")]
+    got = repeated_passages(spark.createDataFrame(rows, "doc_id int, text string")).filter("doc_id > 0").collect()
+    texts = collections.defaultdict(list)
+    for k, text in rows:
+        texts[k].append(text)
+    assert len(got) == 80
+    assert [r for r in got if not any(text[r.start:r.end].strip() in rows[0][1] for text in texts[r.doc_id] if r.end <= len(text))] == []
+
+
 def test_pipeline_stages_with_null_and_repeated_ids(spark, work):
     copy, leak = prose(1, 120), prose(2, 40)
     rows = [(None, prose(10, 120)), (None, prose(11, 120)), (5, prose(12, 120)), (5, prose(13, 120)),

@@ -1,8 +1,8 @@
 """Passages that several documents share, found by content-defined chunks.
 
 A gear hash rolls over the bytes of a text.  A chunk ends after white space, or after any character of a
-script that is written without spaces, where the hash has certain bits clear, so that ends depend on the last bytes alone: text inserted elsewhere shifts
-chunks without changing them.  Chunks with equal digests in different documents are repeats, and
+script that is written without spaces, where the hash has certain bits clear, so that ends depend on the
+last bytes alone: text inserted elsewhere shifts chunks without changing them.  Chunks with equal digests in different documents are repeats, and
 consecutive repeated chunks make up a passage.  The document with the smallest id keeps it.
 """
 
@@ -92,9 +92,12 @@ def repeated_passages(documents: DataFrame, id: str = "doc_id", text: str = "tex
     of its own, after those with ids.  Chunks are told apart by 64-bit digests.
     """
     unnamed = F.when(F.col(id).isNull(), F.xxhash64(text, F.monotonically_increasing_id()))
-    rows = documents.select(F.col(id).alias("id"), unnamed.alias("unnamed"), F.col(text).alias("text"))
+    # Different texts with one id number their chunks apart, so that no passage runs from one into the other.
+    first = F.shiftleft(F.hash(text).cast("bigint"), 32)
+    rows = documents.select(F.col(id).alias("id"), unnamed.alias("unnamed"), first.alias("first"), F.col(text).alias("text"))
     chunks = staged(map_texts(rows, chunk_measures, "chunks array<struct<digest: bigint, start: int, end: int, words: int>>"),
-                    "chunks").select("id", "unnamed", F.posexplode("chunks").alias("number", "chunk"))
+                    "chunks").select("id", "unnamed", "first", F.posexplode("chunks").alias("number", "chunk")).withColumn(
+                        "number", F.col("first") + F.col("number"))
     shared = (chunks.groupBy("chunk.digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"),
                                                  F.min("unnamed").alias("first_unnamed"), F.max("unnamed").alias("last_unnamed"))
               .filter("first_id != last_id OR first_unnamed != last_unnamed OR (first_id IS NOT NULL AND first_unnamed IS NOT NULL)")
