@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +17,21 @@ from .positional_index import benchmark_hits
 from .quality_model import score_quality
 from .secret_scan import find_secrets
 from .spans import counted, listed, of_kinds
+from .token_alignment import align_tokenizers
+from .token_files import read_token_files, write_token_files
 from .warc_zip import archive_pages, read_packages
+from .whitening import whiten
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{table}.parquet")
 
 
+def vocabulary(name: str) -> str:
+    """A tokenizer's file in the folder named by TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     return quality_rules(read(spark, root, "documents")).drop("key")
@@ -88,3 +98,23 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
     return extract_text(read(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def token_links(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document."""
+    return align_tokenizers(
+        read(spark, root, "documents"), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"),
+        groups=lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256))).withColumnRenamed("groups", "groups_sha256")
+
+
+def token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's token ids, as read back from freshly written files: where they start, how many, and a checksum."""
+    files = write_token_files(read(spark, root, "documents"), vocabulary("byte_bpe_50k.json"))
+    return read_token_files(files).select(
+        F.col("id").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the four main components of all embeddings."""
+    return whiten(read(spark, root, "embeddings"))
