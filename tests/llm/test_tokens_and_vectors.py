@@ -60,10 +60,10 @@ def plain_alignment(texts, byte_level, sentence_pieces):
 
 
 @pytest.mark.parametrize("frequent", [1 << 18, 5])
-def test_alignment_equals_a_plain_version_with_and_without_rare_pairs(documents, files, monkeypatch, frequent):
+def test_alignment_equals_a_plain_version_with_and_without_rare_links(documents, files, monkeypatch, frequent):
     from tidemark.llm import token_alignment
 
-    monkeypatch.setattr(token_alignment, "FREQUENT_PAIRS", frequent)
+    monkeypatch.setattr(token_alignment, "FREQUENT_LINKS", frequent)
     rows = documents.collect()
     got = align_tokenizers(documents, *files).collect()
     expected = plain_alignment([r.text for r in rows], *files)

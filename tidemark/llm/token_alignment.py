@@ -10,8 +10,8 @@ from collections.abc import Callable, Iterator, Sequence
 from itertools import accumulate, count
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,10 +19,8 @@ from .pieces import Pieces, byte_tokenizer
 from .staging import staged
 from .words import runs
 
-#: Counts of this many of the most frequent id pairs travel with the tasks; all others are joined.
-FREQUENT_PAIRS = 1 << 18
-#: Texts are worked on in runs of about this many bytes: the longer, the fewer pieces are encoded twice.
-RUN = 32 << 20
+#: Counts of this many of the most frequent links travel with the tasks; all others are joined.
+FREQUENT_LINKS = 1 << 18
 
 
 def align(a: Sequence[int], b: Sequence[int], a_sizes: Sequence[int], b_sizes: Sequence[int]) -> list[tuple]:
@@ -70,46 +68,28 @@ class AlignedPieces:
         self.encode_a = byte_tokenizer(byte_level, special=False)
         self.bytes_a, self.bytes_b = byte_level_bytes(byte_level), piece_bytes(model)
 
-    def __call__(self, texts: pa.Array) -> tuple[Pieces, list[list[tuple]], np.ndarray]:
-        """The pieces, the groups of each distinct one, and which texts both tokenizers give back whole."""
-        import pyarrow.compute as pc
-
+    def __call__(self, texts: pa.Array) -> list[pa.Array]:
+        """For each text its tokens of A and of B, groups, and linked ids (both in one number)."""
         full = pc.greater(pc.binary_length(texts), 0)
         pieces = Pieces(pc.if_else(full, pc.binary_join_element_wise("", texts, " "), ""))
-        groups, whole = [], np.ones(len(pieces.distinct), bool)
+        count = len(pieces.distinct)
+        whole, sizes, shown, links = np.ones(count, bool), np.zeros((2, count), np.int64), [], []
         for k, (piece, a, b) in enumerate(zip(pieces.distinct, self.encode_a(pieces.distinct), self.encode_b(pieces.distinct))):
             in_a, in_b = [self.bytes_a[x] for x in a], [self.bytes_b[x] for x in b]
             whole[k] = b"".join(in_a) == b"".join(in_b) == piece.encode()
-            groups.append(align(a, b, list(map(len, in_a)), list(map(len, in_b))) if whole[k] else [])
-        return pieces, groups, (pieces.sums(~whole) == 0) & (np.diff(pieces.bounds) > 0)
-
-
-def pairs_of(groups: list[list[tuple]]) -> list[list[int]]:
-    """The linked ids of each piece, both in one number."""
-    return [[a[-1] << 32 | b[-1] for a, b in found] for found in groups]
-
-
-def link_counts(documents: DataFrame, byte_level: str, sentence_pieces: str, text: str = "text") -> DataFrame:
-    """How often each two ids are linked in all texts: ``pair`` (a * 2^32 + b), ``n``, and whether no other id is
-    linked with this b more often (``best``)."""
-
-    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligned = AlignedPieces(byte_level, sentence_pieces)
-        for batch in batches:
-            for run in runs(batch, "text", RUN):
-                pieces, groups, whole = aligned(run.column("text").fill_null(""))
-                times = np.bincount(pieces.codes, np.repeat(whole, np.diff(pieces.bounds)), len(groups)).astype(np.int64)
-                pairs = pairs_of(groups)
-                n = np.repeat(times, np.fromiter(map(len, pairs), np.int64, len(pairs)))
-                found = pd.Series(n).groupby(np.fromiter((p for part in pairs for p in part), np.int64, len(n))).sum()
-                found = found[found > 0]
-                yield pa.RecordBatch.from_arrays([pa.array(found.index.to_numpy()), pa.array(found.to_numpy())], ["pair", "n"])
-
-    counts = staged(documents.select(F.col(text).alias("text")).mapInArrow(links, "pair bigint, n bigint")
-                    .groupBy("pair").agg(F.sum("n").alias("n")), "linked-ids")
-    counts = counts.withColumn("b", F.col("pair") % (1 << 32))
-    most = counts.groupBy("b").agg(F.max("n").alias("most"))
-    return staged(counts.join(most, "b").select("pair", "n", (F.col("n") == F.col("most")).alias("best")), "link-counts")
+            groups = align(a, b, list(map(len, in_a)), list(map(len, in_b)))
+            sizes[:, k] = len(a), len(b)
+            shown.append(";".join([f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups]))
+            links.append([x[-1] << 32 | y[-1] for x, y in groups])
+        # Texts that one of the tokenizers doesn't give back count as empty.
+        kept = pieces.sums(~whole) == 0
+        ids, ends = pieces.joined(links)
+        n = np.where(kept, np.diff(ends), 0)
+        groups = [";".join([shown[c] for c in pieces.codes[first:last]]) if ok else ""
+                  for first, last, ok in zip(pieces.bounds[:-1], pieces.bounds[1:], kept)]
+        offsets = np.concatenate([[0], np.cumsum(n)]).astype(np.int32)
+        return [*(pa.array(np.where(kept, pieces.sums(side), 0)) for side in sizes), pa.array(groups),
+                pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids[np.repeat(kept, np.diff(ends))]))]
 
 
 def align_tokenizers(documents: DataFrame, byte_level: str, sentence_pieces: str, id: str = "doc_id", text: str = "text",
@@ -122,54 +102,53 @@ def align_tokenizers(documents: DataFrame, byte_level: str, sentence_pieces: str
     the given function makes of them.  Both encode the text after one space.  Texts that are null, empty or not given
     back byte for byte by both tokenizers have no tokens.  Rows with equal ids or texts are counted each by itself.
     """
-    counts = link_counts(documents, byte_level, sentence_pieces, text)
-    # At most FREQUENT_PAIRS rows.
-    top = counts.orderBy(F.desc("n"), "pair").limit(FREQUENT_PAIRS).toArrow().sort_by("pair")
-    known, times, best = (top[c].to_numpy() for c in ("pair", "n", "best"))
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligned = AlignedPieces(byte_level, sentence_pieces)
         for batch in batches:
-            for run in runs(batch, "text", RUN):
-                pieces, found, whole = aligned(run.column("text").fill_null(""))
-                pairs = pairs_of(found)
-                n = np.fromiter(map(len, pairs), np.int64, len(pairs))
-                piece = np.repeat(np.arange(len(pairs)), n)
-                flat = np.fromiter((p for part in pairs for p in part), np.int64, len(piece))
-                at = np.minimum(np.searchsorted(known, flat), max(0, len(known) - 1))
-                there = known[at] == flat if len(known) else np.zeros(len(flat), bool)
-
-                def total(values: np.ndarray) -> pa.Array:
-                    """Values of links, summed over a text."""
-                    sums = np.zeros(len(pairs), np.int64)
-                    np.add.at(sums, piece[there], values[at[there]])
-                    return pa.array(np.where(whole, pieces.sums(sums), 0))
-
-                rare = [[] for _ in pairs]
-                for k in np.flatnonzero(~there):
-                    rare[piece[k]].append(int(flat[k]))
-                others, ends = pieces.joined(rare)
-                shown = [";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in part) for part in found]
-                texts = [";".join([shown[c] for c in pieces.codes[first:last]]) if ok else ""
-                         for first, last, ok in zip(pieces.bounds[:-1], pieces.bounds[1:], whole)]
-                sizes = [np.fromiter((sum(len(group[side]) for group in part) for part in found), np.int64, len(found))
-                         for side in (0, 1)]
-                yield pa.RecordBatch.from_arrays(
-                    [run.column("id"), *(pa.array(np.where(whole, pieces.sums(x), 0)) for x in (*sizes, n)),
-                     total(best.astype(np.int64)), total(times), pa.array(texts),
-                     pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(others)), pa.array(whole)],
-                    ["id", "n_a", "n_b", "n_groups", "n_best", "count_sum", "groups", "rare", "whole"])
-
-    key = documents.select(F.col(id).alias("id")).schema["id"].dataType.simpleString()
-    rows = staged(documents.select(F.col(id).alias("id"), F.col(text).alias("text")).mapInArrow(
-        measure, f"id {key}, n_a bigint, n_b bigint, n_groups bigint, n_best bigint, count_sum bigint, groups string, "
-                 "rare array<bigint>, whole boolean")
-        .select("id", "n_a", "n_b", "n_groups", "n_best", "count_sum", groups(F.col("groups")).alias("groups"),
-                F.when(F.col("whole"), F.col("rare")).alias("rare"), F.monotonically_increasing_id().alias("row")),
-        "aligned-texts")
-    others = (rows.select("row", F.explode("rare").alias("pair")).join(counts, "pair").groupBy("row")
-              .agg(F.sum("n").alias("more"), F.count_if("best").alias("more_best")))
-    return rows.join(others, "row", "left").select(
-        F.col("id").alias(id), "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"),
-        (F.col("n_best") + F.coalesce("more_best", F.lit(0))).alias("n_best"),
-        (F.col("count_sum") + F.coalesce("more", F.lit(0))).alias("count_sum"), "groups")
+            for run in runs(batch, "text"):
+                yield pa.RecordBatch.from_arrays([run.column("id"), *aligned(run.column("text").fill_null(""))],
+                                                 ["id", "n_a", "n_b", "groups", "links"])
+
+    source = documents.select(F.col(id).alias("id"), F.col(text).alias("text"))
+    key = source.schema["id"].dataType.simpleString()
+    rows = staged(source.mapInArrow(tokens, f"id {key}, n_a bigint, n_b bigint, groups string, links array<bigint>")
+                  .withColumns({"groups": groups(F.col("groups")), "row": F.monotonically_increasing_id()}), "aligned-texts")
+    counts = link_counts(rows)
+    # At most FREQUENT_LINKS rows.
+    top = counts.orderBy(F.desc("n"), "link").limit(FREQUENT_LINKS).toArrow().sort_by("link")
+    known, times, best = (top[c].to_numpy() for c in ("link", "n", "best"))
+
+    def count_known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("links").flatten().to_numpy()
+            ends = np.concatenate([[0], np.cumsum(pc.list_value_length(batch.column("links")).to_numpy())])
+            at = np.minimum(np.searchsorted(known, ids), max(0, len(known) - 1))
+            there = known[at] == ids if len(known) else np.zeros(len(ids), bool)
+
+            def total(values: np.ndarray) -> np.ndarray:
+                return np.diff(np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[ends])
+
+            others = np.concatenate([[0], np.cumsum(total(~there))]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row"), pa.array(total(best[at] & there)), pa.array(total(times[at] * there)),
+                 pa.ListArray.from_arrays(pa.array(others), pa.array(ids[~there]))], ["row", "n_best", "count_sum", "rare"])
+
+    sums = rows.select("row", "links").mapInArrow(count_known, "row bigint, n_best bigint, count_sum bigint, rare array<bigint>")
+    sums = staged(sums, "link-sums")
+    rare = (sums.select("row", F.explode("rare").alias("link")).join(counts, "link")
+            .select("row", F.col("best").cast("bigint").alias("n_best"), F.col("n").alias("count_sum")))
+    sums = sums.select("row", "n_best", "count_sum").union(rare).groupBy("row").agg(
+        F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
+    n = F.size("links").cast("bigint")
+    return rows.select("row", "id", "n_a", "n_b", n.alias("n_groups"), n.alias("n_links"), "groups").join(sums, "row").select(
+        F.col("id").alias(id), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups")
+
+
+def link_counts(rows: DataFrame) -> DataFrame:
+    """How often each two ids are linked in all ``links``: ``link`` (a * 2^32 + b), ``n``, and whether no other id is
+    linked with this b more often (``best``)."""
+    counts = staged(rows.select(F.explode("links").alias("link")).groupBy("link").agg(F.count("*").alias("n")), "linked-ids")
+    counts = counts.withColumn("b", F.col("link") % (1 << 32))
+    most = counts.groupBy("b").agg(F.max("n").alias("most"))
+    return staged(counts.join(most, "b").select("link", "n", (F.col("n") == F.col("most")).alias("best")), "link-counts")

@@ -12,6 +12,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from .staging import staged
 #: Largest residual of a component, as a share of the largest eigenvalue: what sums in double precision can reach.
 PRECISION = 1e-14
 #: MINRES steps for one correction; each is a pass over the data.
-INNER_STEPS = 8
+INNER_STEPS = 4
 #: The subspace starts again from its best vectors when it has this many for each component.
 SUBSPACE = 10
 #: Entries are rounded down to whole numbers of this part of 1.
@@ -111,17 +113,18 @@ def matrix(column: pa.Array, size: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
 
 
-def totals(vectors: DataFrame, size: int, measure: Callable[[np.ndarray], np.ndarray], kind: str = "double") -> np.ndarray:
+def totals(vectors: DataFrame, size: int, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """The sum of ``measure`` (an array of fixed shape) over blocks of the vectors in column ``x``."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(measure(matrix(batch.column("x"), size)) for batch in batches if batch.num_rows)
         if isinstance(total, np.ndarray):
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.reshape(-1))], ["place", "value"])
+            value = pa.array(total.reshape(-1).astype(float))
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(value)], pa.int32()), value)], ["value"])
 
-    rows = (vectors.select("x").mapInArrow(add, f"place bigint, value {kind}").groupBy("place").agg(F.sum("value").alias("value"))
-            .toArrow().sort_by("place"))
-    return rows["value"].to_numpy()
+    # Tasks send one row each to one sum, which holds one row at a time.
+    return vectors.select("x").mapInArrow(add, "value array<double>").select(
+        Summarizer.sum(array_to_vector("value"))).first()[0].toArray()
 
 
 def whiten(embeddings: DataFrame, id: str = "vec_id", vector: str = "embedding", components: int = 4) -> DataFrame:
@@ -147,8 +150,10 @@ def whiten(embeddings: DataFrame, id: str = "vec_id", vector: str = "embedding",
         return nothing
     rows = staged(rows.withColumn("x", F.concat("x", F.array_repeat(F.lit(0).cast("bigint"), F.lit(size) - F.size("x")))), "vectors")
     fit = staged(rows.select("x").distinct(), "distinct-vectors")
-    sums = totals(fit, size, lambda x: np.append(x.sum(0), len(x)), "bigint")
-    n, sums = int(sums[-1]), sums[:-1]
+    # In two parts, which stay exact as floating-point numbers.
+    high, low, ones = totals(fit, size, lambda x: np.stack([(x >> 20).sum(0), (x & 0xFFFFF).sum(0), np.full(size, len(x))])
+                             ).astype(np.int64).reshape(3, size)
+    n, sums = int(ones[0]), (high << 20) + low
     mean = sums / n
 
     def covariance(vectors: np.ndarray) -> np.ndarray:
