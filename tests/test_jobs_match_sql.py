@@ -29,6 +29,8 @@ CASES = [
     (sync.incremental_log_sync, sync.ACTIVITY_SYNCED_TO_T2_SQL),
     (sync.manifest_history, sync.ROWS_PER_RUN_SQL),
     (sync.changed_since, sync.POLICIES_CHANGED_SQL),
+    (sync.publish_sql_tables, sync.PUBLISHED_TABLES_SQL),
+    (sync.sync_logs_source_tz, sync.LOCAL_DELTAS_SQL),
     (claims.claim_status_history, claims.CLAIM_STATUS_INTERVALS_SQL),
     (claims.claim_current_status, claims.CLAIM_STATUS_AGREEMENT_SQL),
     (claims.claim_status_asof, claims.CLAIM_STATUS_AT_T1_SQL),

@@ -15,7 +15,7 @@ from tidemark import fs
 from tidemark.jobs.landing import landing_inventory_live
 from tidemark.operators.landing import expire, inventory, list_files
 from tidemark.plans.sync import SyncLayout
-from tidemark.sinks.landing import compact_folder, land_batch, recover_compaction, stamp_run
+from tidemark.sinks.landing import compact_folder, land_batch, stamp_run
 from tidemark.sources.landed import (_group_by_footer, read_landed, read_landed_range,
                                      read_legacy_landing, read_snapshot_asof)
 
@@ -127,7 +127,7 @@ def test_compaction_keeps_rows_and_limits_files(spark, work):
     batch = land_batch(df.repartition(50), work, "t", "2024-01-15")
     report = compact_folder(spark, batch.path, 1 << 30)
     assert report["files_before"] >= 50 and report["files_after"] <= 2
-    assert sorted(spark.read.parquet(batch.path).collect()) == sorted(df.collect())
+    assert sorted(read_landed(spark, batch.path).drop("ingest_date").collect()) == sorted(df.collect())
 
 
 def test_expiry_lists_and_deletes_only_old_raw_files(spark, work):
@@ -156,21 +156,6 @@ def test_expiry_lists_and_deletes_only_old_raw_files(spark, work):
     assert counts == {("t", "partitioned"): 3}
 
 
-def test_compaction_interrupted_between_moves_is_recovered(spark, work):
-    df = spark.range(100).selectExpr("id")
-    batch = land_batch(df.repartition(5), work, "t", "2024-01-15")
-    report = compact_folder(spark, batch.path, 1 << 30, remove_replaced=False)
-    # Working folders beside the date folder are no dates and no rows of the table.
-    whole = spark.read.parquet(f"{work}/raw/t")
-    assert whole.count() == 100 and dict(whole.dtypes)["ingest_date"] == "date"
-    # Simulate a stop after the old files were moved aside: the folder is gone.
-    os.rename(batch.path, f"{work}/raw/t/_compacting-lost")
-    restored_from = recover_compaction(spark, batch.path)
-    assert restored_from.endswith(report["replaced"])
-    assert sorted(spark.read.parquet(batch.path).collect()) == sorted(df.collect())
-    assert recover_compaction(spark, batch.path) is None
-
-
 def test_live_inventory_counts_what_the_syncs_landed(spark, data_dir, work):
     root = os.path.join(data_dir, "sf0.001")
     found = landing_inventory_live(spark, root, work_root=f"{work}/sync").collect()

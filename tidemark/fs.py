@@ -7,6 +7,7 @@ any Hadoop-compatible URI (local, HDFS, object stores).
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -95,3 +96,45 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file (a marker), replacing any existing one."""
     fs, hpath = _fs_and_path(spark, path)
     fs.create(hpath, True).close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small text file."""
+    fs, hpath = _fs_and_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file; fails if it exists."""
+    fs, hpath = _fs_and_path(spark, path)
+    stream = fs.create(hpath, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
+def plain(path: str) -> str:
+    """A path without scheme and host."""
+    return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", path).rstrip("/")
+
+
+#: Folders that this process has written.
+_own: set[str] = set()
+
+
+def remember(folder: str) -> None:
+    """Note that this run wrote all that is in ``folder`` now."""
+    _own.add(plain(folder))
+
+
+def remove_own(spark: SparkSession, path: str) -> bool:
+    """Remove a file or folder if this run wrote it; tells whether it did."""
+    own = plain(path)
+    if own not in _own and own.rsplit("/", 1)[0] not in _own:
+        return False
+    return delete(spark, path, recursive=True)

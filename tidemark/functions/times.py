@@ -8,7 +8,7 @@ and shift the comparison.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -56,6 +56,48 @@ def ntz(value: str | datetime | date | None) -> Column:
     return F.lit(ts_text(value)).cast("timestamp_ntz")
 
 
+def local_bound(moment: str | datetime | date, zone: str) -> tuple[datetime, bool]:
+    """The last local time that counts as at or before a UTC time, and whether it is itself included.
+
+    Where clocks are set back, an hour of local times comes twice and can't be told apart.  These rows count as
+    written in the second pass: none is overtaken by a run between the passes, so none is missed, and
+    each local time lies on one side of every bound, so none is read twice.
+    """
+    from zoneinfo import ZoneInfo
+
+    place = ZoneInfo(zone)
+    at = as_utc_naive(moment).replace(tzinfo=timezone.utc)
+    local = at.astimezone(place)
+    ahead = local.utcoffset() - local.replace(fold=1).utcoffset()
+    if local.fold or not ahead:
+        return local.replace(tzinfo=None, fold=0), True
+    # In the first pass: find when the clocks are set back, to the second.
+    low, high = 0, int(ahead.total_seconds())
+    while low < high:
+        middle = (low + high) // 2
+        if (at + timedelta(seconds=middle)).astimezone(place).utcoffset() == local.utcoffset():
+            low = middle + 1
+        else:
+            high = middle
+    return (at + timedelta(seconds=low)).astimezone(place).replace(tzinfo=None, fold=0, microsecond=0), False
+
+
+def at_or_before(column: Column, moment: str | datetime | date, zone: str | None = None) -> Column:
+    """Whether a stored time, in UTC or local to ``zone``, is at or before a UTC time."""
+    if zone is None:
+        return column <= ntz(moment)
+    bound, included = local_bound(moment, zone)
+    return column <= ntz(bound) if included else column < ntz(bound)
+
+
+def after(column: Column, moment: str | datetime | date, zone: str | None = None) -> Column:
+    """Whether a stored time, in UTC or local to ``zone``, is after a UTC time."""
+    if zone is None:
+        return column > ntz(moment)
+    bound, included = local_bound(moment, zone)
+    return column > ntz(bound) if included else column >= ntz(bound)
+
+
 def micros_between(start: Column, end: Column) -> Column:
     """Microseconds from ``start`` to ``end``, computed without any time zone."""
     return F.timestamp_diff("MICROSECOND", start, end)

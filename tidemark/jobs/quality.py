@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.jobs.common import STAFF_TABLE, T1, table
+from tidemark.jobs.common import FULL_TABLES, LOGS, STAFF_TABLE, T1, table
 from tidemark.operators import quality as ops
 from tidemark.plans.policies import STAFF_COLUMNS
 from tidemark.session import new_work_dir
@@ -40,7 +40,7 @@ SELECT '{t}.{c}' AS reference, count(*) AS checked,
          AS distinct_orphans
 FROM (SELECT {c} AS val FROM {t} WHERE {c} IS NOT NULL) v""" for t, c, r in REFERENCES)
 
-PII_TABLES = ["tbl_customer", "tbl_claim", "tbl_activity_log", STAFF_TABLE, "tbl_payment_log"]
+PII_TABLES = [*FULL_TABLES, STAFF_TABLE, *LOGS]
 
 
 def synced_view(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -65,6 +65,11 @@ PII_TEXT_COLUMNS = {
     "tbl_activity_log": ["action", "entity_type", "detail", "ip_address"],
     "tbl_admin": ["firstName", "lastName", "role", "permission"],
     "tbl_payment_log": ["event", "currency", "gateway_payload"],
+    "tbl_policy": ["policy_no"],
+    "tbl_payments": ["status", "method"],
+    "tbl_organization": ["name", "country_code"],
+    "tbl_claimstatus": ["name"],
+    "tbl_claim_status_log": ["reason"],
 }
 
 _EMAIL_RE = "[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+[.][A-Za-z]{2,}"

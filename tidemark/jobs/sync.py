@@ -15,6 +15,8 @@ from tidemark.session import new_work_dir
 from tidemark.sinks.landing import land_batch, stamp_run as add_lineage
 from tidemark.sinks.warehouse import Warehouse
 from tidemark.sources import scans
+from tidemark.sources.landed import read_landed_range
+from tidemark.state.contents import paths_to_read
 from tidemark.state.watermarks import WatermarkStore, latest_watermarks
 
 
@@ -86,8 +88,7 @@ def land_snapshot(spark: SparkSession, root: str, runs: tuple[str, ...] = LANDIN
     policy = table(spark, root, "tbl_policy")
     for run in runs:
         land_batch(policy, landing_root, "tbl_policy", run)
-    return (spark.read.parquet(f"{landing_root}/raw/tbl_policy")
-            .withColumn("ingest_date", F.col("ingest_date").cast("date")))
+    return read_landed_range(spark, f"{landing_root}/raw/tbl_policy", runs[0], runs[-1])
 
 
 POLICY_LANDED_TWICE_SQL = """
@@ -251,7 +252,8 @@ def load_append(spark: SparkSession, root: str, t1: str = T1,
     log = table(spark, root, "tbl_activity_log")
     six_hours_later = whole_seconds(t1) + timedelta(hours=6)
     warehouse = Warehouse(spark, f"{work}/warehouse")
-    first = land_batch(scans.log_delta(log, "created_at", None, six_hours_later), work,
+    # Rows without a creation time belong to a first run, not to a delta with bounds.
+    first = land_batch(log.where(F.col("created_at") <= ntz(six_hours_later)), work,
                        "tbl_activity_log", t1, "a")
     second = land_batch(scans.scan_incremental(log, t1), work, "tbl_activity_log", t1, "b")
     warehouse.append("tbl_activity_log", spark.read.parquet(first.path), "a")
@@ -261,7 +263,7 @@ def load_append(spark: SparkSession, root: str, t1: str = T1,
 
 OVERLAPPING_APPENDS_SQL = f"""
 SELECT * FROM tbl_activity_log
-WHERE created_at IS NULL OR created_at <= TIMESTAMP '{T1}' + INTERVAL 6 HOUR
+WHERE created_at <= TIMESTAMP '{T1}' + INTERVAL 6 HOUR
 UNION ALL
 SELECT * FROM tbl_activity_log WHERE created_at > TIMESTAMP '{T1}'
 """
@@ -390,3 +392,65 @@ def upsert_log_by_id(spark: SparkSession, root: str, t1: str = T1,
 
 
 PAYMENT_LOG_ONE_ROW_PER_ID_SQL = "SELECT DISTINCT * FROM tbl_payment_log"
+
+
+PUBLISH_RUNS = ("2024-01-01 00:00:00", "2024-07-01 00:00:00")
+
+
+def publish_sql_tables(spark: SparkSession, root: str, runs: tuple[str, ...] = PUBLISH_RUNS,
+                       database: str = "analytics", work_root: str | None = None) -> DataFrame:
+    """Sync all tables at each run time and describe what SQL users then see under the published names."""
+    layout = SyncLayout(work_root or new_work_dir(spark, "publish_sql_tables"), database)
+    for run in runs:
+        run_sync(spark, source(spark, root), policies(), layout, run)
+    found = None
+    for spec in policies():
+        published = spark.table(f"{database}.{spec.name}")
+        row = published.agg(F.count("*").alias("row_count")).select(
+            F.lit(spec.name).alias("table_name"), "row_count",
+            F.array(*map(F.lit, published.columns)).alias("columns"))
+        found = row if found is None else found.unionByName(row)
+    return found
+
+
+def _published_sql(until: str = PUBLISH_RUNS[-1]) -> str:
+    def row(name: str, columns: str, where: str = "") -> str:
+        return f"SELECT '{name}' AS table_name, count(*) AS row_count, {columns} AS columns FROM {name}{where}"
+
+    def own(name: str) -> str:
+        return f"(SELECT list(column_name ORDER BY column_index) FROM duckdb_columns() WHERE table_name = '{name}')"
+
+    logs = f" WHERE created_at IS NULL OR created_at <= TIMESTAMP '{until}'"
+    return "\nUNION ALL\n".join(
+        row(s.name, str(s.columns and list(s.columns)) if s.columns else own(s.name), logs if s.incremental else "")
+        for s in policies())
+
+
+PUBLISHED_TABLES_SQL = _published_sql()
+
+
+LOCAL_RUNS = ("2023-07-01 00:00:00", "2024-01-01 00:00:00", "2024-07-01 00:00:00", "2025-01-01 00:00:00")
+SOURCE_TZ = "Africa/Nairobi"
+
+
+def sync_logs_source_tz(spark: SparkSession, root: str, runs: tuple[str, ...] = LOCAL_RUNS, source_tz: str = SOURCE_TZ,
+                        work_root: str | None = None) -> DataFrame:
+    """Sync the logs of a source that stores local times; returns the size and newest local time of each delta."""
+    layout = SyncLayout(work_root or new_work_dir(spark, "sync_logs_source_tz"))
+    for run in runs:
+        run_sync(spark, source(spark, root), [TableSpec(log, "incremental", source_tz=source_tz) for log in LOGS], layout, run)
+    found = spark.createDataFrame([], "run_ts timestamp_ntz, table_name string, row_count bigint, newest timestamp_ntz")
+    for entry in layout.manifest_store(spark).read().collect():  # one small row for each delta
+        delta = spark.read.parquet(*paths_to_read(spark, entry["path"]))
+        found = found.unionByName(delta.agg(F.max("created_at").alias("newest")).select(
+            ntz(entry["run_ts"]).alias("run_ts"), F.lit(entry["table_name"]).alias("table_name"),
+            F.lit(entry["row_count"]).cast("bigint").alias("row_count"), "newest"))
+    return found
+
+
+# Nairobi is three hours ahead of UTC all year.
+LOCAL_DELTAS_SQL = "\nUNION ALL\n".join(f"""
+SELECT TIMESTAMP '{run}' AS run_ts, '{log}' AS table_name, count(*) AS row_count, max(created_at) AS newest FROM {log}
+WHERE {f"created_at > TIMESTAMP '{before}' + INTERVAL 3 HOUR AND" if before else "created_at IS NULL OR"}
+      created_at <= TIMESTAMP '{run}' + INTERVAL 3 HOUR
+HAVING count(*) > 0""" for before, run in zip((None, *LOCAL_RUNS), LOCAL_RUNS) for log in LOGS)

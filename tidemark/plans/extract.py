@@ -31,7 +31,7 @@ def read_by_policy(source: SourceDatabase, spec: TableSpec, mark=None, upper=Non
     table = source.table(spec.name, spec.split_column, spec.num_splits)
     if spec.mode == "allowlist":
         return project_allowlist(table, list(spec.columns))
-    return log_delta(table, spec.cursor, mark, upper)
+    return log_delta(table, spec.cursor, mark, upper, spec.source_tz)
 
 
 def extract_table(source: SourceDatabase, spec: TableSpec, landing_root: str, run,
@@ -49,7 +49,7 @@ def extract_table(source: SourceDatabase, spec: TableSpec, landing_root: str, ru
         df = read_by_policy(source, spec, mark, run if bounded else None)
         batch = land_batch(df, landing_root, spec.name, run, run_id, sort_within=spec.cursor)
         if batch.row_count == 0:
-            fs.delete(source.spark, batch.path, recursive=True)
+            fs.remove_own(source.spark, batch.path)
             return None
         return batch, mark
     return land_batch(read_by_policy(source, spec), landing_root, spec.name, run), mark

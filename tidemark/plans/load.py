@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from tidemark import fs
 from tidemark.sinks.warehouse import Warehouse
+from tidemark.state.contents import changed_ms, paths_to_read
 from tidemark.state.manifests import ManifestEntry
 
 
@@ -14,11 +14,10 @@ def load_entry(spark: SparkSession, entry: ManifestEntry, warehouse: Warehouse)
 
     Returns the folder written, or ``None`` when the target already holds this landing of the batch.
     """
-    landed_ms = fs.modification_time(spark, f"{entry.path}/_SUCCESS")
-    load_id = f"{entry.run_id}-{landed_ms}"
+    load_id = f"{entry.run_id}-{changed_ms(spark, entry.path)}"
     if warehouse.loaded(entry.table_name, load_id, entry.batch_id if entry.incremental else None):
         return None
-    df = spark.read.parquet(entry.path)
+    df = spark.read.parquet(*paths_to_read(spark, entry.path))
     if entry.incremental:
         return warehouse.append(entry.table_name, df, entry.batch_id, load_id)
     return warehouse.replace(entry.table_name, df, load_id)

@@ -25,7 +25,8 @@ class TableSpec:
 
     ``mode`` is 'full' (every row and column, target replaced), 'allowlist'
     (only ``columns``, target replaced) or 'incremental' (rows after the
-    stored watermark on ``cursor``, appended to the target).
+    stored watermark on ``cursor``, appended to the target).  ``source_tz`` is the
+    zone of the cursor's times where the source doesn't store UTC.
     """
     name: str
     mode: str = "full"
@@ -33,6 +34,7 @@ class TableSpec:
     cursor: str = "created_at"
     split_column: str | None = "id"
     num_splits: int | None = None
+    source_tz: str | None = None
 
     def __post_init__(self):
         if self.mode not in ("full", "allowlist", "incremental"):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidemark import fs
 from tidemark.plans.sync import SyncLayout
 from tidemark.sinks.warehouse import Warehouse
+from tidemark.state.contents import paths_to_read
 from tidemark.state.manifests import ManifestStore
 
 
@@ -54,27 +55,28 @@ def rebuild_log_target(spark: SparkSession, layout: SyncLayout, table: str,
     for batch in batches:
         if not fs.is_committed(spark, batch["path"]):
             raise FileNotFoundError(f"delta {batch['batch_id']} of {table} is gone: {batch['path']}")
+    # The next folder of each batch: whatever is left of the damaged target stays behind it.
+    names = [warehouse.next_folder(table, b["batch_id"]).removeprefix("batch_id=") for b in batches]
     mapping = spark.createDataFrame(
-        [(fs.uri_path(spark, b["path"]), b["batch_id"]) for b in batches],
+        [(fs.uri_path(spark, b["path"]), name) for b, name in zip(batches, names)],
         "_folder string, batch_id string")
-    data = spark.read.parquet(*[b["path"] for b in batches])
+    data = spark.read.parquet(*[path for b in batches for path in paths_to_read(spark, b["path"])])
     columns = data.columns
     # The folder of each file, as the path part of its URI (no scheme or host).
     folder = F.regexp_replace(
-        F.regexp_replace(F.col("_metadata.file_path"), r"/[^/]+$", ""),
+        F.regexp_replace(F.col("_metadata.file_path"), r"(/files-[^/]+)?/[^/]+$", ""),
         r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
     tagged = (data.withColumn("_folder", folder)
-              .join(F.broadcast(mapping), "_folder")
+              .join(mapping, "_folder")
               .select(*columns, "batch_id"))
     expected = sum(int(b["row_count"]) for b in batches)
     observation = Observation(f"rebuild_{uuid.uuid4().hex[:8]}")
     target = warehouse.table_dir(table)
     (tagged.observe(observation, F.count(F.lit(1)).alias("rows"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(target))
+     .write.mode("append").partitionBy("batch_id").parquet(target))
     written = int(observation.get.get("rows", 0))
     if written != expected:
         raise RuntimeError(f"rebuilding {table} wrote {written} rows; its deltas hold {expected}")
-    for batch in batches:
-        fs.touch(spark, f"{target}/batch_id={batch['batch_id']}/_SUCCESS")
+    for name in names:
+        fs.touch(spark, f"{target}/batch_id={name}/_SUCCESS")
     return warehouse.read(table)

@@ -27,6 +27,7 @@ from tidemark.functions.watermarks import parse_watermark
 from tidemark.plans.extract import extract_tables, run_id_for
 from tidemark.plans.load import load_entry
 from tidemark.plans.policies import TableSpec
+from tidemark.sinks.names import PublishedTables
 from tidemark.sinks.warehouse import Warehouse
 from tidemark.sources.database import SourceDatabase
 from tidemark.state.manifests import ManifestStore
@@ -37,7 +38,9 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class SyncLayout:
+    """Where a sync keeps its files, and the catalog database that names its targets (``None``: no names)."""
     root: str
+    database: str | None = None
 
     @property
     def landing(self) -> str:
@@ -96,6 +99,8 @@ def sync_database(spark: SparkSession, source: SourceDatabase, specs: list[Table
     loaded_logs = []
     for entry in entries:
         load_entry(spark, entry, warehouse)
+        if layout.database is not None:
+            PublishedTables(warehouse, layout.database).publish(entry.table_name)
         if entry.incremental:
             if fail_before_watermark and entry.table_name in fail_before_watermark:
                 raise RuntimeError(f"run {run_id} stopped after loading {entry.table_name}")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tidemark import fs
 from tidemark.functions.times import date_text, ntz, whole_seconds
 from tidemark.sources.landed import landing_path
+from tidemark.state.contents import current_files, paths_to_read, prepare, switch
 
 
 @dataclass(frozen=True)
@@ -42,33 +43,15 @@ def land_batch(df: DataFrame, root: str, table: str, run_ts, run_id: str | None
     path = landing_path(root, table, run_ts, run_id)
     if sort_within:
         df = df.sortWithinPartitions(F.col(sort_within).asc_nulls_first())
+    spark = df.sparkSession
+    if fs.exists(spark, path):
+        rewrite = prepare(spark, path, df)
+        switch(spark, [rewrite])
+        return LandedBatch(table, path, rewrite.row_count, date_text(run_ts), run_id)
     observation = Observation(f"land_{uuid.uuid4().hex[:8]}")
-    spark, token = df.sparkSession, uuid.uuid4().hex[:12]
-    again = fs.exists(spark, path)
-    written = _beside(path, "landing", token) if again else path
-    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(written)
-    rows = int(observation.get.get("rows", 0))
-    if again:
-        fs.delete(spark, _swap(spark, written, path, token), recursive=True)
-    return LandedBatch(table, path, rows, date_text(run_ts), run_id)
-
-
-def _beside(folder: str, use: str, token: str) -> str:
-    """A working folder next to ``folder``; Spark's readers skip names that start with ``_``."""
-    parent, name = folder.rstrip("/").rsplit("/", 1)
-    return f"{parent}/_{use}-{name.replace('=', '-')}-{token}"
-
-
-def _swap(spark: SparkSession, new: str, folder: str, token: str) -> str:
-    """Move ``new`` into the place of ``folder``; returns where the old files are now."""
-    replaced = _beside(folder, "replaced", token)
-    fs.rename(spark, folder, replaced)
-    try:
-        fs.rename(spark, new, folder)
-    except Exception:
-        fs.rename(spark, replaced, folder)
-        raise
-    return replaced
+    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+    fs.remember(path)
+    return LandedBatch(table, path, int(observation.get.get("rows", 0)), date_text(run_ts), run_id)
 
 
 def stamp_run(df: DataFrame, run_ts, table: str, landing_root: str) -> DataFrame:
@@ -84,52 +67,24 @@ def stamp_run(df: DataFrame, run_ts, table: str, landing_root: str) -> DataFrame
     })
 
 
-def compact_folder(spark: SparkSession, folder: str, target_bytes: int,
-                   remove_replaced: bool = True) -> dict:
+def compact_folder(spark: SparkSession, folder: str, target_bytes: int) -> dict:
     """Rewrite a folder of many small Parquet files as a few larger ones.
 
-    The new files are written beside the folder and checked to hold the
-    same number of rows; then the old folder is moved aside and the new one
-    moved into its place, so readers see either the old or the new files,
-    never a mix.  A failure before the swap leaves the old files untouched.
+    The new files are written beside the old ones and checked to hold the same number of rows; then
+    one small file makes them current, so readers see either the old or the new files, never a mix,
+    and a failure before that leaves the old ones current.  ``left`` lists replaced files of earlier runs,
+    which are not removed here.
     """
     folder = folder.rstrip("/")
-    before = fs.data_files(spark, folder)
+    before = current_files(spark, folder)
     if not before:
         raise FileNotFoundError(f"no data files in {folder}")
     total = sum(f.length for f in before)
-    files = max(1, math.ceil(total / max(1, target_bytes)))
-    token = uuid.uuid4().hex[:12]
-    staging = _beside(folder, "compacting", token)
-    original = spark.read.parquet(folder)
+    original = spark.read.parquet(*paths_to_read(spark, folder))
     expected = original.count()
-    observation = Observation(f"compact_{token}")
-    (original.repartition(files).observe(observation, F.count(F.lit(1)).alias("rows"))
-     .write.mode("errorifexists").parquet(staging))
-    written = int(observation.get.get("rows", 0))
-    if written != expected:
-        raise RuntimeError(f"compaction wrote {written} rows, expected {expected}")
-    replaced = _swap(spark, staging, folder, token)
-    if remove_replaced:
-        fs.delete(spark, replaced, recursive=True)
-    return {"folder": folder, "files_before": len(before),
-            "files_after": len(fs.data_files(spark, folder)), "bytes_before": total,
-            "rows": written, "replaced": None if remove_replaced else replaced}
-
-
-def recover_compaction(spark: SparkSession, folder: str) -> str | None:
-    """Put a folder back if a compaction or a second landing stopped between its two moves.
-
-    A crash after the old files were moved aside but before the new ones
-    were moved in leaves ``_replaced-<folder>-<token>`` and no ``<folder>``;
-    the old files are moved back (the compacted copy is left for a rerun).
-    Returns the folder restored from, or ``None`` when nothing was missing.
-    """
-    folder = folder.rstrip("/")
-    if fs.exists(spark, folder):
-        return None
-    leftovers = sorted(fs.glob(spark, _beside(folder, "replaced", "*")))
-    if not leftovers:
-        return None
-    fs.rename(spark, leftovers[-1], folder)
-    return leftovers[-1]
+    rewrite = prepare(spark, folder, original.repartition(max(1, math.ceil(total / max(1, target_bytes)))))
+    if rewrite.row_count != expected:
+        raise RuntimeError(f"compaction wrote {rewrite.row_count} rows, expected {expected}")
+    left = switch(spark, [rewrite])
+    return {"folder": folder, "files_before": len(before), "files_after": len(rewrite.files),
+            "bytes_before": total, "rows": rewrite.row_count, "left": left}

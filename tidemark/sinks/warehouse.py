@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark import fs
+from tidemark.state.contents import paths_to_read
 
 _VERSION = re.compile(r"^v=(\d+)(?:@.+)?$")
 _BATCH = re.compile(r"^batch_id=([^@]+)(?:@(\d+)(?:@.+)?)?$")
@@ -124,22 +125,39 @@ class Warehouse:
         """The table's current rows (optionally without one batch of an appended table)."""
         version = self.current_version(table)
         if version:
-            return self.spark.read.parquet(version)
+            return self.spark.read.parquet(*paths_to_read(self.spark, version))
         batches = [b.path for b in self._batches(table).values() if b.batch_id != exclude_batch]
         if not batches:
             raise FileNotFoundError(f"warehouse table {table} does not exist")
-        return self.spark.read.parquet(*batches)
+        return self.spark.read.parquet(*(p for b in batches for p in paths_to_read(self.spark, b)))
+
+    def folders(self, table: str) -> list[str]:
+        """The folders that hold the table's current rows: its newest version, or one for each batch."""
+        version = self.current_version(table)
+        return [version] if version else sorted(b.path for b in self._batches(table).values())
+
+    def tables(self) -> list[str]:
+        """Names of all tables that have contents."""
+        names = [e.path.rstrip("/").rsplit("/", 1)[-1] for e in fs.list_dir(self.spark, self.root) if e.is_dir]
+        return sorted(name for name in names if self.exists(name))
 
     def schema(self, table: str) -> T.StructType | None:
         """The table's schema, read from one folder's footers (its newest version or batch)."""
         version = self.current_version(table)
         if version:
-            return self.spark.read.parquet(version).schema
+            return self.spark.read.parquet(*paths_to_read(self.spark, version)).schema
         batches = self._batches(table)
         if not batches:
             return None
         newest = max(batches.values(), key=lambda b: b.modified_ms)
-        return self.spark.read.parquet(newest.path).schema
+        return self.spark.read.parquet(*paths_to_read(self.spark, newest.path)).schema
+
+    def next_folder(self, table: str, batch_id: str) -> str:
+        """The name of the folder that the next write of a batch goes to."""
+        if not _SAFE_ID.match(batch_id):
+            raise ValueError(f"unsafe batch id {batch_id!r}")
+        number = 1 + max((f.number for f in self._batch_folders(table) if f.batch_id == batch_id), default=0)
+        return f"batch_id={batch_id}@{number:08d}"
 
     def replace(self, table: str, df: DataFrame, load_id: str | None = None) -> str:
         """Make ``df`` the table's contents and schema; earlier versions stay readable."""
@@ -147,9 +165,7 @@ class Warehouse:
             raise ValueError(f"{table} is an appended table; it cannot be replaced")
         versions = self._versions(table)
         number = versions[-1][0] + 1 if versions else 1
-        path = f"{self.table_dir(table)}/v={number:08d}{_suffix(load_id)}"
-        df.write.mode("errorifexists").parquet(path)
-        return path
+        return self._write(df, f"{self.table_dir(table)}/v={number:08d}{_suffix(load_id)}")
 
     def append(self, table: str, df: DataFrame, batch_id: str, load_id: str | None = None) -> str:
         """Add ``df`` as batch ``batch_id`` after checking it has the table's schema."""
@@ -161,11 +177,12 @@ class Warehouse:
             order_differs = [f.name for f in target.fields] != [f.name for f in df.schema.fields]
             if differences or order_differs:
                 raise SchemaMismatch(f"append to {table} refused: {differences or 'column order'}")
-        if not _SAFE_ID.match(batch_id):
-            raise ValueError(f"unsafe batch id {batch_id!r}")
-        number = 1 + max((f.number for f in self._batch_folders(table) if f.batch_id == batch_id), default=0)
-        path = f"{self.table_dir(table)}/batch_id={batch_id}@{number:08d}{_suffix(load_id)}"
+        path = f"{self.table_dir(table)}/{self.next_folder(table, batch_id)}{_suffix(load_id)}"
+        return self._write(df, path)
+
+    def _write(self, df: DataFrame, path: str) -> str:
         df.write.mode("errorifexists").parquet(path)
+        fs.remember(path)
         return path
 
     def insert_new_keys(self, table: str, df: DataFrame, batch_id: str, key: str = "id") -> str:

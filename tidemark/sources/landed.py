@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from tidemark import fs
 from tidemark.functions.times import as_utc_naive, date_text
+from tidemark.state.contents import paths_to_read
 
 _DATE_DIR = re.compile(r"^\d{4}-\d{2}-\d{2}$")
 
@@ -35,7 +36,7 @@ def _table_root(path: str) -> str:
 
 def read_landed(spark: SparkSession, path: str, keep_run_id: bool = False) -> DataFrame:
     """One landed batch, schema taken from its files, plus its ``ingest_date``."""
-    df = spark.read.option("basePath", _table_root(path)).parquet(path)
+    df = spark.read.option("basePath", _table_root(path)).parquet(*paths_to_read(spark, path))
     df = df.withColumn("ingest_date", F.col("ingest_date").cast("date"))
     if "run_id" in df.columns and not keep_run_id:
         df = df.drop("run_id")
@@ -68,8 +69,8 @@ def read_landed_range(spark: SparkSession, table_root: str, first_day, last_day,
     while day <= end:
         wanted.add(day)
         day += timedelta(days=1)
-    paths = [f"{table_root.rstrip('/')}/ingest_date={d.isoformat()}"
-             for d in landed_dates(spark, table_root) if d in wanted]
+    paths = [path for d in landed_dates(spark, table_root) if d in wanted
+             for path in paths_to_read(spark, f"{table_root.rstrip('/')}/ingest_date={d.isoformat()}")]
     reader = spark.read.option("basePath", table_root)
     if schema is not None:
         reader = reader.schema(schema)
@@ -77,7 +78,7 @@ def read_landed_range(spark: SparkSession, table_root: str, first_day, last_day,
         any_dates = landed_dates(spark, table_root)
         if not any_dates and schema is None:
             raise FileNotFoundError(f"nothing landed under {table_root}")
-        probe = (reader.parquet(f"{table_root.rstrip('/')}/ingest_date={any_dates[0].isoformat()}")
+        probe = (reader.parquet(*paths_to_read(spark, f"{table_root.rstrip('/')}/ingest_date={any_dates[0].isoformat()}"))
                  if any_dates else spark.createDataFrame([], schema))
         return probe.withColumn("ingest_date", F.lit(None).cast("date")).where(F.lit(False))
     df = reader.parquet(*paths).withColumn("ingest_date", F.col("ingest_date").cast("date"))
@@ -181,8 +182,6 @@ def read_legacy_landing(spark: SparkSession, table_root: str, table: str,
     natively and cast to ``schema``.  Nanosecond times are read as integers
     and turned into zone-less microsecond times.
     """
-    # Spark refuses nanosecond Parquet times unless they are read as longs.
-    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
     paths, skipped = [], []
     for entry in fs.list_dir(spark, table_root):
         name = entry.path.rstrip("/").rsplit("/", 1)[-1]
@@ -202,6 +201,8 @@ def read_legacy_landing(spark: SparkSession, table_root: str, table: str,
         return spark.createDataFrame([], schema).withColumn(
             "ingest_date", F.lit(None).cast("date")), skipped
     groups = _group_by_footer(spark, paths)
+    # Spark refuses nanosecond Parquet times unless they are read as longs, and looks this up when the rows are read.
+    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
     parts = [_convert_legacy(spark.read.parquet(*group), dict(signature), schema)
              for signature, group in groups.items()]
     result = parts[0]

@@ -14,7 +14,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.times import ntz
+from tidemark.functions.times import after, at_or_before
 from tidemark.sources.database import SourceDatabase
 
 Moment = str | datetime | date
@@ -45,8 +45,11 @@ def project_allowlist(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def log_delta(df: DataFrame, cursor: str = "created_at", mark: Moment | None = None,
-              upper: Moment | None = None) -> DataFrame:
-    """Rows with ``mark < cursor <= upper``.
+              upper: Moment | None = None, source_tz: str | None = None) -> DataFrame:
+    """Rows with ``mark < cursor <= upper``, both bounds in UTC.
+
+    The cursor is stored in UTC, or in the local time of ``source_tz``; the bounds are then moved to that
+    zone, so stored values are compared as they are and the filter still reaches the source.
 
     With no mark the delta starts at the beginning and also holds rows whose
     cursor is null (they can only be read on a bootstrap).  Literals are
@@ -55,9 +58,9 @@ def log_delta(df: DataFrame, cursor: str = "created_at", mark: Moment | None = N
     c = F.col(cursor)
     condition = None
     if mark is not None:
-        condition = c > ntz(mark)
+        condition = after(c, mark, source_tz)
     if upper is not None:
-        bounded = c <= ntz(upper)
+        bounded = at_or_before(c, upper, source_tz)
         if mark is None:
             bounded = c.isNull() | bounded
         condition = bounded if condition is None else condition & bounded
