@@ -35,6 +35,8 @@ CHANCE = 4
 COSTS = np.array([100, 1000, 10_000])
 #: Sets of a group that are compared with one another, or with as many others, in one step.
 BLOCK = 512
+#: Texts are unpacked and hashed in runs of about this many bytes.
+UNPACKED = 1 << 20
 
 
 class ShingleSets:
@@ -156,25 +158,28 @@ def linked_in_cells(rows: DataFrame, size: int, similarity: float) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = ShingleSets(size)
         for table in cells(batches):
-            ids, cell = table["set_id"].to_numpy(), table["cell"].to_numpy()
-            found, of, before = [], [], 0
-            for run in runs(table.combine_chunks().to_batches()[0], "text"):
-                texts = pa.array([zlib.decompress(text.as_buffer()) for text in run.column("text")], pa.binary())
-                shingle, text = sets(*text_bytes(texts))
-                order = np.argsort(text, kind="stable")
-                found.append(shingle[order])
-                of.append(text[order] + before)
-                before += run.num_rows
-            found, of = np.concatenate(found), np.concatenate(of)
-            n = np.bincount(of, minlength=len(ids))
-            first = np.concatenate([[0], np.cumsum(n)])
+            cell = table["cell"].to_numpy()
             starts = np.flatnonzero(np.diff(cell, prepend=cell[0] - 1))
-            links: list[tuple[np.ndarray, np.ndarray]] = []
-            for begin, end in zip(starts, [*starts[1:], len(ids)]):
-                label = components(found[first[begin]:first[end]], of[first[begin]:first[end]] - begin, n[begin:end], percent)
-                moved = np.flatnonzero(label != np.arange(end - begin))
-                links.append((ids[begin + moved], ids[begin + label[moved]]))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*links)], ["a", "b"])
+            for begin, end in zip(starts, [*starts[1:], len(cell)]):
+                if end - begin > 1:
+                    one = table.slice(begin, end - begin).combine_chunks().to_batches()[0]
+                    ids, label = one.column("set_id").to_numpy(), components(*shingles_of(one, sets), percent)
+                    moved = np.flatnonzero(label != np.arange(len(ids)))
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[label[moved]])], ["a", "b"])
+
+    def shingles_of(one: pa.RecordBatch, sets: ShingleSets) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All shingles of a cell, the number of the set of each, and how many each set has."""
+        found, of, bodies, held, before = [], [], [], 0, 0
+        for k in range(one.num_rows):
+            bodies.append(zlib.decompress(one.column("text")[k].as_buffer()))
+            held += len(bodies[-1])
+            if held >= UNPACKED or k == one.num_rows - 1:
+                shingle, text = sets(*text_bytes(pa.array(bodies, pa.binary())))
+                found.append(shingle)
+                of.append((text + before).astype(np.int32))
+                bodies, held, before = [], 0, k + 1
+        of = np.concatenate(of)
+        return np.concatenate(found), of, np.bincount(of, minlength=one.num_rows)
 
     return rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "a bigint, b bigint")
 
