@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from .layouts import MAIN, made_up_pages
 from .words import NOT_ALPHANUMERIC, SegmentHash, Words, byte_values
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][A-Za-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+#: A comment or tag.  Only right after "=" does a quote open a value, which may hold ">".
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][A-Za-z0-9:-]*)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|))*+)>|<[!?][^>]*>", re.S)
 #: The slash of an element that closes itself, not the end of an attribute without quotes.
 CLOSED = re.compile(r"(?:^|[\s\"'])/$")
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
