@@ -10,6 +10,26 @@ from pyspark.sql import functions as F
 SPANS = "array<struct<start: bigint, end: bigint, rank: int, kind: string, found: string>>"
 
 
+#: Long lists are worked on in parts of this size: a step copies what its part holds so far, not the whole list.
+PART = 256
+
+
+def once(value: Column, function: Callable[[Column], Column]) -> Column:
+    """``function(value)``, with the value computed once however often the function refers to it."""
+    return F.element_at(F.transform(F.array(value), function), 1)
+
+
+def in_parts(items: Column) -> Column:
+    """An array cut into arrays of at most PART items."""
+
+    def cut(held: Column) -> Column:
+        count = F.ceil(F.size(held) / PART).cast("int")
+        return F.when(count > 0, F.transform(F.sequence(F.lit(0), F.greatest(count - 1, F.lit(0))),
+                                             lambda k: F.slice(held, k * PART + 1, PART))).otherwise(F.slice(F.array(held), 1, 0))
+
+    return once(items, cut)
+
+
 def none() -> Column:
     return F.array().cast(SPANS)
 
@@ -23,7 +43,6 @@ def spans(text: Column, pattern: str, kind: str, rank: int, where: Column | None
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pieces = F.transform(F.split(text, pattern, -1), lambda piece: F.length(piece).cast("bigint"))
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), none().alias("spans"))
 
     def add(state: Column, row: Column) -> Column:
         begin = state["at"] + row["gap"]
@@ -35,7 +54,19 @@ def spans(text: Column, pattern: str, kind: str, rank: int, where: Column | None
     # The piece after the last match has no match beside it and is left out.
     rows = F.filter(F.zip_with(pieces, found, lambda gap, match: F.struct(gap.alias("gap"), match.alias("found"))),
                     lambda row: row["found"].isNotNull())
-    every = F.aggregate(rows, start, add, lambda state: state["spans"])
+    start = F.struct(F.lit(0).cast("bigint").alias("at"), none().alias("spans"))
+
+    def placed(parts: Column) -> Column:
+        """Each part was counted from its own beginning."""
+        starts = F.aggregate(parts, F.array(F.lit(0).cast("bigint")),
+                             lambda sums, part: F.concat(sums, F.array(F.element_at(sums, -1) + part["at"])))
+        moved = F.zip_with(parts, starts, lambda part, before: F.transform(part["spans"], lambda s: F.struct(
+            (s["start"] + before).alias("start"), (s["end"] + before).alias("end"), s["rank"].alias("rank"),
+            s["kind"].alias("kind"), s["found"].alias("found"))))
+        # There is one start more than parts.
+        return F.flatten(F.filter(moved, lambda part: part.isNotNull())).cast(SPANS)
+
+    every = once(F.transform(in_parts(rows), lambda part: F.aggregate(part, start, add)), placed)
     if keep is not None:
         every = F.filter(every, lambda span: keep(span["found"]))
     return every if where is None else F.when(where, every).otherwise(none())
@@ -58,13 +89,25 @@ def of_kinds(found: Column, kinds: Sequence[str]) -> Column:
 
 def covered(text: Column, found: Column, mark: str) -> Column:
     """The text with ``mark`` in place of each span; overlapping spans get one mark."""
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("done"))
 
-    def add(state: Column, span: Column) -> Column:
-        piece = F.substring(text, state["at"].cast("int") + 1, (span["start"] - state["at"]).cast("int"))
-        return F.when(span["start"] < state["at"], F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"), state["done"].alias("done"))).otherwise(F.struct(
-                span["end"].alias("at"), F.concat(state["done"], piece, F.lit(mark)).alias("done")))
+    def cover(before: Column, part: Column, body: Column) -> Column:
+        """Cover the spans of one part in its piece of the text, ``body``, which begins at ``before``."""
+
+        def add(state: Column, span: Column) -> Column:
+            piece = F.substring(body, (state["at"] - before).cast("int") + 1, (span["start"] - state["at"]).cast("int"))
+            return F.when(span["start"] < state["at"], F.struct(
+                F.greatest(state["at"], span["end"]).alias("at"), state["done"].alias("done"))).otherwise(F.struct(
+                    span["end"].alias("at"), F.concat(state["done"], piece, F.lit(mark)).alias("done")))
+
+        return F.aggregate(part, F.struct(before.alias("at"), F.lit("").alias("done")), add)
+
+    def add_part(state: Column, part: Column) -> Column:
+        length = F.greatest(F.element_at(part, -1)["start"] - state["at"], F.lit(0)).cast("int")
+        body = F.array(F.substring(text, state["at"].cast("int") + 1, length))  # as an array, it is cut out once
+        new = F.transform(body, lambda piece: cover(state["at"], part, piece))
+        return once(F.element_at(new, 1), lambda n: F.struct(
+            n["at"].alias("at"), F.concat(state["done"], F.array(n["done"])).alias("done")))
 
-    return F.aggregate(F.array_sort(found), start, add, lambda state: F.concat(
-        state["done"], F.substring(text, state["at"].cast("int") + 1, F.length(text))))
+    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("done"))
+    return F.aggregate(in_parts(F.array_sort(found)), start, add_part, lambda state: F.concat(
+        F.array_join(state["done"], ""), F.substring(text, state["at"].cast("int") + 1, F.length(text))))
