@@ -1,6 +1,7 @@
 """Operators checked against brute-force versions on small hand-built rows."""
 
 import random
+from bisect import bisect_left
 from datetime import datetime, timedelta
 from decimal import Decimal
 
@@ -66,16 +67,37 @@ def test_sessions_match_brute_force_across_chunk_boundaries(spark):
     assert got == _sessions_brute(rows, 30)
 
 
+def _runs(spark, times):
+    return spark.createDataFrame([(t,) for t in times], "run_ts timestamp_ntz")
+
+
 def test_replay_schedule_puts_each_row_in_one_run(spark):
     times = [BASE + timedelta(days=d) for d in (1, 2, 5)]
     rows = [(1, None), (2, BASE), (3, times[0]), (4, times[0] + timedelta(microseconds=1)),
             (5, times[2]), (6, times[2] + timedelta(seconds=1)), (6, times[2] + timedelta(seconds=1))]
     df = spark.createDataFrame(rows, "id bigint, created_at timestamp_ntz")
-    got = {r["id"]: (r["run"], r["run_ts"]) for r in logs.replay_run_schedule(df, times).collect()}
+    got = {r["id"]: (r["run"], r["run_ts"]) for r in logs.replay_run_schedule(df, _runs(spark, times)).collect()}
     assert got == {1: (1, times[0]), 2: (1, times[0]), 3: (1, times[0]), 4: (2, times[1]),
                    5: (3, times[2]), 6: (None, None)}
 
 
+def test_replay_schedule_equals_a_search_through_all_runs(spark):
+    rng = random.Random(3)
+    # Many runs in some hours, none for days in between, and some before 1970.
+    times = sorted({datetime(1969, 12, 31, 22) + timedelta(seconds=rng.randrange(9000)) for _ in range(300)}
+                   | {datetime(1970, 1, 9) + timedelta(minutes=rng.randrange(600)) for _ in range(60)})
+    rows = [(i, datetime(1969, 12, 31, 20) + timedelta(microseconds=rng.randrange(20_000_000_000)))
+            for i in range(1500)]
+    rows += [(2000 + i, t + timedelta(microseconds=d)) for i, t in enumerate(times) for d in [rng.choice([-1, 0, 1])]]
+    rows += [(5000 + d, datetime(1970, 1, 1) + timedelta(days=d)) for d in range(15)] + [(9000, None)]
+    df = spark.createDataFrame(rows, "id bigint, created_at timestamp_ntz")
+    got = {r["id"]: (r["run"], r["run_ts"]) for r in logs.replay_run_schedule(df, _runs(spark, times)).collect()}
+    for key, created in rows:
+        at = 0 if created is None else bisect_left(times, created)
+        assert got[key] == ((at + 1, times[at]) if at < len(times) else (None, None))
+    assert {r["run"] for r in logs.replay_run_schedule(df, _runs(spark, [])).collect()} == {None}
+
+
 def test_identity_clusters_follow_chains(spark):
     # Made-up contact details for the test.
     rows = [(1, " A@x.org", "+999 712 345 678"), (2, "b@x.org", "0712345678"),
