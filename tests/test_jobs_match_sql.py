@@ -31,6 +31,7 @@ CASES = [
     (sync.changed_since, sync.POLICIES_CHANGED_SQL),
     (sync.publish_sql_tables, sync.PUBLISHED_TABLES_SQL),
     (sync.sync_logs_source_tz, sync.LOCAL_DELTAS_SQL),
+    (sync.sync_from_policy_file, sync.POLICY_TARGETS_SQL),
     (claims.claim_status_history, claims.CLAIM_STATUS_INTERVALS_SQL),
     (claims.claim_current_status, claims.CLAIM_STATUS_AGREEMENT_SQL),
     (claims.claim_status_asof, claims.CLAIM_STATUS_AT_T1_SQL),

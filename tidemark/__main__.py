@@ -16,7 +16,7 @@ import os
 import sys
 from datetime import datetime, timezone
 
-from tidemark.plans.policies import database_policies
+from tidemark.plans.policies import database_policies, read_policies
 from tidemark.plans.sync import SyncLayout, sync_database
 from tidemark.session import build_session
 from tidemark.sources.database import SourceDatabase
@@ -35,6 +35,7 @@ def _parse(argv: list[str]) -> argparse.Namespace:
     sync.add_argument("--incremental", nargs="*", default=[], help="append-only logs")
     sync.add_argument("--allowlist", nargs="*", default=[],
                       help="table=col1,col2,... tables copied with approved columns only")
+    sync.add_argument("--policies", help="JSON file of table policies, instead of the three lists above")
     sync.add_argument("--splits", type=int, default=None, help="JDBC key-range splits per table")
     sync.add_argument("--parallel", type=int, default=1, help="tables landed at once; 1 stops at the first failure")
     return parser.parse_args(argv)
@@ -51,11 +52,16 @@ def main(argv: list[str] | None = None) -> int:
         source = SourceDatabase.parquet(spark, args.source)
     else:
         raise SystemExit("give --source or --jdbc-url")
-    allowlisted = {}
-    for item in args.allowlist:
-        name, _, columns = item.partition("=")
-        allowlisted[name] = [c for c in columns.split(",") if c]
-    specs = database_policies(args.full, args.incremental, allowlisted)
+    if args.policies:
+        if args.full or args.incremental or args.allowlist:
+            raise SystemExit("give --policies or lists of tables, not both")
+        specs = read_policies(spark, args.policies, source)
+    else:
+        allowlisted = {}
+        for item in args.allowlist:
+            name, _, columns = item.partition("=")
+            allowlisted[name] = [c for c in columns.split(",") if c]
+        specs = database_policies(args.full, args.incremental, allowlisted)
     if args.splits:
         from dataclasses import replace
 

@@ -9,7 +9,7 @@ from tidemark.functions.times import ntz, whole_seconds
 from tidemark.jobs.common import (AFTER_ALL_VERSIONS, LOGS, STATE_AS_OF, T1, T2, T3, policies,
                                   source, table)
 from tidemark.plans.extract import extract_tables, run_id_for
-from tidemark.plans.policies import STAFF_COLUMNS, TableSpec
+from tidemark.plans.policies import STAFF_COLUMNS, TableSpec, read_policies, write_policies
 from tidemark.plans.sync import SyncLayout, sync_database as run_sync
 from tidemark.session import new_work_dir
 from tidemark.sinks.landing import land_batch, stamp_run as add_lineage
@@ -454,3 +454,44 @@ SELECT TIMESTAMP '{run}' AS run_ts, '{log}' AS table_name, count(*) AS row_count
 WHERE {f"created_at > TIMESTAMP '{before}' + INTERVAL 3 HOUR AND" if before else "created_at IS NULL OR"}
       created_at <= TIMESTAMP '{run}' + INTERVAL 3 HOUR
 HAVING count(*) > 0""" for before, run in zip((None, *LOCAL_RUNS), LOCAL_RUNS) for log in LOGS)
+
+
+#: What the policy file holds where none is given.
+STORED_POLICIES = (TableSpec("tbl_claim"),
+                   TableSpec("tbl_customer", "allowlist", ("id", "organization_id", "city", "created_at")),
+                   TableSpec("tbl_admin", "allowlist", tuple(STAFF_COLUMNS)),
+                   TableSpec("tbl_payment_log", "incremental"))
+
+
+def sync_from_policy_file(spark: SparkSession, root: str, policy_file: str | None = None, run_ts: str = STATE_AS_OF,
+                          work_root: str | None = None) -> DataFrame:
+    """Sync the tables that a stored policy file lists and describe the targets.
+
+    Every entry is checked against the source first; one fault stops the run before anything is landed.
+    """
+    layout = SyncLayout(work_root or new_work_dir(spark, "sync_from_policy_file"))
+    if policy_file is None:
+        policy_file = f"{layout.root}/policies.json"
+        write_policies(spark, policy_file, list(STORED_POLICIES))
+    specs = read_policies(spark, policy_file, source(spark, root))
+    run_sync(spark, source(spark, root), specs, layout, run_ts)
+    warehouse, found = layout.warehouse(spark), None
+    for position, spec in enumerate(specs, 1):
+        if not warehouse.exists(spec.name):  # a log without rows lands nothing
+            continue
+        target = warehouse.read(spec.name)
+        row = target.agg(F.count("*").alias("row_count")).select(
+            F.lit(spec.name).alias("table_name"), F.lit(position).alias("position"), F.lit(spec.mode).alias("mode"),
+            F.array(*map(F.lit, target.columns)).alias("columns"), "row_count")
+        found = row if found is None else found.unionByName(row)
+    return found if found is not None else spark.createDataFrame(
+        [], "table_name string, position int, mode string, columns array<string>, row_count bigint")
+
+
+POLICY_TARGETS_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{s.name}' AS table_name, {position} AS position, '{s.mode}' AS mode,
+       {list(s.columns) if s.columns else
+        f"(SELECT list(column_name ORDER BY column_index) FROM duckdb_columns() WHERE table_name = '{s.name}')"} AS columns,
+       count(*) AS row_count
+FROM {s.name}{f" WHERE created_at IS NULL OR created_at <= TIMESTAMP '{STATE_AS_OF}'" if s.incremental else ""}"""
+                                           for position, s in enumerate(STORED_POLICIES, 1))

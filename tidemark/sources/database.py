@@ -8,10 +8,18 @@ reads its own slice; the bounds only divide the work and never filter rows.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tidemark import fs
+
+log = logging.getLogger(__name__)
 
 
 @dataclass
@@ -60,6 +68,18 @@ class SourceDatabase:
                           .option("numPartitions", str(num_splits)))
         return reader.load()
 
+    def schema(self, name: str) -> StructType | None:
+        """Columns of ``name``, or ``None`` where the source has no such table; no rows are read."""
+        if self.jdbc_url is None and ("/" in name or not name.strip(". ") or not fs.exists(self.spark, self.path(name))):
+            return None
+        try:
+            return self.table(name).schema
+        except (AnalysisException, Py4JJavaError) as error:
+            if self.jdbc_url is None:
+                raise
+            log.warning("no schema of %s: %s", name, error)
+            return None
+
     def _bounds(self, name: str, column: str):
         """Smallest and largest key, computed by the database (two numbers reach the driver)."""
         reader = (self.spark.read.format("jdbc").option("url", self.jdbc_url)
