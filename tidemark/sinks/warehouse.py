@@ -107,6 +107,11 @@ class Warehouse:
         done = [f for f in self._batch_folders(table) if f.committed]
         return {f.batch_id: f for f in sorted(done, key=lambda f: f.number)}
 
+    def writings(self, table: str) -> list[tuple[str, int, str, bool]]:
+        """Every stored folder as ``(batch, number, path, committed)``, in this order; ``batch`` is empty for a replaced table."""
+        versions = [("", number, path, committed) for number, path, committed in self._versions(table)]
+        return versions or sorted((f.batch_id, f.number, f.path, f.committed) for f in self._batch_folders(table))
+
     def current_version(self, table: str) -> str | None:
         committed = [path for _, path, done in self._versions(table) if done]
         return committed[-1] if committed else None
@@ -136,10 +141,10 @@ class Warehouse:
         version = self.current_version(table)
         return [version] if version else sorted(b.path for b in self._batches(table).values())
 
-    def tables(self) -> list[str]:
-        """Names of all tables that have contents."""
+    def tables(self, unfinished: bool = False) -> list[str]:
+        """Names of all tables that have contents, or (``unfinished``) that anything was ever written for."""
         names = [e.path.rstrip("/").rsplit("/", 1)[-1] for e in fs.list_dir(self.spark, self.root) if e.is_dir]
-        return sorted(name for name in names if self.exists(name))
+        return sorted(name for name in names if unfinished or self.exists(name))
 
     def schema(self, table: str) -> T.StructType | None:
         """The table's schema, read from one folder's footers (its newest version or batch)."""
