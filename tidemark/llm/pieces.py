@@ -6,7 +6,9 @@ before it.  Texts are cut there, and each distinct piece is encoded once for a w
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import gc
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,18 @@ STARTS[0x21:0x7F] = STARTS[0xC3:0xF5] = True
 STARTS[[0xE1, 0xE2, 0xE3]] = False
 
 
+@contextmanager
+def without_collector() -> Iterator[None]:
+    """Pause Python's search for unused cycles: among millions of small lists of ids it takes a third of all time and finds none."""
+    active = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if active:
+            gc.enable()
+
+
 class Pieces:
     """The pieces of a run of texts: ``distinct`` ones, the number of each piece (``codes``), and where texts begin."""
 

@@ -6,8 +6,9 @@ between two such places stand for the same bytes.  The two tokens that end a gro
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterator, Sequence
-from itertools import accumulate, count
+from itertools import accumulate, chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +16,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .pieces import Pieces, byte_tokenizer
+from .pieces import Pieces, byte_tokenizer, without_collector
 from .staging import staged
 from .words import runs
 
 #: Counts of this many of the most frequent links travel with the tasks; all others are joined.
 FREQUENT_LINKS = 1 << 18
+#: So many pieces are held as lists of tokens at a time.
+PIECES_AT_ONCE = 1 << 14
 
 
 def align(a: Sequence[int], b: Sequence[int], a_sizes: Sequence[int], b_sizes: Sequence[int]) -> list[tuple]:
@@ -56,6 +59,14 @@ def piece_bytes(model) -> dict[int, bytes]:
     return found
 
 
+class Vocabulary:
+    """For every id its bytes, how many they are, and the id as text."""
+
+    def __init__(self, tokens: dict[int, bytes]):
+        self.bytes = [tokens.get(id, b"") for id in range(max(tokens, default=-1) + 1)]
+        self.size, self.shown = list(map(len, self.bytes)), list(map(str, range(len(self.bytes))))
+
+
 class AlignedPieces:
     """Aligns the distinct pieces of a run of texts, each put after one space."""
 
@@ -66,21 +77,32 @@ class AlignedPieces:
         # The model adds the space that a piece begins with.
         self.encode_b = lambda pieces: model.encode([piece[1:] for piece in pieces], num_threads=1)
         self.encode_a = byte_tokenizer(byte_level, special=False)
-        self.bytes_a, self.bytes_b = byte_level_bytes(byte_level), piece_bytes(model)
+        self.a, self.b = Vocabulary(byte_level_bytes(byte_level)), Vocabulary(piece_bytes(model))
+
+    def _aligned(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, list[str], list[array]]:
+        """For each piece: whether both give it back, its tokens of A and of B, its groups, and its linked ids."""
+        all_a, all_b = self.encode_a(pieces), self.encode_b(pieces)
+        in_a, size_a, show_a = self.a.bytes, self.a.size, self.a.shown
+        in_b, size_b, show_b = self.b.bytes, self.b.size, self.b.shown
+        whole = [b"".join([in_a[x] for x in a]) == b"".join([in_b[x] for x in b]) == piece.encode()
+                 for piece, a, b in zip(pieces, all_a, all_b)]
+        shown, links = [], []
+        for a, b in zip(all_a, all_b):
+            groups = align(a, b, [size_a[x] for x in a], [size_b[x] for x in b])
+            shown.append(";".join([f"{','.join([show_a[i] for i in x])}|{','.join([show_b[i] for i in y])}" for x, y in groups]))
+            links.append(array("q", [x[-1] << 32 | y[-1] for x, y in groups]))
+        return np.array(whole, bool), np.array([list(map(len, all_a)), list(map(len, all_b))]), shown, links
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
         """For each text its tokens of A and of B, groups, and linked ids (both in one number)."""
         full = pc.greater(pc.binary_length(texts), 0)
         pieces = Pieces(pc.if_else(full, pc.binary_join_element_wise("", texts, " "), ""))
-        count = len(pieces.distinct)
-        whole, sizes, shown, links = np.ones(count, bool), np.zeros((2, count), np.int64), [], []
-        for k, (piece, a, b) in enumerate(zip(pieces.distinct, self.encode_a(pieces.distinct), self.encode_b(pieces.distinct))):
-            in_a, in_b = [self.bytes_a[x] for x in a], [self.bytes_b[x] for x in b]
-            whole[k] = b"".join(in_a) == b"".join(in_b) == piece.encode()
-            groups = align(a, b, list(map(len, in_a)), list(map(len, in_b)))
-            sizes[:, k] = len(a), len(b)
-            shown.append(";".join([f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups]))
-            links.append([x[-1] << 32 | y[-1] for x, y in groups])
+        whole, sizes, shown, links = [], [], [], []
+        for first in range(0, len(pieces.distinct), PIECES_AT_ONCE):
+            for found, part in zip((whole, sizes, shown, links), self._aligned(pieces.distinct[first:first + PIECES_AT_ONCE])):
+                found.append(part)
+        whole, sizes = np.concatenate(whole), np.concatenate(sizes, axis=1)
+        shown, links = [list(chain.from_iterable(parts)) for parts in (shown, links)]
         # Texts that one of the tokenizers doesn't give back count as empty.
         kept = pieces.sums(~whole) == 0
         ids, ends = pieces.joined(links)
@@ -107,8 +129,9 @@ def align_tokenizers(documents: DataFrame, byte_level: str, sentence_pieces: str
         aligned = AlignedPieces(byte_level, sentence_pieces)
         for batch in batches:
             for run in runs(batch, "text"):
-                yield pa.RecordBatch.from_arrays([run.column("id"), *aligned(run.column("text").fill_null(""))],
-                                                 ["id", "n_a", "n_b", "groups", "links"])
+                with without_collector():
+                    columns = aligned(run.column("text").fill_null(""))
+                yield pa.RecordBatch.from_arrays([run.column("id"), *columns], ["id", "n_a", "n_b", "groups", "links"])
 
     source = documents.select(F.col(id).alias("id"), F.col(text).alias("text"))
     key = source.schema["id"].dataType.simpleString()
