@@ -155,6 +155,24 @@ def test_clearing_a_column_switches_all_batches_at_once(spark, work, monkeypatch
     assert Counter(map(tuple, warehouse.read("log").collect())) == Counter(expected)
 
 
+def test_rows_that_cannot_be_meant_do_not_meet_in_one_task(spark, work):
+    rows = spark.range(0, 4000, 1, 8).selectExpr("id", "IF(id % 100 = 0, 'customer', 'claim') AS kind", "id AS entity", "'x' AS detail")
+    folder = land_batch(rows, work, "log", "2024-01-01", "a").path
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        erase_copy(spark, [folder], rows.select("id"), "entity", F.col("kind") == "customer")
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    left = read_landed(spark, folder)
+    # Each task writes one file.
+    sizes = [r["count"] for r in left.groupBy(F.col("_metadata.file_path")).count().collect()]
+    assert sum(sizes) == 3960 and max(sizes) < 1000
+
+
 def test_history_gives_back_every_snapshot(spark, work):
     days = [date(2024, 1, k) for k in (1, 2, 5, 9)]
     snapshots = {days[0]: [(1, "a"), (2, None), (3, "x")], days[1]: [(1, "b"), (2, None)], days[2]: [(1, "a"), (3, "x")],

@@ -26,35 +26,37 @@ def erase_copy(spark: SparkSession, folders: list[str], keys: DataFrame, column:
     erased data and must be removed by their owner (``left``).
     """
     wanted = keys.select(F.col(keys.columns[0]).alias(KEY)).where(F.col(KEY).isNotNull()).distinct()
+    candidate = F.col(column).isNotNull()
+    if where is not None:
+        candidate &= F.coalesce(where, F.lit(False))
     if clear is not None:
-        where = F.col(clear).isNotNull() if where is None else where & F.col(clear).isNotNull()
-    chosen = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
-
-    def marked(paths: list[str]) -> DataFrame:
-        """All rows, with ``KEY`` set where they are to be erased."""
-        rows = spark.read.parquet(*paths)
-        return rows.withColumn("_file", F.col("_metadata.file_path")).join(
-            wanted, F.when(chosen, F.col(column)) == F.col(KEY), "left")
+        candidate &= F.col(clear).isNotNull()
 
     current = {folder: paths_to_read(spark, folder) for folder in folders}
     every = [path for paths in current.values() for path in paths]
+    # Counted by file and key before the join: a frequent key, or none, is then one row for each file.
+    counts = spark.read.parquet(*every).groupBy(
+        F.col("_metadata.file_path").alias("file"), F.when(candidate, F.col(column)).alias("key")).agg(F.count("*").alias("rows"))
     # One row for each file of the copy.
-    files = marked(every).groupBy("_file").agg(F.count(KEY).alias("erased"), F.count("*").alias("rows")).collect()
+    files = counts.join(wanted, F.col("key") == F.col(KEY), "left").groupBy("file").agg(
+        F.sum(F.when(F.col(KEY).isNotNull(), F.col("rows")).otherwise(0)).alias("erased"), F.sum("rows").alias("rows")).collect()
     erased, rows = sum(f["erased"] for f in files), sum(f["rows"] for f in files)
-    hit = {fs.plain(unquote(f["_file"])) for f in files if f["erased"]}
+    hit = {fs.plain(unquote(f["file"])) for f in files if f["erased"]}
     rewrites = []
     for folder in folders:
         names = {relative(folder, f.path): f.path for f in current_files(spark, folder)}
         touched = [path for path in names.values() if fs.plain(path) in hit]
         if not touched:
             continue
-        found = marked(touched)
-        columns = [c for c in found.columns if c not in (KEY, "_file")]
+        found = spark.read.parquet(*touched)
+        asked, same = found.where(candidate), F.col(column) == F.col(KEY)
         if clear is None:
-            found = found.where(F.col(KEY).isNull()).select(*columns)
+            asked = asked.join(wanted, same, "left_anti")
         else:
             kept = F.when(F.col(KEY).isNull(), F.col(clear)).alias(clear)
-            found = found.select(*(kept if c == clear else F.col(c) for c in columns))
+            asked = asked.join(wanted, same, "left").select(*(kept if c == clear else F.col(c) for c in found.columns))
+        # Rows that can't be meant stay out of the join, where all of them would meet in one task.
+        found = found.where(~candidate).union(asked)
         rewrites.append(prepare(spark, folder, found, [name for name, path in names.items() if path not in touched]))
     left = []
     if rewrites:
