@@ -61,3 +61,19 @@ def test_dedup_and_running_totals_count_each_id_once(spark, work):
     counts = {r["status_id"]: r["claims"] for r in
               streams.status_counts_result(spark, f"{work}/status").collect()}
     assert sum(counts.values()) == 3
+
+
+def test_ids_are_kept_on_disk_whatever_the_session_uses(spark, work):
+    name = "spark.sql.streaming.stateStore.providerClass"
+    memory = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    schema, before = spark.createDataFrame([], SCHEMA).schema, spark.conf.get(name)
+    drop(spark, f"{work}/in", "d1", rows(range(10)))
+    try:
+        spark.conf.set(name, memory)
+        streams.activity_hourly(spark, f"{work}/in/*", schema, f"{work}/hourly", f"{work}/cp")
+        assert spark.conf.get(name) == memory
+    finally:
+        spark.conf.set(name, before)
+    with open(f"{work}/cp/offsets/0") as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()
+    assert streams.hourly_result(spark, f"{work}/hourly").agg(F.sum("events")).first()[0] == 10
