@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tidemark.llm.chunk_dedup import repeated_passages
-from tidemark.llm.jaccard_join import similar_documents
+from tidemark.llm.jaccard_join import met_in_cells, similar_documents
 from tidemark.llm.layouts import MAIN, made_up_pages
 from tidemark.llm.line_rules import LineLimits, apply_quality_rules, quality_rules
 from tidemark.llm.mixing import mix_sources, mixed_documents
@@ -286,3 +286,11 @@ def test_empty_table(spark):
                    find_personal_data(empty), benchmark_hits(empty, spark.createDataFrame([], "item_id int, text string")),
                    score_quality(empty, spark.createDataFrame([], "doc_id int, quality int"), F.lit(True))):
         assert result.count() == 0
+
+
+def test_only_sets_that_share_enough_of_their_prefixes_are_compared_in_full(spark):
+    rows = [(1, 7, 2, [1, 2, 3]), (2, 7, 3, [2, 3, 4]), (3, 7, 2, [3, 9]), (4, 7, 1, [9]), (5, 7, 2, [1, 4]),
+            (1, 8, 2, [1, 2, 3]), (5, 8, 2, [1, 4]), (6, 9, 1, [1])]
+    cells = spark.createDataFrame(rows, "set_id bigint, cell bigint, matches int, shingles array<bigint>")
+    # 3 and 4 share one shingle, which is enough for 4; all others need two.
+    assert sorted(map(tuple, met_in_cells(cells).collect())) == [(1, 7), (2, 7), (3, 7), (4, 7)]

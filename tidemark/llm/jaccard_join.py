@@ -8,7 +8,8 @@ candidates, so its prefix is lengthened and more shared shingles are asked for.
 
 Groups of near copies are not expanded into pairs.  Documents with equal sets are joined first.  Sets
 that share prefix shingles are gathered in groups, large groups are cut into blocks, and every two
-blocks are compared in one step that returns only as many links as connect their sets.
+blocks meet in one cell.  Prefixes are compared first: only sets that share enough of theirs with another set of
+the cell are compared in full, in one step that returns only as many links as connect them.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -135,15 +137,10 @@ def packed(texts: DataFrame) -> DataFrame:
     return texts.filter("text IS NOT NULL").select("row", "text").mapInArrow(pack, "row bigint, text binary")
 
 
-def linked_in_cells(rows: DataFrame, size: int, similarity: float) -> DataFrame:
-    """Links (a, b) that connect, within each ``cell``, all sets (``set_id``, packed ``text``) that similar pairs connect.
+def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each ``cell`` with more than one row, as one batch; the rows come sorted by cell."""
 
-    All sets of a cell are compared in full with matrix products; a cell gives fewer links than it has sets.
-    """
-    percent = round(similarity * 100)
-
-    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        """Whole cells, some at a time; the rows come sorted by cell."""
+    def some() -> Iterator[pa.Table]:
         held = None
         for batch in batches:
             held = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
@@ -155,17 +152,43 @@ def linked_in_cells(rows: DataFrame, size: int, similarity: float) -> DataFrame:
         if held is not None and held.num_rows:
             yield held
 
+    for table in some():
+        cell = table["cell"].to_numpy()
+        starts = np.flatnonzero(np.diff(cell, prepend=cell[0] - 1))
+        for begin, end in zip(starts, [*starts[1:], len(cell)]):
+            if end - begin > 1:
+                yield table.slice(begin, end - begin).combine_chunks().to_batches()[0]
+
+
+def met_in_cells(rows: DataFrame) -> DataFrame:
+    """The sets (``set_id``, ``cell``) that share as many prefix ``shingles`` with another set of their cell as similar
+    sets do: the smaller of both ``matches``."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for one in whole_cells(batches):
+            lists, matches = one.column("shingles"), one.column("matches").to_numpy()
+            of = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
+            shared = shared_shingles(lists.flatten().to_numpy(), of, len(lists))
+            np.fill_diagonal(shared, 0)
+            near = pa.array((shared >= np.minimum(matches[:, None], matches)).any(axis=1))
+            yield one.select(["set_id", "cell"]).filter(near)
+
+    return rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "set_id bigint, cell bigint")
+
+
+def linked_in_cells(rows: DataFrame, size: int, similarity: float) -> DataFrame:
+    """Links (a, b) that connect, within each ``cell``, all sets (``set_id``, packed ``text``) that similar pairs connect.
+
+    All sets of a cell are compared in full with matrix products; a cell gives fewer links than it has sets.
+    """
+    percent = round(similarity * 100)
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = ShingleSets(size)
-        for table in cells(batches):
-            cell = table["cell"].to_numpy()
-            starts = np.flatnonzero(np.diff(cell, prepend=cell[0] - 1))
-            for begin, end in zip(starts, [*starts[1:], len(cell)]):
-                if end - begin > 1:
-                    one = table.slice(begin, end - begin).combine_chunks().to_batches()[0]
-                    ids, label = one.column("set_id").to_numpy(), components(*shingles_of(one, sets), percent)
-                    moved = np.flatnonzero(label != np.arange(len(ids)))
-                    yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[label[moved]])], ["a", "b"])
+        for one in whole_cells(batches):
+            ids, label = one.column("set_id").to_numpy(), components(*shingles_of(one, sets), percent)
+            moved = np.flatnonzero(label != np.arange(len(ids)))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[label[moved]])], ["a", "b"])
 
     def shingles_of(one: pa.RecordBatch, sets: ShingleSets) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All shingles of a cell, the number of the set of each, and how many each set has."""
@@ -184,17 +207,24 @@ def linked_in_cells(rows: DataFrame, size: int, similarity: float) -> DataFrame:
     return rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "a bigint, b bigint")
 
 
-def components(shingle: np.ndarray, of: np.ndarray, n: np.ndarray, percent: int) -> np.ndarray:
-    """For each set, the first one that similar pairs connect it with."""
+def shared_shingles(shingle: np.ndarray, of: np.ndarray, count: int) -> np.ndarray:
+    """How many shingles every two of ``count`` sets share; ``of`` is the number of the set of each."""
     codes, known = pd.factorize(shingle)
     often = np.bincount(codes, minlength=len(known)) > 1
     column = (np.cumsum(often) - 1)[codes]
-    both, shared = often[codes], np.zeros((len(n), len(n)), np.float32)
-    for begin in range(0, int(often.sum()), 4096):
+    both, shared = often[codes], np.zeros((count, count), np.float32)
+    columns = int(often.sum())
+    for begin in range(0, columns, 4096):
         part = both & (column >= begin) & (column < begin + 4096)
-        held = np.zeros((len(n), 4096), np.float32)
+        held = np.zeros((count, min(4096, columns - begin)), np.float32)
         held[of[part], column[part] - begin] = 1
         shared += held @ held.T
+    return shared
+
+
+def components(shingle: np.ndarray, of: np.ndarray, n: np.ndarray, percent: int) -> np.ndarray:
+    """For each set, the first one that similar pairs connect it with."""
+    shared = shared_shingles(shingle, of, len(n))
     similar = 100 * shared >= percent * (n[:, None] + n - shared)
     np.fill_diagonal(similar, True)
     label = np.arange(len(n))
@@ -231,11 +261,8 @@ def similar_documents(documents: DataFrame, id: str = "doc_id", text: str = "tex
         .join(sets.select("set_id", "n", "matches", "row"), "set_id")
         .withColumn("most", F.col("n") - F.col("start"))
         .filter(F.size("met") >= F.floor(spare("n", similarity) * similarity / CHANCE)), "shared-shingles")
-    wanted = met.select("set_id", "row")
+    origin, prefix = met.select("set_id", "row"), met.select("set_id", "matches", F.col("met.shingle").alias("shingles"))
     met = met.select("set_id", "n", "matches", "most", F.inline("met"))
-    # One text of each set.  Grouping by the key of the join as well spares a second shuffle of the texts.
-    bodies = staged(packed(texts).join(wanted, "row").groupBy("row", "set_id")
-                    .agg(F.first("text").alias("text")).select("set_id", "text"), "candidate-texts")
 
     # Sets that share a shingle have its leader in common, the most original of all sets with it.  A set leaves its
     # smallest groups while they hold less than half of the shingles that a similar set shares with it: what
@@ -259,7 +286,13 @@ def similar_documents(documents: DataFrame, id: str = "doc_id", text: str = "tex
     cells = (groups.join(blocks, "leader").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("set_id", F.xxhash64("leader", F.least("block", "other"), F.greatest("block", "other")).alias("cell")))
-    links = staged(linked_in_cells(cells.join(bodies, "set_id"), size, similarity), "links")
+    # Texts are most of what is shuffled: they move once to learn their cells, and once to meet there.  One text of each
+    # set goes on; grouping by the key of the join as well needs no further shuffle.
+    placed = met_in_cells(cells.join(prefix, "set_id")).groupBy("set_id").agg(F.collect_list("cell").alias("cells")).join(origin, "set_id")
+    bodies = (packed(texts).join(placed, "row").groupBy("row", "set_id")
+              .agg(F.first("text").alias("text"), F.first("cells").alias("cells"))
+              .select("set_id", "text", F.explode("cells").alias("cell")))
+    links = staged(linked_in_cells(bodies, size, similarity), "links")
     labels = connected_components(links).withColumnRenamed("node", "set_id")
     placed = rows.select("id", "n", "set_id").join(labels, "set_id", "left").withColumn(
         "label", F.coalesce("label", "set_id"))
