@@ -3,13 +3,14 @@
 import collections
 import io
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm import id_coder, token_files
+from tidemark.llm import id_coder, pieces, token_files
 from tidemark.llm.id_coder import decode_blocks, encode_blocks
 from tidemark.llm.pieces import Pieces, byte_tokenizer
 from tidemark.llm.token_alignment import align, align_tokenizers, byte_level_bytes, piece_bytes
@@ -105,11 +106,53 @@ def test_blocks_of_ids_survive_coding(vocabulary):
         encode_blocks([np.array([vocabulary])], vocabulary)
 
 
+@pytest.mark.parametrize("kept", [48 << 20, 300, 0])
+def test_pieces_are_encoded_alike_in_rows_and_from_memory(files, monkeypatch, kept):
+    import pyarrow as pa
+
+    monkeypatch.setattr(pieces, "KEPT_BYTES", kept)
+    monkeypatch.setattr(pieces, "ROW_BYTES", 40)
+    plain = byte_tokenizer(files[0], special=True)
+    encode = token_files.TextEncoder(files[0])
+    for texts in ([t or "" for t in TEXTS], ["The cat", " sat on", ""], [t or "" for t in TEXTS[::-1]], []):
+        ids, offsets = encode(pa.array(texts, pa.string()))
+        assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == plain(texts)
+
+
+def test_pieces_that_a_tokenizer_changes_are_encoded_one_by_one():
+    import pyarrow as pa
+
+    # A made-up tokenizer of letters that writes every "x" as "y" and drops "z".
+    encode = pieces.PieceEncoder(lambda texts: [[ord(c) for c in t.replace("x", "y").replace("z", "")] for t in texts], {k: bytes([k]) for k in range(128)})
+    ids, whole = encode(pa.array([" ab", " x", " c", " z", "z", " d"]))
+    assert ids.to_pylist() == [[32, 97, 98], [32, 121], [32, 99], [32], [], [32, 100]]
+    assert whole.tolist() == [True, False, True, False, False, True]
+
+
 class Stored(io.BytesIO):
     def size(self):
         return len(self.getvalue())
 
 
+def test_memory_for_coding_stays_small():
+    ids = (np.random.default_rng(1).zipf(1.3, 3 << 20) % 50_000).astype(np.int32)
+    stored = Stored()
+    tracemalloc.start()
+    try:
+        writer = IdWriter(stored, 50_257)
+        for first in range(0, len(ids), 1 << 18):
+            writer.add([first], ids[first:first + (1 << 18)], np.array([0, 1 << 18]))
+        writer.close()
+        at = 0
+        for _, found, _ in read_ids(stored):
+            assert (found == ids[at:at + len(found)]).all()
+            at += len(found)
+        assert at == len(ids)
+        assert tracemalloc.get_traced_memory()[1] < 150 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_documents_longer_than_a_round_of_blocks_and_damaged_files(monkeypatch):
     monkeypatch.setattr(token_files, "BLOCK", 64)
     monkeypatch.setattr(token_files, "SIDE_BY_SIDE", 4)

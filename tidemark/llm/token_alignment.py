@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .pieces import Pieces, byte_tokenizer, without_collector
+from .pieces import Pieces, byte_level_bytes, byte_tokenizer, without_collector
 from .staging import staged
 from .words import runs
 
@@ -39,17 +39,6 @@ def align(a: Sequence[int], b: Sequence[int], a_sizes: Sequence[int], b_sizes: S
     return groups
 
 
-def byte_level_bytes(path: str) -> dict[int, bytes]:
-    """The bytes of every id of a byte-level vocabulary, which writes each byte as one visible character."""
-    from tokenizers import Tokenizer
-
-    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    value = {chr(b): b for b in shown}
-    value |= {chr(0x100 + k): b for k, b in enumerate(b for b in range(256) if b not in set(shown))}
-    return {id: bytes(value[c] for c in token) if all(c in value for c in token) else token.encode()
-            for token, id in Tokenizer.from_file(path).get_vocab().items()}
-
-
 def piece_bytes(model) -> dict[int, bytes]:
     """The bytes of every id of a SentencePiece model: its text, a space for each word mark, or one byte."""
     found = {}

@@ -2,11 +2,11 @@
 
 A file holds compressed blocks of ids (see ``id_coder``), an index, and the place of the index::
 
-    "TIDS", vocabulary (u32)
+    "TID2", vocabulary (u32)
     blocks, one after the other
     index, compressed: number of blocks and of documents (u64 each); for each block its ids, bytes and the
         checksum of its ids (u32 each); for each document its number of ids (u64); the documents' ids as JSON
-    offset (u64), length (u32) and checksum (u32) of the index, "TIDS"
+    offset (u64), length (u32) and checksum (u32) of the index, "TID2"
 
 All numbers are little-endian.  A document's ids may lie in several blocks, but in one file.
 """
@@ -26,19 +26,38 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import new_work_dir
-from .id_coder import BLOCK, SIDE_BY_SIDE, decode_blocks, encode_blocks
-from .pieces import Pieces, byte_tokenizer
+from .id_coder import BLOCK, decode_blocks, encode_blocks
+from .pieces import PieceEncoder, Pieces, Remembered, byte_level_bytes, byte_tokenizer, loaded, without_collector
 from .staging import staged
 from .warc_zip import file_system
 from .words import runs
 
-MARK = b"TIDS"
+MARK = b"TID2"
 TAIL = "<QII4s"
 #: A file is closed once it has this many ids.
 FILE_IDS = 1 << 26
+#: So many blocks are held at a time.
+SIDE_BY_SIDE = 1
+#: Texts are encoded in runs of about this many bytes.
+RUN_BYTES = 16 << 20
 FILES = "path string, part int, place int, ids bigint"
 
 
+class TextEncoder:
+    """Ids of texts by a byte-level tokenizer file, with strings of special tokens as these tokens."""
+
+    def __init__(self, tokenizer: str):
+        tokens = byte_level_bytes(tokenizer)
+        self.vocabulary, encode = max(tokens) + 1, PieceEncoder(byte_tokenizer(tokenizer, special=True), tokens)
+        self.ids = Remembered(lambda words: pa.RecordBatch.from_arrays([encode(words)[0]], ["ids"]))
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and the offsets of each."""
+        pieces = Pieces(texts)
+        with without_collector():
+            return pieces.joined(self.ids(pieces.words).column("ids"))
+
+
 class IdWriter:
     """Writes documents' ids to an open binary stream."""
 
@@ -61,8 +80,8 @@ class IdWriter:
             self._write(self.held // BLOCK * BLOCK)
 
     def _write(self, count: int) -> None:
-        ids = np.concatenate(self.waiting) if self.waiting else np.empty(0, np.int64)
-        self.waiting, self.held = [ids[count:]], len(ids) - count
+        ids = np.concatenate(self.waiting) if self.waiting else np.empty(0, np.int32)
+        self.waiting, self.held = [ids[count:].copy()], len(ids) - count
         for first in range(0, count, BLOCK * SIDE_BY_SIDE):
             last = min(count, first + BLOCK * SIDE_BY_SIDE)
             blocks = [ids[k:min(k + BLOCK, last)] for k in range(first, last, BLOCK)]
@@ -100,7 +119,7 @@ def read_ids(file) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
     blocks = np.frombuffer(index, "<u4", 3 * count, 16).reshape(-1, 3).astype(np.int64)
     sizes = np.frombuffer(index, "<u8", documents, 16 + 12 * count).astype(np.int64)
     names = json.loads(index[16 + 12 * count + 8 * documents:])
-    ends, done, place, held = np.cumsum(sizes), 0, 8, np.empty(0, np.int64)
+    ends, done, place, held = np.cumsum(sizes), 0, 8, np.empty(0, np.int32)
     for first in range(0, max(1, count), SIDE_BY_SIDE):
         some = blocks[first:first + SIDE_BY_SIDE]
         data = part(place, int(some[:, 1].sum()))
@@ -130,9 +149,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, id: str = "doc_id",
     folder = folder or new_work_dir(documents.sparkSession, "token-ids")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        encode, vocabulary = byte_tokenizer(tokenizer, special=True), Tokenizer.from_file(tokenizer).get_vocab_size()
+        encode = loaded(TextEncoder, tokenizer)
         store, root = file_system(folder)
         store.create_dir(root, recursive=True)
         part, place, writer, name = TaskContext.get().partitionId(), 0, None, ""
@@ -144,12 +161,11 @@ def write_token_files(documents: DataFrame, tokenizer: str, id: str = "doc_id",
                                                pa.array([place], pa.int32()), pa.array([writer.total])], ["path", "part", "place", "ids"])
 
         for batch in batches:
-            for run in runs(batch, "text"):
+            for run in runs(batch, "text", RUN_BYTES):
                 if writer is None:
                     name = f"{uuid.uuid4().hex}.ids"
-                    writer = IdWriter(store.open_output_stream(f"{root}/{name}"), vocabulary)
-                pieces = Pieces(run.column("text").fill_null(""))
-                ids, offsets = pieces.joined(encode(pieces.distinct))
+                    writer = IdWriter(store.open_output_stream(f"{root}/{name}"), encode.vocabulary)
+                ids, offsets = encode(run.column("text").fill_null(""))
                 ids = np.insert(ids, offsets[1:], end)
                 writer.add(run.column("id").to_pylist(), ids, offsets + np.arange(len(offsets)))
                 if writer.total >= FILE_IDS:
