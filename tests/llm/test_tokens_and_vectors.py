@@ -65,6 +65,7 @@ def test_alignment_equals_a_plain_version_with_and_without_rare_links(documents,
     from tidemark.llm import token_alignment
 
     monkeypatch.setattr(token_alignment, "FREQUENT_LINKS", frequent)
+    monkeypatch.setattr(token_alignment, "PIECES_AT_ONCE", 7)
     rows = documents.collect()
     got = align_tokenizers(documents, *files).collect()
     expected = plain_alignment([r.text for r in rows], *files)
@@ -75,6 +76,18 @@ def test_alignment_of_no_documents(documents, files):
     assert align_tokenizers(documents.filter("false"), *files).collect() == []
 
 
+def test_long_texts_have_their_links_in_small_parts(files):
+    import pyarrow as pa
+
+    from tidemark.llm.token_alignment import LINKS_IN_PART, AlignedPieces, in_parts
+
+    links = AlignedPieces(*files)(pa.array(["word " * 3000, "", "a cat", "word " * LINKS_IN_PART]))[-1]
+    parts = in_parts(links)
+    assert [[x for part in text for x in part] for text in parts.to_pylist()] == links.to_pylist()
+    assert max(len(part) for text in parts.to_pylist() for part in text) == LINKS_IN_PART
+    assert all(text for text in parts.to_pylist())
+
+
 def test_groups_end_where_tokens_of_both_end():
     assert align([1, 2, 3], [7, 8], [2, 3, 1], [5, 1]) == [([1, 2], [7]), ([3], [8])]
     assert align([1], [2], [3], [3]) == [([1], [2])]

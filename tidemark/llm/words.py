@@ -83,7 +83,11 @@ def runs(batch: pa.RecordBatch, column: str, size: int = RUN_BYTES) -> Iterator[
 
     A longer text is a run of its own.
     """
-    _, offsets = text_bytes(batch.column(column))
+    return cut_rows(batch, text_bytes(batch.column(column))[1], size)
+
+
+def cut_rows(batch: pa.RecordBatch, offsets: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch where its rows, which begin at the given offsets, reach ``size``, and under 65,536 rows."""
     first = 0
     while first < batch.num_rows:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
