@@ -65,7 +65,6 @@ def test_alignment_equals_a_plain_version_with_and_without_rare_links(documents,
     from tidemark.llm import token_alignment
 
     monkeypatch.setattr(token_alignment, "FREQUENT_LINKS", frequent)
-    monkeypatch.setattr(token_alignment, "PIECES_AT_ONCE", 7)
     rows = documents.collect()
     got = align_tokenizers(documents, *files).collect()
     expected = plain_alignment([r.text for r in rows], *files)
@@ -76,6 +75,17 @@ def test_alignment_of_no_documents(documents, files):
     assert align_tokenizers(documents.filter("false"), *files).collect() == []
 
 
+def test_alignment_does_not_depend_on_how_many_pieces_are_held(files, monkeypatch):
+    import pyarrow as pa
+
+    from tidemark.llm import token_alignment
+
+    texts = pa.array([t or "" for t in TEXTS])
+    whole = token_alignment.AlignedPieces(*files)(texts)
+    monkeypatch.setattr(token_alignment, "PIECES_AT_ONCE", 7)
+    assert token_alignment.AlignedPieces(*files)(texts) == whole
+
+
 def test_long_texts_have_their_links_in_small_parts(files):
     import pyarrow as pa
 
@@ -147,6 +157,11 @@ class Stored(io.BytesIO):
         return len(self.getvalue())
 
 
+def test_blocks_of_only_different_ids_survive_coding():
+    ids = np.random.default_rng(2).permutation(1 << 20)
+    assert (decode_blocks(encode_blocks([ids], 1 << 20), [len(ids)], 1 << 20)[0] == ids).all()
+
+
 def test_memory_for_coding_stays_small():
     ids = (np.random.default_rng(1).zipf(1.3, 3 << 20) % 50_000).astype(np.int32)
     stored = Stored()

@@ -97,7 +97,7 @@ def place(one: np.ndarray, two: np.ndarray, places: int) -> np.ndarray:
 
 def _shares(counts: np.ndarray) -> np.ndarray:
     """Shares by frequency, at least one for every id."""
-    total = 1 << max(SHARE_BITS, len(counts).bit_length() + 2)
+    total = 1 << max(SHARE_BITS, len(counts).bit_length() + 1)
     shares = 1 + counts * (total - len(counts)) // counts.sum()
     shares[counts.argmax()] += total - shares.sum()
     return shares
